@@ -7,11 +7,10 @@ Jobs over recognised text first merge recognition attempts into one current row
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.operators import documents, exports, lexicon_jobs, lookups, recognitions
+from sheetwise.operators import documents, exports, header, lexicon_jobs, lookups, recognitions
+from sheetwise.plans import entries, visits
 from sheetwise.sources.lexicon import load_lexicon
 from sheetwise.tables import read_table
 
@@ -237,5 +236,69 @@ def latest_export(spark: SparkSession, root: str) -> DataFrame:
     return exports.latest_export(export_files(spark, root))
 
 
-def as_of_date() -> dt.date:
-    return AS_OF
+# --- shift entries ------------------------------------------------------------------------------------------
+
+def entry_blocks(spark: SparkSession, root: str) -> DataFrame:
+    return entries.blocks(current_documents(spark, root))
+
+
+def extract_driver(spark: SparkSession, root: str) -> DataFrame:
+    out = header.extract_driver(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    return out.select(*entries.KEYS, "driver_name", "driver_confidence", "driver_method")
+
+
+def extract_vehicle(spark: SparkSession, root: str) -> DataFrame:
+    out = header.extract_vehicle(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    return out.select(*entries.KEYS, "vehicle_id", "vehicle_confidence", "vehicle_method")
+
+
+def extract_shift_times(spark: SparkSession, root: str) -> DataFrame:
+    out = header.extract_shift_times(entry_blocks(spark, root))
+    return out.select(*entries.KEYS, "start_time", "end_time", "times_confidence")
+
+
+def extract_route(spark: SparkSession, root: str) -> DataFrame:
+    out = header.extract_route(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    return out.select(*entries.KEYS, "start_location", "end_location", "route_confidence")
+
+
+def parse_entries(spark: SparkSession, root: str) -> DataFrame:
+    return entries.parse_entries(current_documents(spark, root), load_lexicon(spark, root), AS_OF)
+
+
+def parse_entries_basic(spark: SparkSession, root: str) -> DataFrame:
+    return entries.parse_entries(current_documents(spark, root), load_lexicon(spark, root), AS_OF, entries.BASIC)
+
+
+def document_notes(spark: SparkSession, root: str) -> DataFrame:
+    return entries.document_notes(current_documents(spark, root), load_lexicon(spark, root), AS_OF)
+
+
+# --- stop visits --------------------------------------------------------------------------------------------
+
+def extract_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.extract_visits(current_documents(spark, root), load_lexicon(spark, root), AS_OF)
+
+
+def form_header(spark: SparkSession, root: str) -> DataFrame:
+    return visits.form_header(form_documents(spark, root), load_lexicon(spark, root), AS_OF)
+
+
+def table_rows(spark: SparkSession, root: str) -> DataFrame:
+    return visits.table_rows(current_documents(spark, root))
+
+
+def form_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.visit_method_rows(extract_visits(spark, root), "form")
+
+
+def free_text_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.visit_method_rows(extract_visits(spark, root), "free_text")
+
+
+def fallback_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.visit_method_rows(extract_visits(spark, root), "fallback")
+
+
+def stops_per_driver_category(spark: SparkSession, root: str) -> DataFrame:
+    return visits.stops_per_driver_category(extract_visits(spark, root))

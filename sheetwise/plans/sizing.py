@@ -1,4 +1,10 @@
-"""Size guards for broadcast joins and driver-side lexicons."""
+"""Size guards for broadcast joins.
+
+Tables read from storage (lexicons, categories) are broadcast only after their row count is proven to be
+under a bound. Tables derived inside a job (scored candidate strings, resolved places) are not counted
+eagerly, which would run their whole lineage twice; their join strategy is left to adaptive query execution,
+which measures the shuffle output at run time and broadcasts small sides or splits skewed partitions.
+"""
 
 from __future__ import annotations
 
