@@ -20,16 +20,18 @@ def first_contained(text: Column, entries: Sequence[tuple[str, str, int]], ignor
     """The first ``(alias, value, priority)`` entry, in the given order, whose alias occurs in ``text``.
 
     Returns a struct ``(alias, value, priority)`` or null. ``entries`` must already be in priority order.
+    The entries become one constant array probed by a single ``filter``, so the expression stays small
+    whatever the size of the lexicon.
     """
-    hay = _fold(text, ignore_case)
-    chain = [
-        F.when(F.instr(hay, _fold(F.lit(alias), ignore_case)) > 0,
-               F.struct(F.lit(alias).alias("alias"), F.lit(value).alias("value"), F.lit(prio).alias("priority")))
-        for alias, value, prio in entries if alias
-    ]
-    if not chain:
+    rows = [F.struct(F.lit(alias).alias("alias"), _fold(F.lit(alias), ignore_case).alias("probe"),
+                     F.lit(value).alias("value"), F.lit(prio).alias("priority"))
+            for alias, value, prio in entries if alias]
+    if not rows:
         return F.lit(None).cast("struct<alias:string,value:string,priority:int>")
-    return F.coalesce(*chain)
+    hay = _fold(text, ignore_case)
+    hit = F.get(F.filter(F.array(*rows), lambda e: F.instr(hay, e["probe"]) > 0), 0)
+    return F.when(hit.isNotNull(), F.struct(hit["alias"].alias("alias"), hit["value"].alias("value"),
+                                            hit["priority"].alias("priority")))
 
 
 def exact_value(col: Column, mapping: Sequence[tuple[str, str]]) -> Column:
@@ -48,21 +50,22 @@ def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) ->
 
     ``targets`` are ``(location, priority, match_strings)``. An element is a struct
     ``(first_offset, priority, location)``; ``first_offset`` is the smallest 1-based position of any of the
-    location's match strings. Overlapping mentions all count.
+    location's match strings. Overlapping mentions all count. The match strings form one constant array, so
+    the expression size does not grow with the lexicon.
     """
+    rows = [F.struct(F.lower(F.lit(s)).alias("probe"), F.lit(prio).alias("priority"), F.lit(location).alias("location"))
+            for location, prio, strings in targets for s in strings if s]
+    empty = F.array().cast("array<struct<first_offset:int,priority:int,location:string>>")
+    if not rows:
+        return empty
     hay = F.lower(text)
-    items = []
-    for location, prio, strings in targets:
-        probes = [F.instr(hay, F.lower(F.lit(s))) for s in strings if s]
-        if not probes:
-            continue
-        offsets = [F.when(p > 0, p) for p in probes]
-        first = offsets[0] if len(offsets) == 1 else F.least(*offsets)
-        items.append(F.struct(first.alias("first_offset"), F.lit(prio).alias("priority"),
-                              F.lit(location).alias("location")))
-    if not items:
-        return F.array().cast("array<struct<first_offset:int,priority:int,location:string>>")
-    return F.array_sort(F.filter(F.array(*items), lambda m: m["first_offset"].isNotNull()))
+    hits = F.filter(F.transform(F.array(*rows), lambda e: F.struct(
+        F.instr(hay, e["probe"]).alias("first_offset"), e["priority"].alias("priority"),
+        e["location"].alias("location"))), lambda m: m["first_offset"] > 0)
+    # One element per location: its smallest offset (priority and name are the same for all its strings).
+    firsts = F.array_sort(hits)
+    return F.array_sort(F.filter(firsts, lambda m, i: (i == 0) | ~F.exists(
+        F.slice(firsts, 1, i), lambda p: p["location"] == m["location"])))
 
 
 def location_targets(lexicon) -> list[tuple[str, int, list[str]]]:

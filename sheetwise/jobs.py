@@ -7,11 +7,17 @@ Jobs over recognised text first merge recognition attempts into one current row
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.operators import documents, exports, header, lexicon_jobs, lookups, recognitions
-from sheetwise.plans import entries, visits
+from sheetwise.plans import entries, run, visits
+from sheetwise.session import materialize, scratch_path
+from sheetwise.sources import images
 from sheetwise.sources.lexicon import load_lexicon
+from sheetwise.streaming import intake
 from sheetwise.tables import read_table
 
 AS_OF = documents.DEFAULT_AS_OF
@@ -281,7 +287,7 @@ def extract_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_header(spark: SparkSession, root: str) -> DataFrame:
-    return visits.form_header(form_documents(spark, root), load_lexicon(spark, root), AS_OF)
+    return visits.form_header(form_documents(spark, root), load_lexicon(spark, root))
 
 
 def table_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -302,3 +308,52 @@ def fallback_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def stops_per_driver_category(spark: SparkSession, root: str) -> DataFrame:
     return visits.stops_per_driver_category(extract_visits(spark, root))
+
+
+# --- intake, exports and the whole run ----------------------------------------------------------------------
+
+def sheet_images(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "sheet_images")
+
+
+def scan_images(spark: SparkSession, root: str) -> DataFrame:
+    return images.scan_images(sheet_images(spark, root), INTAKE_FOLDER)
+
+
+def recognize_text(spark: SparkSession, root: str) -> DataFrame:
+    return images.recognize_once(sheet_images(spark, root))
+
+
+def incremental_image_ingest(spark: SparkSession, root: str) -> DataFrame:
+    work = scratch_path(spark, f"intake-{uuid.uuid4().hex}")
+    stream = intake.table_stream(spark, root, "sheet_images")
+    return intake.run_intake(spark, stream, f"{work}/documents", f"{work}/checkpoint")
+
+
+def exported_at() -> dt.datetime:
+    return dt.datetime.combine(AS_OF, dt.time())
+
+
+def parsed_results(spark: SparkSession, root: str) -> DataFrame:
+    docs = current_recognitions(spark, root)
+    parsed = entries.parse_entries(recognitions.recognised_documents(docs), load_lexicon(spark, root), AS_OF)
+    return run.results_with_failures(parsed, docs, AS_OF)
+
+
+def write_results_json(spark: SparkSession, root: str) -> DataFrame:
+    envelopes = run.results_envelopes(parsed_results(spark, root), exported_at())
+    return materialize(envelopes)
+
+
+def write_visits_json(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(run.visits_envelopes(extract_visits(spark, root), exported_at()))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return run.run_summary(parsed_results(spark, root), extract_visits(spark, root))
+
+
+def run_log_sheet_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, f"run-{uuid.uuid4().hex}")
+    return run.run_log_sheet_ingest(sheet_images(spark, root), load_lexicon(spark, root), AS_OF, out,
+                                    exported_at=exported_at())

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sheetwise.functions import dates, lexmatch, text as tx, times
 from sheetwise.operators import documents, header, lookups
 from sheetwise.plans.entries import LABOR_VALUE, UNKNOWN_DRIVER
+from sheetwise.session import materialize
 from sheetwise.sources.lexicon import Lexicon
 
 # A clock time on a stop line: hour and minutes (colon or dot) with an optional AM/PM, or an hour with AM/PM.
@@ -193,39 +194,36 @@ def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
     return F.when(F.array_contains(known, raw), raw).otherwise(F.coalesce(fix, raw))
 
 
-def form_header(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first: bool = False) -> DataFrame:
-    """Header of every document as read on a form, with free-text fallbacks.
+def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False) -> DataFrame:
+    """Header of every routed document, read the way its ``method`` reads it.
 
-    driver: after ``Driver Name`` resolved against the person lexicon (alias, fuzzy at 70, title case), else
-    the free-text driver finder. labor: after ``Labor Name``/``Labour Name``, resolved the same way.
-    vehicle: after ``Vehicle ID / Plate``, ``Vehicle`` or ``Plate``, normalised and corrected by exact
-    lookup, else the free-text vehicle finder. date: after the ``Date`` label (month first unless
-    ``day_first``), else the free-text date finder.
+    Form documents: driver after ``Driver Name`` resolved against the person lexicon (alias, fuzzy at 70,
+    title case), else the free-text driver finder; vehicle after ``Vehicle ID / Plate``, ``Vehicle`` or
+    ``Plate``, normalised and corrected by exact lookup, else the free-text vehicle finder; date after the
+    ``Date`` label (month first unless ``day_first``), else the free-text date finder. Other documents use
+    the free-text finders. The labourer is the resolved value after ``Labor Name``/``Labour Name``.
+    All finders run in one pass over all documents.
     """
-    base = docs.select("image_id", "source_file", "text")
+    base = routed.select("image_id", "source_file", "text", "method")
     drivers = _resolved_persons(base, FORM_DRIVER, lexicon, "form_driver")
     labor = _resolved_persons(base, LABOR_VALUE, lexicon, "labor_name")
     free = header.extract_vehicle(header.extract_driver(base, ["image_id"], lexicon), ["image_id"], lexicon)
+    is_form = F.col("method") == "form"
     vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
-    labelled_date = dates.labelled_date(F.col("text"), day_first=day_first)
-    log_date = F.coalesce(labelled_date, dates.find_log_date(F.col("text")))
+    form_vehicle = _exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon)
+    labelled_date = F.when(is_form, dates.labelled_date(F.col("text"), day_first=day_first))
     return (free.join(drivers, "image_id", "left").join(labor, "image_id", "left")
-            .select("image_id", "source_file",
-                    F.coalesce(F.col("form_driver"), F.col("driver_name")).alias("driver_name"),
+            .select("image_id", "source_file", "method",
+                    F.coalesce(F.when(is_form, F.col("form_driver")), F.col("driver_name")).alias("driver_name"),
                     "labor_name",
-                    F.coalesce(_exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon),
-                               F.col("vehicle_id")).alias("vehicle_id"),
-                    log_date.alias("log_date")))
+                    F.coalesce(F.when(is_form, form_vehicle), F.col("vehicle_id")).alias("vehicle_id"),
+                    F.coalesce(labelled_date, dates.find_log_date(F.col("text"))).alias("log_date")))
 
 
-def free_text_header(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Header of every document as read from free text: driver, date, vehicle and labourer finders."""
-    base = docs.select("image_id", "source_file", "text")
-    found = header.extract_vehicle(header.extract_driver(base, ["image_id"], lexicon), ["image_id"], lexicon)
-    labor = _resolved_persons(base, LABOR_VALUE, lexicon, "labor_name")
-    return (found.join(labor, "image_id", "left")
-            .select("image_id", "source_file", "driver_name", "labor_name", "vehicle_id",
-                    dates.find_log_date(F.col("text")).alias("log_date")))
+def form_header(forms: DataFrame, lexicon: Lexicon, day_first: bool = False) -> DataFrame:
+    """Header of each form document: driver, labourer, vehicle and date after their labels, with fallbacks."""
+    routed = forms.select("image_id", "source_file", "text", F.lit("form").alias("method"))
+    return visit_headers(routed, lexicon, day_first).drop("method")
 
 
 VISIT_COLUMNS = ["source_image", "driver_name", "labor_name", "log_date", "location", "location_category",
@@ -240,10 +238,9 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
     unmarked hour from 1 to 7 counts as afternoon); places are resolved and categorised; a missing driver
     becomes ``Unknown Driver`` and a missing date the run date (flagged by ``date_imputed``).
     """
-    routed = route_stops(docs.select("image_id", "source_file", "text"), lexicon).filter(F.col("method").isNotNull())
-    hdr_form = form_header(routed.filter(F.col("method") == "form"), lexicon, as_of, day_first)
-    hdr_free = free_text_header(routed.filter(F.col("method") != "form"), lexicon)
-    headers = hdr_form.unionByName(hdr_free)
+    routed = materialize(route_stops(docs.select("image_id", "source_file", "text"), lexicon)
+                         .filter(F.col("method").isNotNull()))
+    headers = visit_headers(routed, lexicon, day_first).drop("method")
     stops = routed.select("image_id", "method", F.posexplode("stops").alias("pos", "s"))
     places = stops.select(F.col("s.place").alias("raw")).filter(F.col("raw").isNotNull())
     resolved = lookups.resolve_locations(places, lexicon).select("raw", F.col("location").alias("_loc"))

@@ -53,3 +53,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables written by a job."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name) if "://" not in base else base.rstrip("/") + "/" + name
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate table feeds several branches of a job: it is computed once, later stages
+    read it back instead of recomputing its lineage, and a lost executor costs a re-read, not a re-run.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
