@@ -148,3 +148,18 @@ def form_dates(forms: DataFrame, day_first: bool = False) -> DataFrame:
         "image_id",
         F.coalesce(labelled, fallback).alias("log_date"),
         F.when(labelled.isNotNull(), F.lit("label")).when(fallback.isNotNull(), F.lit("fallback")).alias("method"))
+
+
+def _marker_sql() -> str:
+    return " + ".join("CAST(contains(lower(text), lower('{}')) AS INTEGER)".format(m.replace("'", "''"))
+                      for m in FORM_MARKERS)
+
+
+# Reference SQL (DuckDB dialect) of classify_form over a table named ocr_results.
+CLASSIFY_FORM_SQL = f"""
+SELECT image_id, markers, markers >= {FORM_MIN_MARKERS} AS is_form
+FROM (SELECT image_id, CAST({_marker_sql()} AS INTEGER) AS markers
+      FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY recognized_at DESC, attempt DESC) AS rn
+            FROM ocr_results)
+      WHERE rn = 1 AND text IS NOT NULL)
+"""

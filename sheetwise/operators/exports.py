@@ -380,3 +380,43 @@ def categorize_visit_locations(visits: DataFrame, categories: DataFrame) -> Data
     base = visits.select("location").filter(F.col("location").isNotNull()).distinct()
     return (base.join(broadcast_if_small(cats), "location", "left")
             .select("location", F.coalesce(F.col("category"), F.lit("Other")).alias("category")))
+
+
+# Reference SQL (DuckDB dialect) of some export jobs over a table named export_files.
+READ_RESULTS_JSON_SQL = """
+SELECT path, status, CASE WHEN status = 'ok' THEN CAST(json_array_length(content, '$.results') AS BIGINT) END AS results
+FROM (SELECT path, content,
+             CASE WHEN NOT json_valid(content) THEN 'malformed'
+                  WHEN json_type(content) = 'OBJECT' AND coalesce(json_type(content, '$.results') = 'ARRAY', false)
+                  THEN 'ok' ELSE 'no_results' END AS status
+      FROM export_files)
+"""
+
+VISIT_TOTALS_SQL = """
+WITH f AS (SELECT path, content FROM export_files
+           WHERE json_valid(content) AND json_type(content) = 'OBJECT'
+             AND coalesce(json_type(content, '$.visits') = 'ARRAY', false)),
+v AS (SELECT path, unnest(json_extract(content, '$.visits[*]')) AS j FROM f)
+SELECT path, count(*) AS total_visits, count(DISTINCT j ->> 'source_image') AS total_images,
+       count(DISTINCT j ->> 'driver_name') AS unique_drivers, count(DISTINCT j ->> 'location') AS unique_locations
+FROM v GROUP BY path
+"""
+
+LATEST_EXPORT_SQL = """
+WITH k AS (SELECT path, modification_time,
+                  CASE WHEN NOT json_valid(content) OR json_type(content) <> 'OBJECT' THEN NULL
+                       WHEN coalesce(json_type(content, '$.results') = 'ARRAY', false) THEN 'results'
+                       WHEN coalesce(json_type(content, '$.visits') = 'ARRAY', false) THEN 'visits' END AS kind
+           FROM export_files)
+SELECT kind, path, modification_time
+FROM (SELECT *, row_number() OVER (PARTITION BY kind ORDER BY modification_time DESC, path DESC) AS rn
+      FROM k WHERE kind IS NOT NULL)
+WHERE rn = 1
+"""
+
+DISCOVER_EXPORTS_SQL = """
+SELECT path, modification_time,
+       CAST(row_number() OVER (ORDER BY modification_time DESC, path DESC) AS INTEGER) AS rank
+FROM export_files
+WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.json'
+"""

@@ -55,3 +55,15 @@ def extend_lexicon(values: DataFrame, submissions: DataFrame, min_length: int =
 def write_lexicon(lexicon_values: DataFrame, path: str) -> None:
     """Write a lexicon table (use a new path, then switch readers to it)."""
     lexicon_values.orderBy("kind", "priority").write.mode("overwrite").parquet(path)
+
+
+# Reference SQL (DuckDB dialect) of name_variants over a table named lexicon_values.
+NAME_VARIANTS_SQL = """
+WITH p AS (SELECT DISTINCT value, regexp_split_to_array(trim(value), '\\s+') AS w
+           FROM lexicon_values WHERE kind = 'person'),
+v AS (SELECT value, 1 AS variant_no, value AS variant FROM p
+      UNION ALL SELECT value, 2, w[1] || ' ' || w[-1] FROM p WHERE len(w) >= 2
+      UNION ALL SELECT value, 3, substr(w[1], 1, 1) || '. ' || w[-1] FROM p WHERE len(w) >= 2
+      UNION ALL SELECT value, 4, w[1] || ' ' || substr(w[-1], 1, 1) || '.' FROM p WHERE len(w) >= 2)
+SELECT value, variant_no, variant FROM v
+"""

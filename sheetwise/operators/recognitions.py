@@ -74,3 +74,27 @@ def token_confidence(annotations: DataFrame) -> DataFrame:
         "image_id", "source_file",
         F.size(words).cast("bigint").alias("tokens"),
         F.when(n > 0, total / n).otherwise(F.lit(0.0)).alias("token_confidence"))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above over tables named ocr_results and ocr_annotations, used by
+# the test suite to check the DataFrame jobs on real tables.
+LATEST_RECOGNITIONS_SQL = """
+SELECT image_id, source_file, text, ocr_confidence, error, recognized_at
+FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY recognized_at DESC, attempt DESC) AS rn
+      FROM ocr_results)
+WHERE rn = 1
+"""
+
+CAPTURE_ERRORS_SQL = f"""
+SELECT image_id, source_file, 'OCR Error: ' || error AS processing_notes,
+       CAST(NULL AS DOUBLE) AS ocr_confidence, 0 AS entries
+FROM ({LATEST_RECOGNITIONS_SQL}) AS latest
+WHERE error IS NOT NULL
+"""
+
+TOKEN_CONFIDENCE_SQL = """
+SELECT image_id, source_file, CAST(greatest(len(annotations) - 1, 0) AS BIGINT) AS tokens,
+       coalesce(list_avg(list_filter(list_transform(annotations[2:], lambda a: a.confidence),
+                                     lambda c: c IS NOT NULL)), 0.0) AS token_confidence
+FROM ocr_annotations
+"""

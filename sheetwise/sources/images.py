@@ -130,3 +130,15 @@ def recognize_once(images: DataFrame, recognizer_factory: Callable[[], Recognize
 def as_documents(recognized: DataFrame) -> DataFrame:
     """Recognised files in the document shape the parsing branches read (``image_id`` is the full path)."""
     return recognized.select(F.col("source_path").alias("image_id"), "source_file", "text", "ocr_confidence", "error")
+
+
+def scan_images_sql(folder: str) -> str:
+    """Reference SQL (DuckDB dialect) of ``scan_images`` over a table named sheet_images."""
+    exts = ", ".join(f"'{e}'" for e in IMAGE_EXTENSIONS)
+    return f"""
+SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name, modification_time, length
+FROM sheet_images
+WHERE regexp_extract(path, '^(.*)/[^/]*$', 1) = '{folder.rstrip('/')}'
+  AND lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\\.([^./]*)$', 1)) IN ({exts})
+ORDER BY path
+"""
