@@ -130,12 +130,12 @@ NOTES = FieldSpec(
 # Invoices: the number is required; the amount is the first figure after an amount label.
 INVOICE_NUMBER = FieldSpec(
     name="invoice_number",
-    rules=(FieldRule(r"(?i)Invoice Number:?\s*([A-Za-z0-9-]+)"),),
+    rules=(FieldRule(r"(?i)Invoice Number:?[ \t]*([A-Za-z0-9-]+)"),),
     required=True,
 )
 INVOICE_AMOUNT = FieldSpec(
     name="amount",
-    rules=(FieldRule(r"(?i)(?:Amount Due|Amount|Total):?\s*\$?\s*(-?[0-9][0-9,]*(?:\.[0-9]+)?)"),),
+    rules=(FieldRule(r"(?i)(?:Amount Due|Amount|Total):?[ \t]*\$?[ \t]*(-?[0-9][0-9,]*(?:\.[0-9]+)?)"),),
     dtype="double", low=0.0, remove=",",
 )
 INVOICE_SPECS = [INVOICE_NUMBER, INVOICE_AMOUNT]
