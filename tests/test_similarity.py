@@ -51,4 +51,5 @@ def test_rounding_is_half_even():
 
 def test_letters_include_accents():
     assert similarity.ratio("Zoë Hartigan", "zoe hartigan") < 100
-    assert similarity.ratio("Zoë Hartigan", "ZOË  HARTIGAN") == 100
+    assert similarity.ratio("Zoë Hartigan", "ZOË HARTIGAN") == 100
+    assert similarity.ratio("Zoë Hartigan", "zoë  hartigan") == 96  # inner spaces are not collapsed
