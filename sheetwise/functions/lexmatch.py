@@ -20,16 +20,22 @@ def first_contained(text: Column, entries: Sequence[tuple[str, str, int]], ignor
     """The first ``(alias, value, priority)`` entry, in the given order, whose alias occurs in ``text``.
 
     Returns a struct ``(alias, value, priority)`` or null. ``entries`` must already be in priority order.
-    The entries become one constant array probed by a single ``filter``, so the expression stays small
-    whatever the size of the lexicon.
+    The entries become one constant array folded by a single ``aggregate``: the (lower-cased) text is computed
+    once as the accumulator's start value, and the expression stays small whatever the size of the lexicon.
     """
     rows = [F.struct(F.lit(alias).alias("alias"), _fold(F.lit(alias), ignore_case).alias("probe"),
                      F.lit(value).alias("value"), F.lit(prio).alias("priority"))
             for alias, value, prio in entries if alias]
     if not rows:
         return F.lit(None).cast("struct<alias:string,value:string,priority:int>")
-    hay = _fold(text, ignore_case)
-    hit = F.get(F.filter(F.array(*rows), lambda e: F.instr(hay, e["probe"]) > 0), 0)
+    arr = F.array(*rows)
+    start = F.struct(_fold(text, ignore_case).alias("hay"), F.get(arr, -1).alias("hit"))
+
+    def step(acc: Column, e: Column) -> Column:
+        found = acc["hit"].isNull() & (F.instr(acc["hay"], e["probe"]) > 0)
+        return F.struct(acc["hay"].alias("hay"), F.when(found, e).otherwise(acc["hit"]).alias("hit"))
+
+    hit = F.aggregate(arr, start, step, lambda acc: acc["hit"])
     return F.when(hit.isNotNull(), F.struct(hit["alias"].alias("alias"), hit["value"].alias("value"),
                                             hit["priority"].alias("priority")))
 
@@ -50,22 +56,30 @@ def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) ->
 
     ``targets`` are ``(location, priority, match_strings)``. An element is a struct
     ``(first_offset, priority, location)``; ``first_offset`` is the smallest 1-based position of any of the
-    location's match strings. Overlapping mentions all count. The match strings form one constant array, so
-    the expression size does not grow with the lexicon.
+    location's match strings. Overlapping mentions all count. The match strings form one constant array
+    folded by ``aggregate`` with the lower-cased text computed once as its start value.
     """
     rows = [F.struct(F.lower(F.lit(s)).alias("probe"), F.lit(prio).alias("priority"), F.lit(location).alias("location"))
             for location, prio, strings in targets for s in strings if s]
-    empty = F.array().cast("array<struct<first_offset:int,priority:int,location:string>>")
+    item = "struct<first_offset:int,priority:int,location:string>"
     if not rows:
-        return empty
-    hay = F.lower(text)
-    hits = F.filter(F.transform(F.array(*rows), lambda e: F.struct(
-        F.instr(hay, e["probe"]).alias("first_offset"), e["priority"].alias("priority"),
-        e["location"].alias("location"))), lambda m: m["first_offset"] > 0)
-    # One element per location: its smallest offset (priority and name are the same for all its strings).
-    firsts = F.array_sort(hits)
-    return F.array_sort(F.filter(firsts, lambda m, i: (i == 0) | ~F.exists(
-        F.slice(firsts, 1, i), lambda p: p["location"] == m["location"])))
+        return F.array().cast(f"array<{item}>")
+    start = F.struct(F.lower(text).alias("hay"), F.array().cast(f"array<{item}>").alias("hits"))
+
+    def step(acc: Column, e: Column) -> Column:
+        at = F.instr(acc["hay"], e["probe"])
+        hit = F.struct(at.alias("first_offset"), e["priority"].alias("priority"), e["location"].alias("location"))
+        seen = F.exists(acc["hits"], lambda h: h["location"] == e["location"])
+        # A location keeps one element, with the smallest offset of any of its match strings.
+        lowered = F.transform(acc["hits"], lambda h: F.when(
+            h["location"] == e["location"],
+            F.struct(F.least(h["first_offset"], at).alias("first_offset"), h["priority"].alias("priority"),
+                     h["location"].alias("location"))).otherwise(h))
+        hits = (F.when(at <= 0, acc["hits"]).when(seen, lowered)
+                .otherwise(F.concat(acc["hits"], F.array(hit))))
+        return F.struct(acc["hay"].alias("hay"), hits.alias("hits"))
+
+    return F.array_sort(F.aggregate(F.array(*rows), start, step, lambda acc: acc["hits"]))
 
 
 def location_targets(lexicon) -> list[tuple[str, int, list[str]]]:
