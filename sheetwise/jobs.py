@@ -320,6 +320,10 @@ def scan_images(spark: SparkSession, root: str) -> DataFrame:
     return images.scan_images(sheet_images(spark, root), INTAKE_FOLDER)
 
 
+# Reference SQL (DuckDB dialect) of scan_images over a table named sheet_images.
+SCAN_IMAGES_SQL = images.scan_images_sql(INTAKE_FOLDER)
+
+
 def recognize_text(spark: SparkSession, root: str) -> DataFrame:
     return images.recognize_once(sheet_images(spark, root))
 

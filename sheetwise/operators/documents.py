@@ -163,3 +163,31 @@ FROM (SELECT image_id, CAST({_marker_sql()} AS INTEGER) AS markers
             FROM ocr_results)
       WHERE rn = 1 AND text IS NOT NULL)
 """
+
+
+# Unicode whitespace (the White_Space property) spelled out for engines whose \s is ASCII-only.
+UNICODE_WS_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Reference SQL (DuckDB dialect) of normalize_whitespace and repair_digits over a table named ocr_results.
+RECOGNISED_TEXT_SQL = """
+SELECT image_id, text
+FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY recognized_at DESC, attempt DESC) AS rn
+      FROM ocr_results)
+WHERE rn = 1 AND text IS NOT NULL
+"""
+
+NORMALIZE_WHITESPACE_SQL = f"""
+SELECT image_id,
+       regexp_replace(regexp_replace(text, '{UNICODE_WS_CLASS}+', ' ', 'g'), '^ | $', '', 'g') AS text_norm
+FROM ({RECOGNISED_TEXT_SQL}) AS d
+"""
+
+REPAIR_DIGITS_SQL = f"""
+SELECT image_id,
+       regexp_replace(regexp_replace(regexp_replace(regexp_replace(text_norm,
+           '([0-9])O([0-9:])', '\\1' || '0' || '\\2', 'g'),
+           '([0-9])l([0-9:])', '\\1' || '1' || '\\2', 'g'),
+           '([0-9])S([0-9:])', '\\1' || '5' || '\\2', 'g'),
+           '([0-9])G([0-9:])', '\\1' || '6' || '\\2', 'g') AS text_fixed
+FROM ({NORMALIZE_WHITESPACE_SQL}) AS n
+"""

@@ -67,3 +67,35 @@ v AS (SELECT value, 1 AS variant_no, value AS variant FROM p
       UNION ALL SELECT value, 4, w[1] || ' ' || substr(w[-1], 1, 1) || '.' FROM p WHERE len(w) >= 2)
 SELECT value, variant_no, variant FROM v
 """
+
+# Unicode whitespace (the White_Space property) spelled out for engines whose \s is ASCII-only.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+# Reference SQL (DuckDB dialect) of normalize_names over a table named name_submissions.
+NORMALIZE_NAMES_SQL = f"""
+SELECT submission_id,
+       array_to_string(list_transform(
+           string_split(lower(regexp_replace(regexp_replace(name, '{_WS}+', ' ', 'g'), '^ | $', '', 'g')), ' '),
+           lambda w: upper(left(w, 1)) || substr(w, 2)), ' ') AS name_norm
+FROM name_submissions
+"""
+
+# Reference SQL (DuckDB dialect) of extend_lexicon over tables named lexicon_values and name_submissions.
+EXTEND_LEXICON_SQL = f"""
+WITH existing AS (SELECT DISTINCT kind, value, CAST(priority AS INTEGER) AS priority FROM lexicon_values),
+proposed AS (
+  SELECT kind, regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g') AS value, submitted_at, submission_id
+  FROM name_submissions),
+firsts AS (
+  SELECT kind, value, min((submitted_at, submission_id)) AS first
+  FROM proposed WHERE length(value) >= 2 GROUP BY kind, value),
+fresh AS (
+  SELECT f.* FROM firsts f
+  WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.kind = f.kind AND e.value = f.value)),
+tops AS (SELECT kind, max(priority) AS top FROM existing GROUP BY kind)
+SELECT kind, value, priority FROM existing
+UNION ALL
+SELECT f.kind, f.value,
+       CAST(coalesce(t.top, 0) + row_number() OVER (PARTITION BY f.kind ORDER BY f.first) AS INTEGER)
+FROM fresh f LEFT JOIN tops t ON f.kind = t.kind
+"""

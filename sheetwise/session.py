@@ -35,15 +35,18 @@ def build_session(master: str | None = None, app_name: str = "sheetwise",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system (HDFS, object store); it is read from the session. When
-    the setting is absent (a local test session) a fresh folder under the system temporary directory is
-    created and registered, which is only sound on a single machine.
+    On a cluster this must be a shared file system (HDFS, object store); it is read from the session, and its
+    absence is an error. Only a local-mode session without the setting (a test) gets a fresh folder under the
+    system temporary directory, which is sound on a single machine only.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: a cluster needs a shared folder for checkpoints")
         configured = tempfile.mkdtemp(prefix="sheetwise-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

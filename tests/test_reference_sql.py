@@ -7,7 +7,6 @@ import pytest
 from helpers import duck_rows, rows_of
 from sheetwise import jobs
 from sheetwise.operators import documents, exports, lexicon_jobs, recognitions
-from sheetwise.sources import images
 
 CASES = [
     ("latest_recognitions", jobs.latest_recognitions, recognitions.LATEST_RECOGNITIONS_SQL),
@@ -19,7 +18,11 @@ CASES = [
     ("visit_totals", jobs.visit_totals, exports.VISIT_TOTALS_SQL),
     ("latest_export", jobs.latest_export, exports.LATEST_EXPORT_SQL),
     ("discover_exports", jobs.discover_exports, exports.DISCOVER_EXPORTS_SQL),
-    ("scan_images", jobs.scan_images, images.scan_images_sql(jobs.INTAKE_FOLDER)),
+    ("scan_images", jobs.scan_images, jobs.SCAN_IMAGES_SQL),
+    ("normalize_whitespace", jobs.normalize_whitespace, documents.NORMALIZE_WHITESPACE_SQL),
+    ("repair_digits", jobs.repair_digits, documents.REPAIR_DIGITS_SQL),
+    ("normalize_names", jobs.normalize_names, lexicon_jobs.NORMALIZE_NAMES_SQL),
+    ("extend_lexicon_from_submissions", jobs.extend_lexicon_from_submissions, lexicon_jobs.EXTEND_LEXICON_SQL),
 ]
 
 
