@@ -249,12 +249,12 @@ def entry_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_driver(spark: SparkSession, root: str) -> DataFrame:
-    out = header.extract_driver(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    out = header.extract_driver(entry_blocks(spark, root), load_lexicon(spark, root))
     return out.select(*entries.KEYS, "driver_name", "driver_confidence", "driver_method")
 
 
 def extract_vehicle(spark: SparkSession, root: str) -> DataFrame:
-    out = header.extract_vehicle(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    out = header.extract_vehicle(entry_blocks(spark, root), load_lexicon(spark, root))
     return out.select(*entries.KEYS, "vehicle_id", "vehicle_confidence", "vehicle_method")
 
 
@@ -264,7 +264,7 @@ def extract_shift_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_route(spark: SparkSession, root: str) -> DataFrame:
-    out = header.extract_route(entry_blocks(spark, root), entries.KEYS, load_lexicon(spark, root))
+    out = header.extract_route(entry_blocks(spark, root), load_lexicon(spark, root))
     return out.select(*entries.KEYS, "start_location", "end_location", "route_confidence")
 
 

@@ -141,9 +141,15 @@ def flat_entries(files: DataFrame, with_positions: bool = False) -> DataFrame:
     A missing entry field is null; a missing status is ``success``; a log date that is not ISO is null.
     Placeholder entries are kept. ``with_positions`` adds ``result_no`` and ``entry_no`` (1-based).
     """
-    docs = (accepted_results(files)
-            .select("export_name", F.posexplode("env.results").alias("result_pos", "r")))
-    rows = docs.select("export_name", "result_pos", "r", F.posexplode("r.entries").alias("entry_pos", "e"))
+    # Rejected files are dropped by exploding a null list and filtering above the explode: a filter on the
+    # reason, or the size filter Spark infers for a plain explode, would be pushed under the JSON parse and
+    # parse every file twice.
+    results = F.when(F.col("reason").isNull(), F.col("env.results"))
+    docs = (_parsed_results(files)
+            .select("export_name", F.posexplode_outer(results).alias("result_pos", "r"))
+            .filter(F.col("result_pos").isNotNull()))
+    rows = (docs.select("export_name", "result_pos", "r", F.posexplode_outer("r.entries").alias("entry_pos", "e"))
+            .filter(F.col("entry_pos").isNotNull()))
     cols = {
         "source_file": F.col("r.source_file"),
         "extraction_date": iso_date(F.col("r.extraction_date")),

@@ -1,12 +1,11 @@
 """Reading the header fields of a block of text: driver, vehicle, route and shift times.
 
 Each extractor takes a DataFrame with key columns and a text column and adds typed columns with a confidence.
-Candidate strings are cut out with regular expressions on the JVM. Fuzzy scoring is the only Python step and
-it runs once per *distinct* candidate string: candidates are exploded, de-duplicated (map-side combine, so a
-name written on a million sheets is scored once), scored against the size-checked lexicon, joined back and
-reduced per block with ``max_by``. The scored table is built at run time, so its join strategy is left to
-adaptive execution, which broadcasts it when the measured shuffle output is small and splits skewed
-partitions (a name on a third of all sheets) otherwise.
+Candidate strings are cut out with regular expressions on the JVM. Fuzzy scoring is the only Python step: each
+row's candidate array goes to an Arrow-batched pandas UDF holding the size-checked lexicon, which picks the
+best passing candidate and remembers the score of every string it has seen in its task. The extractors are
+therefore map-only: no shuffle to de-duplicate candidates, no join to bring scores back, and a name written on
+a third of all sheets costs one score per task rather than one hot shuffle partition.
 """
 
 from __future__ import annotations
@@ -38,29 +37,17 @@ ROUTE_START = r"(?iU)(?<!work[ \t])\b(?:start|from)\b(?![ \t]*time)(?:[ \t]+loca
 ROUTE_END = r"(?iU)(?<!work[ \t])\b(?:end|to)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([A-Za-z0-9 ,.\-]{5,50})"
 
 
-def _scored(candidates: DataFrame, choices, partial: bool, threshold: int) -> DataFrame:
-    """Distinct candidate strings with their best lexicon match ``m`` (value, score, ratio, priority)."""
-    distinct = candidates.select("cand").filter(F.col("cand").isNotNull() & (F.col("cand") != "")).distinct()
-    return distinct.withColumn("m", similarity.best_match(F.col("cand"), choices, partial, threshold))
-
-
-def best_candidate(df: DataFrame, keys: list[str], candidates: Column, choices, threshold: int,
-                   partial: bool = False, name: str = "best") -> DataFrame:
+def best_candidate(df: DataFrame, candidates: Column, choices, threshold: int, partial: bool = False,
+                   name: str = "best") -> DataFrame:
     """Add struct ``name`` = (value, score, pos, cand): the candidate with the highest passing score.
 
-    Ties go to the earliest candidate. Rows with no passing candidate get a null struct. Only distinct
-    candidate strings are scored.
+    Ties go to the earliest candidate. Rows with no passing candidate get a null struct. Candidates are
+    trimmed and scored inside the row's own task (a string repeated within a task is scored once), so the
+    extraction stays a map-only stage.
     """
-    exploded = (df.select(*keys, F.posexplode(candidates).alias("pos", "cand"))
-                .withColumn("cand", tx.strip_whitespace(F.col("cand"))))
-    scores = _scored(exploded, choices, partial, threshold)
-    hits = (exploded.join(scores, "cand")
-            .filter(F.col("m.value").isNotNull())
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(F.col("m.value").alias("value"), F.col("m.score").alias("score"),
-                                   F.col("pos"), F.col("cand")),
-                          F.struct(F.col("m.score"), -F.col("pos"))).alias(name)))
-    return df.join(hits, keys, "left")
+    trimmed = F.transform(candidates, tx.strip_whitespace)
+    picked = similarity.best_candidate(trimmed, choices, threshold, partial)
+    return df.withColumn(name, F.when((F.size(candidates) > 0) & picked["value"].isNotNull(), picked))
 
 
 def driver_candidates(text: Column) -> Column:
@@ -70,7 +57,7 @@ def driver_candidates(text: Column) -> Column:
     return F.concat(labelled, pairs)
 
 
-def extract_driver(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col: str = "text",
+def extract_driver(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
                    threshold: int = PERSON_THRESHOLD) -> DataFrame:
     """Driver of a block: known mistake (0.95), else best candidate at ``threshold`` (score / 100), else the
     first letters-only labelled candidate of 5 to 30 characters, title-cased (0.3).
@@ -80,7 +67,7 @@ def extract_driver(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col: s
     text = F.col(text_col)
     alias = lexmatch.first_contained(text, lexicon.mistakes("person", non_empty=True), ignore_case=True)
     base = df.withColumn("_dcands", driver_candidates(text)).withColumn("_dalias", alias["value"])
-    scored = best_candidate(base, keys, F.when(F.col("_dalias").isNull(), F.col("_dcands")),
+    scored = best_candidate(base, F.when(F.col("_dalias").isNull(), F.col("_dcands")),
                             lexicon.known("person"), threshold, name="_dbest")
     fallback = F.get(F.filter(F.transform(F.regexp_extract_all(text, F.lit(DRIVER_LABELLED), 1), tx.strip_whitespace),
                               lambda c: F.length(c).between(5, 30) & c.rlike(r"^[\p{L} ]+$")), 0)
@@ -104,14 +91,14 @@ def vehicle_candidates(text: Column) -> Column:
     return F.transform(F.concat(labelled, bare), lambda c: F.upper(c))
 
 
-def extract_vehicle(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col: str = "text",
+def extract_vehicle(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
                     threshold: int = VEHICLE_THRESHOLD) -> DataFrame:
     """Vehicle id of a block: known mistake, exact case (0.95), else best candidate at ``threshold``, else the
     first candidate (0.4). Adds ``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method``."""
     text = F.col(text_col)
     alias = lexmatch.first_contained(text, lexicon.mistakes("vehicle", non_empty=True), ignore_case=False)
     base = df.withColumn("_vcands", vehicle_candidates(text)).withColumn("_valias", alias["value"])
-    scored = best_candidate(base, keys, F.when(F.col("_valias").isNull(), F.col("_vcands")),
+    scored = best_candidate(base, F.when(F.col("_valias").isNull(), F.col("_vcands")),
                             lexicon.known("vehicle"), threshold, name="_vbest")
     first = F.get(F.col("_vcands"), 0)
     return (scored
@@ -128,7 +115,7 @@ def extract_vehicle(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col:
             .drop("_vcands", "_valias", "_vbest"))
 
 
-def extract_route(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col: str = "text",
+def extract_route(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
                   threshold: int = LOCATION_THRESHOLD) -> DataFrame:
     """Start and end places after start/from and end/to labels, each matched to a known location by
     best-substring similarity (confidence score / 100) or kept raw (0.3). ``route_confidence`` is the mean of
@@ -138,12 +125,14 @@ def extract_route(df: DataFrame, keys: list[str], lexicon: Lexicon, text_col: st
     end = tx.strip_whitespace(F.regexp_extract(text, ROUTE_END, 1))
     base = (df.withColumn("_rstart", F.when(start != "", start))
             .withColumn("_rend", F.when(end != "", end)))
-    places = base.select(F.explode(F.array("_rstart", "_rend")).alias("cand"))
-    scores = _scored(places, lexicon.known("location"), True, threshold).select(
-        "cand", F.col("m.value").alias("value"), F.col("m.score").alias("score"))
-    small = scores
-    out = (base.join(small.withColumnsRenamed({"cand": "_rstart", "value": "_sv", "score": "_ss"}), "_rstart", "left")
-           .join(small.withColumnsRenamed({"cand": "_rend", "value": "_ev", "score": "_es"}), "_rend", "left"))
+    choices = lexicon.known("location")
+    start_m = similarity.best_match(F.col("_rstart"), choices, True, threshold, report_all=False)
+    end_m = similarity.best_match(F.col("_rend"), choices, True, threshold, report_all=False)
+    out = (base.withColumn("_sm", F.when(F.col("_rstart").isNotNull(), start_m))
+           .withColumn("_em", F.when(F.col("_rend").isNotNull(), end_m))
+           .withColumn("_sv", F.col("_sm.value")).withColumn("_ss", F.col("_sm.score"))
+           .withColumn("_ev", F.col("_em.value")).withColumn("_es", F.col("_em.score"))
+           .drop("_sm", "_em"))
 
     def conf(raw: str, value: str, score: str) -> Column:
         return (F.when(F.col(value).isNotNull(), F.col(score) / 100.0)

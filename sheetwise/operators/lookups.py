@@ -1,12 +1,13 @@
 """Resolving noisy names against lexicons: known mistakes, exact lookups, fuzzy and partial matches.
 
-Fuzzy scoring is the only Python step. It runs on *distinct* candidate strings (a map-side de-duplicated
-shuffle), so a name written on a million sheets is scored once, and the scores are joined back by equality.
+Fuzzy scoring is the only Python step. The lookup jobs score distinct strings; the column resolvers
+(``resolved_location``, ``resolved_person``) score inside the row's task with a per-task memo, so parsing
+plans that use them need no shuffle and no join back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.functions import lexmatch, similarity, text as tx, times
 from sheetwise.plans.sizing import broadcast_if_small
@@ -97,35 +98,49 @@ def partial_fuzzy_location_lookup(raws: DataFrame, lexicon: Lexicon,
     return scored.select("raw", F.col("match.value").alias("value"), F.col("match.score").alias("score"))
 
 
-def resolve_locations(raws: DataFrame, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> DataFrame:
-    """Known mistake first, else best partial match at ``threshold``, else the raw text; with the method.
+def resolved_location(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
+    """Column struct ``(location, method, score)`` resolving a raw place inside its row's task.
 
-    Only raws without a known mistake are sent to the scorer.
+    Known mistake first (``alias``), else best partial match at ``threshold`` (``fuzzy``, with its score),
+    else the raw text (``raw``). Strings with a known mistake are not sent to the scorer.
     """
-    hit = lexmatch.first_contained(F.col("raw"), lexicon.mistakes("location"), ignore_case=True)
-    tagged = raws.select("raw").distinct().withColumn("hit", hit)
-    fuzzy = partial_fuzzy_location_lookup(tagged.filter(F.col("hit").isNull()).select("raw"), lexicon, threshold)
-    out = tagged.join(fuzzy, "raw", "left")
-    return out.select(
-        "raw",
-        F.coalesce(F.col("hit.value"), F.col("value"), F.col("raw")).alias("location"),
-        F.when(F.col("hit").isNotNull(), F.lit("alias")).when(F.col("value").isNotNull(), F.lit("fuzzy"))
+    hit = lexmatch.first_contained(raw, lexicon.mistakes("location"), ignore_case=True)
+    m = similarity.best_match(F.when(hit.isNull(), raw), lexicon.known("location"), True, threshold,
+                              report_all=False)
+    fuzzy = F.when(hit.isNull(), m["value"])
+    return F.when(raw.isNotNull(), F.struct(
+        F.coalesce(hit["value"], fuzzy, raw).alias("location"),
+        F.when(hit.isNotNull(), F.lit("alias")).when(fuzzy.isNotNull(), F.lit("fuzzy"))
         .otherwise(F.lit("raw")).alias("method"),
-        F.when(F.col("hit").isNull() & F.col("value").isNotNull(), F.col("score")).cast("int").alias("score"))
+        F.when(fuzzy.isNotNull(), m["score"]).cast("int").alias("score")))
+
+
+def resolved_person(raw: Column, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> Column:
+    """Column struct ``(person, method)``: known mistake with a correction, else best person at
+    ``threshold``, else title case. Strings with a known mistake are not sent to the scorer."""
+    hit = lexmatch.first_contained(raw, lexicon.mistakes("person", non_empty=True), ignore_case=True)
+    m = similarity.best_match(F.when(hit.isNull(), raw), lexicon.known("person"), False, threshold,
+                              report_all=False)
+    fuzzy = F.when(hit.isNull(), m["value"])
+    return F.when(raw.isNotNull(), F.struct(
+        F.coalesce(hit["value"], fuzzy, tx.title_case(raw)).alias("person"),
+        F.when(hit.isNotNull(), F.lit("alias")).when(fuzzy.isNotNull(), F.lit("fuzzy"))
+        .otherwise(F.lit("title")).alias("method")))
+
+
+def resolve_locations(raws: DataFrame, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> DataFrame:
+    """Each distinct raw place resolved: known mistake, else best partial match, else the raw text."""
+    r = resolved_location(F.col("raw"), lexicon, threshold)
+    return (raws.select("raw").distinct().withColumn("r", r)
+            .select("raw", F.col("r.location").alias("location"), F.col("r.method").alias("method"),
+                    F.col("r.score").alias("score")))
 
 
 def resolve_persons(raws: DataFrame, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> DataFrame:
-    """Known mistake (with a correction) first, else best person at ``threshold``, else title case."""
-    hit = lexmatch.first_contained(F.col("raw"), lexicon.mistakes("person", non_empty=True), ignore_case=True)
-    tagged = raws.select("raw").distinct().withColumn("hit", hit)
-    scored = score_candidates(tagged.filter(F.col("hit").isNull()), "raw", lexicon.known("person"),
-                              partial=False, threshold=threshold)
-    out = tagged.join(scored, "raw", "left")
-    return out.select(
-        "raw",
-        F.coalesce(F.col("hit.value"), F.col("match.value"), tx.title_case(F.col("raw"))).alias("person"),
-        F.when(F.col("hit").isNotNull(), F.lit("alias")).when(F.col("match.value").isNotNull(), F.lit("fuzzy"))
-        .otherwise(F.lit("title")).alias("method"))
+    """Each distinct raw person resolved: known mistake, else best person at ``threshold``, else title case."""
+    r = resolved_person(F.col("raw"), lexicon, threshold)
+    return (raws.select("raw").distinct().withColumn("r", r)
+            .select("raw", F.col("r.person").alias("person"), F.col("r.method").alias("method")))
 
 
 # ---------------------------------------------------------------------------------------------------------

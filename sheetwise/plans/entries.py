@@ -68,18 +68,15 @@ def blocks(docs: DataFrame, profile: Profile = SCORED) -> DataFrame:
 def labourers(blocks_df: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``labor_name`` per block: the value after a labourer label, resolved against the person lexicon."""
     raw = tx.strip_whitespace(F.regexp_extract(F.col("text"), LABOR_VALUE, 1))
-    tagged = blocks_df.select(*KEYS, F.when(raw != "", raw).alias("raw"))
-    resolved = lookups.resolve_persons(tagged.filter(F.col("raw").isNotNull()), lexicon)
-    return (tagged.join(resolved, "raw", "left")
-            .select(*KEYS, F.col("person").alias("labor_name")))
+    return blocks_df.withColumn("labor_name", lookups.resolved_person(F.when(raw != "", raw), lexicon)["person"])
 
 
 def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """All entry fields of each block with their confidences."""
     text = F.col("text")
-    out = header.extract_driver(blocks_df, KEYS, lexicon, threshold=profile.person_threshold)
-    out = header.extract_vehicle(out, KEYS, lexicon)
-    out = header.extract_route(out, KEYS, lexicon)
+    out = header.extract_driver(blocks_df, lexicon, threshold=profile.person_threshold)
+    out = header.extract_vehicle(out, lexicon)
+    out = header.extract_route(out, lexicon)
     out = header.extract_shift_times(out) if profile.scored else _basic_times(out)
     log_date = dates.find_log_date(text, formats=profile.date_formats)
     out = (out.withColumn("log_date", log_date)
@@ -90,7 +87,7 @@ def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profi
            .withColumn("distance_confidence", fields.field_confidence(F.col("miles_driven"), fields.DISTANCE))
            .withColumn("fuel_confidence", fields.field_confidence(F.col("fuel_used"), fields.FUEL))
            .withColumn("notes", tx.strip_whitespace(fields.field_value(text, fields.NOTES))))
-    return out.join(labourers(blocks_df, lexicon), KEYS, "left")
+    return labourers(out, lexicon)
 
 
 def _basic_times(df: DataFrame) -> DataFrame:
@@ -155,8 +152,12 @@ def nest_entries(scored: DataFrame, docs: DataFrame, as_of: dt.date, profile: Pr
     entry = F.struct(*[F.col(c) for c in ["block_no"] + ENTRY_STRUCT_FIELDS])
     per_doc = scored.groupBy("image_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("accepted"), entry))).alias("entries"),
-        F.sort_array(F.collect_list(F.struct("block_no", "note"))).alias("notes"),
-        F.avg(F.when(F.col("accepted"), F.col("entry_confidence"))).alias("mean_confidence"))
+        F.sort_array(F.collect_list(F.struct("block_no", "note"))).alias("notes"))
+    # The mean is summed in block order, so it does not depend on the order rows arrive in.
+    accepted = F.col("entries")
+    per_doc = per_doc.withColumn("mean_confidence", F.when(
+        F.size(accepted) > 0,
+        F.aggregate(accepted, F.lit(0.0), lambda acc, e: acc + e["entry_confidence"]) / F.size(accepted)))
     out = docs.select("image_id", "source_file", F.col("ocr_confidence").alias("recognizer_confidence")) \
         .join(per_doc, "image_id", "left")
     doc_conf = (F.coalesce(F.col("mean_confidence"), F.col("recognizer_confidence")) if profile.scored

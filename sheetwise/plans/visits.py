@@ -9,9 +9,11 @@ Each document is routed to one method, and the first that yields stops wins:
 * ``fallback``: known-location mentions in order of first appearance paired with AM/PM times two by two.
 
 Stops are built as arrays inside the document row and exploded once, so sequence numbers come from array
-positions and no shuffle is needed for numbering. Place names are resolved once per *distinct* raw string
-(known mistake, else best-substring fuzzy match, else the raw text) and joined back; adaptive execution
-broadcasts the resolved table when its measured size is small.
+positions and no shuffle is needed for numbering. Header names and place names are resolved inside the same
+task (known mistake, else fuzzy match against the size-checked lexicon, else the raw text), with each task
+remembering the strings it has scored, so the whole branch from recognised text to flat visits is one
+map-only stage: it scales with the number of input partitions and a hot driver or place never piles up in
+one shuffle partition.
 """
 
 from __future__ import annotations
@@ -24,7 +26,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sheetwise.functions import dates, lexmatch, text as tx, times
 from sheetwise.operators import documents, header, lookups
 from sheetwise.plans.entries import LABOR_VALUE, UNKNOWN_DRIVER
-from sheetwise.session import materialize
 from sheetwise.sources.lexicon import Lexicon
 
 # A clock time on a stop line: hour and minutes (colon or dot) with an optional AM/PM, or an hour with AM/PM.
@@ -101,13 +102,13 @@ def form_lines(text: Column) -> Column:
     return F.filter(lines, keep)
 
 
+# Everything up to and including the first line holding a column head of the stop table.
+TABLE_HEAD_THROUGH = r"(?i)^(?:[^\n]*\n)*?[^\n]*?(?:time arrived|time departed)[^\n]*(?:\n|$)"
+
+
 def table_body(text: Column) -> Column:
     """The text after the stop table's column-heading line, or the whole text when there is none."""
-    lines = F.split(text, "\n", -1)
-    heads = F.transform(lines, lambda l: F.lower(l).rlike("time arrived|time departed"))
-    at = F.array_position(heads, True)
-    return F.when(at > 0, F.array_join(F.slice(lines, (at + 1).cast("int"), F.greatest(F.size(lines) - at, F.lit(0)).cast("int")), "\n")) \
-        .otherwise(text)
+    return F.regexp_replace(text, TABLE_HEAD_THROUGH, "")
 
 
 def form_stops(text: Column) -> Column:
@@ -177,12 +178,9 @@ def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             .drop("_form", "_free", "_fb"))
 
 
-def _resolved_persons(docs: DataFrame, pattern: str, lexicon: Lexicon, name: str) -> DataFrame:
+def _resolved_person(pattern: str, lexicon: Lexicon) -> Column:
     raw = _nonempty(F.regexp_extract(F.col("text"), pattern, 1))
-    tagged = docs.select("image_id", raw.alias("raw"))
-    resolved = lookups.resolve_persons(tagged.filter(F.col("raw").isNotNull()), lexicon)
-    return (tagged.join(resolved, "raw", "left")
-            .select("image_id", F.col("person").alias(name)))
+    return lookups.resolved_person(raw, lexicon)["person"]
 
 
 def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
@@ -204,16 +202,17 @@ def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False)
     the free-text finders. The labourer is the resolved value after ``Labor Name``/``Labour Name``.
     All finders run in one pass over all documents.
     """
-    base = routed.select("image_id", "source_file", "text", "method")
-    drivers = _resolved_persons(base, FORM_DRIVER, lexicon, "form_driver")
-    labor = _resolved_persons(base, LABOR_VALUE, lexicon, "labor_name")
-    free = header.extract_vehicle(header.extract_driver(base, ["image_id"], lexicon), ["image_id"], lexicon)
+    extra = [c for c in ("stops",) if c in routed.columns]
+    base = (routed.select("image_id", "source_file", "text", "method", *extra)
+            .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon))
+            .withColumn("labor_name", _resolved_person(LABOR_VALUE, lexicon)))
+    free = header.extract_vehicle(header.extract_driver(base, lexicon), lexicon)
     is_form = F.col("method") == "form"
     vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
     form_vehicle = _exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon)
     labelled_date = F.when(is_form, dates.labelled_date(F.col("text"), day_first=day_first))
-    return (free.join(drivers, "image_id", "left").join(labor, "image_id", "left")
-            .select("image_id", "source_file", "method",
+    return (free
+            .select("image_id", "source_file", "method", *extra,
                     F.coalesce(F.when(is_form, F.col("form_driver")), F.col("driver_name")).alias("driver_name"),
                     "labor_name",
                     F.coalesce(F.when(is_form, form_vehicle), F.col("vehicle_id")).alias("vehicle_id"),
@@ -238,20 +237,20 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
     unmarked hour from 1 to 7 counts as afternoon); places are resolved and categorised; a missing driver
     becomes ``Unknown Driver`` and a missing date the run date (flagged by ``date_imputed``).
     """
-    routed = materialize(route_stops(docs.select("image_id", "source_file", "text"), lexicon)
-                         .filter(F.col("method").isNotNull()))
-    headers = visit_headers(routed, lexicon, day_first).drop("method")
-    stops = routed.select("image_id", "method", F.posexplode("stops").alias("pos", "s"))
-    places = stops.select(F.col("s.place").alias("raw")).filter(F.col("raw").isNotNull())
-    resolved = lookups.resolve_locations(places, lexicon).select("raw", F.col("location").alias("_loc"))
+    # Documents without stops are dropped after the explode, never before it: a filter on ``method`` or on the
+    # size of ``stops`` (which Spark infers for a plain explode) is pushed under the projection computing
+    # them and would repeat the whole routing expression. ``posexplode_outer`` infers no such filter.
+    routed = route_stops(docs.select("image_id", "source_file", "text"), lexicon)
+    headed = visit_headers(routed, lexicon, day_first)
+    stops = (headed.select("*", F.posexplode_outer("stops").alias("pos", "s")).drop("stops")
+             .filter(F.col("pos").isNotNull()))
     note = (F.when(F.col("method") == "form", F.col("s.notes"))
             .when(F.col("method") == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
             .otherwise(F.concat(F.lit("Extracted from "), F.col("source_file"), F.lit(" (fallback method)"))))
     name = tx.title_case(F.col("driver_name"))
-    joined = (stops.join(headers, "image_id")
-              .join(resolved, F.col("s.place") == F.col("raw"), "left"))
+    resolved = stops.withColumn("_loc", lookups.resolved_location(F.col("s.place"), lexicon)["location"])
     location = F.coalesce(F.col("_loc"), F.col("s.place"))
-    return joined.select(
+    return resolved.select(
         F.col("source_file").alias("source_image"),
         F.coalesce(F.when(name != "", name), F.lit(UNKNOWN_DRIVER)).alias("driver_name"),
         "labor_name",
