@@ -307,7 +307,7 @@ def fallback_visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stops_per_driver_category(spark: SparkSession, root: str) -> DataFrame:
-    return visits.stops_per_driver_category(extract_visits(spark, root))
+    return visits.stops_per_driver_category(current_documents(spark, root), load_lexicon(spark, root), AS_OF)
 
 
 # --- intake, exports and the whole run ----------------------------------------------------------------------

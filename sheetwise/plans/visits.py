@@ -242,10 +242,13 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
     # them and would repeat the whole routing expression. ``posexplode_outer`` infers no such filter.
     routed = route_stops(docs.select("image_id", "source_file", "text"), lexicon)
     headed = visit_headers(routed, lexicon, day_first)
-    stops = (headed.select("*", F.posexplode_outer("stops").alias("pos", "s")).drop("stops")
+    # Each stop carries its document's method, so a later filter on the method stays above the explode.
+    tagged = F.transform(F.col("stops"), lambda x: x.withField("method", F.col("method")))
+    stops = (headed.select("*", F.posexplode_outer(tagged).alias("pos", "s")).drop("stops", "method")
              .filter(F.col("pos").isNotNull()))
-    note = (F.when(F.col("method") == "form", F.col("s.notes"))
-            .when(F.col("method") == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
+    method = F.col("s.method")
+    note = (F.when(method == "form", F.col("s.notes"))
+            .when(method == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
             .otherwise(F.concat(F.lit("Extracted from "), F.col("source_file"), F.lit(" (fallback method)"))))
     name = tx.title_case(F.col("driver_name"))
     resolved = stops.withColumn("_loc", lookups.resolved_location(F.col("s.place"), lexicon)["location"])
@@ -261,7 +264,7 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
         times.parse_time(F.col("s.departure")).alias("departure_time"),
         tx.normalize_vehicle_id(F.col("vehicle_id")).alias("vehicle_id"),
         (F.col("pos") + 1).cast("int").alias("visit_sequence"),
-        note.alias("notes"), "method",
+        note.alias("notes"), method.alias("method"),
         F.col("log_date").isNull().alias("date_imputed"),
         "image_id")
 
@@ -278,9 +281,15 @@ def table_rows(docs: DataFrame) -> DataFrame:
                        F.col("x.r.place").alias("place"), F.col("x.r.notes").alias("notes"))
 
 
-def stops_per_driver_category(visits: DataFrame) -> DataFrame:
-    """Stops per driver and location category on form sheets (map-side combined before the shuffle)."""
-    return (visits.filter(F.col("method") == "form")
+def stops_per_driver_category(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFrame:
+    """Stops per driver and location category on form sheets.
+
+    Only form documents are routed (a form whose table yields no stop falls to another method and is left
+    out). The count is combined map-side before the shuffle on the two keys, so a driver writing a third
+    of all sheets adds one partial count per task, not a hot partition.
+    """
+    forms = docs.filter(documents.form_marker_count(F.col("text")) >= documents.FORM_MIN_MARKERS)
+    return (extract_visits(forms, lexicon, as_of).filter(F.col("method") == "form")
             .groupBy("driver_name", "location_category").agg(F.count(F.lit(1)).alias("stops")))
 
 
