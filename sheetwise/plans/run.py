@@ -120,7 +120,8 @@ def run_summary(results: DataFrame, visits: DataFrame) -> DataFrame:
                        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("entries"))
     vis = visits.agg(F.count(F.lit(1)).alias("visits"), F.count_distinct("driver_name").alias("visit_drivers"),
                      F.count_distinct("location").alias("visit_locations"))
-    return docs.crossJoin(vis)
+    # Both sides are single-row aggregates; an equi-join on a constant key puts them side by side.
+    return docs.withColumn("_one", F.lit(1)).join(vis.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
 def run_log_sheet_ingest(image_files: DataFrame, lexicon: Lexicon, as_of: dt.date, out_dir: str,
