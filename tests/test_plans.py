@@ -130,6 +130,7 @@ def test_results_export_round_trip(spark, lexicon):
     drivers = sorted(r["driver_name"] for r in flat)
     assert drivers == ["Bo Chen", "No data extracted", "Unknown Driver"]
     totals = exports.result_totals(table).collect()
-    assert sum(r["total_entries_extracted"] for r in totals) == 2
+    assert sum(r["entries"] for r in totals) == 2
+    assert all(r["stored_entries"] == r["entries"] for r in totals)
     for _, _, _, content in files:
         assert json.loads(content)["metadata"]["pipeline_version"] == run.RESULTS_VERSION
