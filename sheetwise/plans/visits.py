@@ -160,14 +160,20 @@ def fallback_stops(text: Column, lexicon: Lexicon) -> Column:
 
 
 def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per document: ``method`` and the raw ``stops`` of the first method that yields any."""
+    """Per document: ``method`` and the raw ``stops`` of the first method that yields any.
+
+    Each later method is computed only for documents the earlier ones left without stops.
+    """
+    def none(c: str) -> Column:
+        return F.coalesce(F.size(F.col(c)), F.lit(0)) <= 0
+
     is_form = documents.form_marker_count(F.col("text")) >= documents.FORM_MIN_MARKERS
-    form = F.when(is_form, form_stops(F.col("text")))
-    free = free_text_stops(F.col("text"), lexicon)
-    fb = fallback_stops(F.col("text"), lexicon)
-    method = (F.when(F.size(F.col("_form")) > 0, F.lit("form"))
-              .when(F.size(F.col("_free")) > 0, F.lit("free_text"))
-              .when(F.size(F.col("_fb")) > 0, F.lit("fallback")))
+    form = F.when(F.col("is_form"), form_stops(F.col("text")))
+    free = F.when(none("_form"), free_text_stops(F.col("text"), lexicon))
+    fb = F.when(none("_form") & none("_free"), fallback_stops(F.col("text"), lexicon))
+    method = (F.when(~none("_form"), F.lit("form"))
+              .when(~none("_free"), F.lit("free_text"))
+              .when(~none("_fb"), F.lit("fallback")))
     stops = (F.when(F.col("method") == "form", F.col("_form"))
              .when(F.col("method") == "free_text", F.col("_free"))
              .when(F.col("method") == "fallback", F.col("_fb")))
