@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.functions import dates, fields, text as tx, times
 from sheetwise.operators import documents, header, lookups
-from sheetwise.session import materialize
 from sheetwise.sources.lexicon import Lexicon
 
 UNKNOWN_DRIVER = "Unknown Driver"
@@ -138,7 +137,7 @@ ENTRY_STRUCT_FIELDS = ["driver_name", "log_date", "vehicle_id", "start_time", "e
 
 def scored_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """One row per block with every field, the entry confidence, ``accepted`` and the block's note."""
-    cut = materialize(blocks(docs, profile))
+    cut = blocks(docs, profile)
     return (score_entries(extract_fields(cut, lexicon, as_of, profile), as_of, profile)
             .withColumn("note", block_note(profile)))
 
