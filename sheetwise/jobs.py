@@ -344,13 +344,20 @@ def parsed_results(spark: SparkSession, root: str) -> DataFrame:
     return run.results_with_failures(parsed, docs, AS_OF)
 
 
+def document_shards(spark: SparkSession, root: str) -> int:
+    """Export shards for the current recognitions, from their count (no parsing needed to size them)."""
+    return run.shard_count(current_recognitions(spark, root).count())
+
+
 def write_results_json(spark: SparkSession, root: str) -> DataFrame:
-    envelopes = run.results_envelopes(parsed_results(spark, root), exported_at())
+    envelopes = run.results_envelopes(parsed_results(spark, root), exported_at(),
+                                      shards=document_shards(spark, root))
     return materialize(envelopes)
 
 
 def write_visits_json(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(run.visits_envelopes(extract_visits(spark, root), exported_at()))
+    envelopes = run.visits_envelopes(extract_visits(spark, root), exported_at(), shards=document_shards(spark, root))
+    return materialize(envelopes)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

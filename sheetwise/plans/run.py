@@ -34,10 +34,18 @@ def export_stamp(at: dt.datetime) -> str:
     return at.strftime("%Y%m%d_%H%M%S")
 
 
-def _shards(df: DataFrame, key: str, per_shard: int) -> tuple[DataFrame, int]:
-    """Tag rows with a shard number by hashing ``key``; the shard count keeps shards near ``per_shard`` keys."""
-    keys = df.select(key).distinct().count()
-    n = max(1, math.ceil(keys / per_shard))
+def shard_count(documents: int, per_shard: int = SHARD_DOCUMENTS) -> int:
+    """Shards needed so that each holds about ``per_shard`` documents."""
+    return max(1, math.ceil(documents / per_shard))
+
+
+def _shards(df: DataFrame, key: str, per_shard: int, shards: int | None = None) -> tuple[DataFrame, int]:
+    """Tag rows with a shard number by hashing ``key``; the shard count keeps shards near ``per_shard`` keys.
+
+    Pass ``shards`` when the number of documents is already known (from the input, which is cheap to count);
+    otherwise the distinct keys of ``df`` are counted, which computes ``df`` once more.
+    """
+    n = shards if shards else shard_count(df.select(key).distinct().count(), per_shard)
     return df.withColumn("shard", F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")), n
 
 
@@ -72,9 +80,9 @@ def result_json(results: DataFrame) -> DataFrame:
 
 
 def results_envelopes(results: DataFrame, exported_at: dt.datetime, per_shard: int = SHARD_DOCUMENTS,
-                      prefix: str = "driver_logs") -> DataFrame:
+                      prefix: str = "driver_logs", shards: int | None = None) -> DataFrame:
     """Results export envelopes, one per shard: ``file_name``, ``documents``, ``entries``, ``content``."""
-    rows, _ = _shards(result_json(results), "image_id", per_shard)
+    rows, _ = _shards(result_json(results), "image_id", per_shard, shards)
     per = rows.groupBy("shard").agg(
         F.count(F.lit(1)).alias("documents"), F.sum("real_entries").cast("bigint").alias("entries"),
         F.array_sort(F.collect_list(F.struct("source_file", "image_id", "json"))).alias("docs"))
@@ -89,14 +97,24 @@ def results_envelopes(results: DataFrame, exported_at: dt.datetime, per_shard: i
 
 
 def visits_envelopes(visits: DataFrame, exported_at: dt.datetime, per_shard: int = SHARD_DOCUMENTS,
-                     prefix: str = "driver_logs_visits") -> DataFrame:
+                     prefix: str = "driver_logs_visits", shards: int | None = None) -> DataFrame:
     """Visits export envelopes, one per shard of images, each with its own totals."""
-    rows, _ = _shards(visits, "source_image", per_shard)
+    rows, _ = _shards(visits, "source_image", per_shard, shards)
     rows = rows.withColumn("json", F.to_json(F.struct(*[F.col(c) for c in VISIT_EXPORT_FIELDS]), JSON_OPTIONS))
+    # Distinct counts come from the collected shard itself: separate count_distinct aggregates would make
+    # Spark expand every row (JSON text included) once per distinct column before the shuffle.
     per = rows.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("total_visits"), F.count_distinct("source_image").alias("total_images"),
-        F.count_distinct("driver_name").alias("unique_drivers"), F.count_distinct("location").alias("unique_locations"),
-        F.array_sort(F.collect_list(F.struct("source_image", "visit_sequence", "json"))).alias("items"))
+        F.array_sort(F.collect_list(F.struct("source_image", "visit_sequence", "json", "driver_name", "location")))
+        .alias("items"))
+
+    def distinct_of(field: str) -> Column:
+        values = F.filter(F.transform("items", lambda d: d[field]), lambda v: v.isNotNull())
+        return F.size(F.array_distinct(values)).cast("bigint")
+
+    per = per.select("shard", "items", F.size("items").cast("bigint").alias("total_visits"),
+                     distinct_of("source_image").alias("total_images"),
+                     distinct_of("driver_name").alias("unique_drivers"),
+                     distinct_of("location").alias("unique_locations"))
     meta = F.to_json(F.struct(F.lit(exported_at.isoformat(timespec="seconds")).alias("export_timestamp"),
                               "total_visits", "total_images", "unique_drivers", "unique_locations",
                               F.lit(VISITS_VERSION).alias("pipeline_version")), JSON_OPTIONS)
@@ -135,6 +153,7 @@ def run_log_sheet_ingest(image_files: DataFrame, lexicon: Lexicon, as_of: dt.dat
     parsed = entry_plan.parse_entries(texts, lexicon, as_of)
     found = visit_plan.extract_visits(texts, lexicon, as_of)
     results = results_with_failures(parsed, recognized, as_of)
-    write_envelopes(results_envelopes(results, exported_at), f"{out_dir}/results")
-    write_envelopes(visits_envelopes(found, exported_at), f"{out_dir}/visits")
+    shards = shard_count(recognized.count())
+    write_envelopes(results_envelopes(results, exported_at, shards=shards), f"{out_dir}/results")
+    write_envelopes(visits_envelopes(found, exported_at, shards=shards), f"{out_dir}/visits")
     return run_summary(results, found)
