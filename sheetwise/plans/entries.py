@@ -56,10 +56,15 @@ def clean_lines(text: Column, repair: bool) -> Column:
     return tx.repair_digits(joined) if repair else joined
 
 
-def blocks(docs: DataFrame, profile: Profile = SCORED) -> DataFrame:
-    """Blocks of every document with the document's id columns and the cleaned block text ``text``."""
+def blocks(docs: DataFrame, profile: Profile = SCORED, keep_empty: bool = False) -> DataFrame:
+    """Blocks of every document with the document's id columns and the cleaned block text ``text``.
+
+    With ``keep_empty`` a document without any block keeps one row with a null ``block_no`` and ``text``, so
+    later per-document steps need no join back to the documents.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     cut = docs.select("image_id", "source_file", "ocr_confidence",
-                      F.posexplode(documents.block_array(F.col("text"))).alias("pos", "raw"))
+                      explode(documents.block_array(F.col("text"))).alias("pos", "raw"))
     return cut.select("image_id", "source_file", "ocr_confidence", (F.col("pos") + 1).cast("int").alias("block_no"),
                       clean_lines(F.col("raw"), profile.repair_digits).alias("text"))
 
@@ -137,48 +142,48 @@ ENTRY_STRUCT_FIELDS = ["driver_name", "log_date", "vehicle_id", "start_time", "e
 
 def scored_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """One row per block with every field, the entry confidence, ``accepted`` and the block's note."""
-    cut = blocks(docs, profile)
+    cut = blocks(docs, profile, keep_empty=True)
     return (score_entries(extract_fields(cut, lexicon, as_of, profile), as_of, profile)
-            .withColumn("note", block_note(profile)))
+            .withColumn("accepted", F.col("block_no").isNotNull() & F.col("accepted"))
+            .withColumn("note", F.when(F.col("block_no").isNotNull(), block_note(profile))))
 
 
-def nest_entries(scored: DataFrame, docs: DataFrame, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
+def nest_entries(scored: DataFrame, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """Per document: accepted entries in block order, notes joined by ``; `` and the document confidence.
 
-    With no accepted entry the recogniser's confidence stays (basic profile: always). Documents without
-    blocks are kept with no entries.
+    ``scored`` holds every block row plus one row with a null ``block_no`` for a document without blocks, so
+    one aggregation by ``image_id`` gives every document (no join back to the documents). With no accepted
+    entry the recogniser's confidence stays (basic profile: always).
     """
     entry = F.struct(*[F.col(c) for c in ["block_no"] + ENTRY_STRUCT_FIELDS])
     per_doc = scored.groupBy("image_id").agg(
+        F.max("source_file").alias("source_file"),
+        F.max("ocr_confidence").alias("recognizer_confidence"),
         F.array_sort(F.collect_list(F.when(F.col("accepted"), entry))).alias("entries"),
-        F.sort_array(F.collect_list(F.struct("block_no", "note"))).alias("notes"))
+        F.sort_array(F.collect_list(F.when(F.col("block_no").isNotNull(), F.struct("block_no", "note"))))
+        .alias("notes"))
     # The mean is summed in block order, so it does not depend on the order rows arrive in.
     accepted = F.col("entries")
-    per_doc = per_doc.withColumn("mean_confidence", F.when(
-        F.size(accepted) > 0,
-        F.aggregate(accepted, F.lit(0.0), lambda acc, e: acc + e["entry_confidence"]) / F.size(accepted)))
-    out = docs.select("image_id", "source_file", F.col("ocr_confidence").alias("recognizer_confidence")) \
-        .join(per_doc, "image_id", "left")
-    doc_conf = (F.coalesce(F.col("mean_confidence"), F.col("recognizer_confidence")) if profile.scored
-                else F.col("recognizer_confidence"))
-    return out.select(
+    mean = F.when(F.size(accepted) > 0,
+                  F.aggregate(accepted, F.lit(0.0), lambda acc, e: acc + e["entry_confidence"]) / F.size(accepted))
+    doc_conf = F.coalesce(mean, F.col("recognizer_confidence")) if profile.scored else F.col("recognizer_confidence")
+    return per_doc.select(
         "image_id", "source_file", F.lit(as_of).cast("date").alias("extraction_date"),
         doc_conf.alias("ocr_confidence"), "recognizer_confidence",
-        F.array_join(F.transform(F.coalesce(F.col("notes"), F.array()), lambda n: n["note"]), "; ")
-        .alias("processing_notes"),
-        F.transform(F.coalesce(F.col("entries"), F.array()), lambda e: e.dropFields("block_no")).alias("entries"))
+        F.array_join(F.transform(F.col("notes"), lambda n: n["note"]), "; ").alias("processing_notes"),
+        F.transform(F.col("entries"), lambda e: e.dropFields("block_no")).alias("entries"))
 
 
 def parse_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """Documents to results: one row per document with its accepted entries nested in block order."""
-    return nest_entries(scored_entries(docs, lexicon, as_of, profile), docs, as_of, profile)
+    return nest_entries(scored_entries(docs, lexicon, as_of, profile), as_of, profile)
 
 
 def document_notes(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFrame:
     """Per document: its processing notes, document confidence and the counts of blocks and accepted entries."""
     scored = scored_entries(docs, lexicon, as_of, SCORED)
-    counts = scored.groupBy("image_id").agg(F.count(F.lit(1)).alias("blocks"),
+    counts = scored.groupBy("image_id").agg(F.count("block_no").alias("blocks"),
                                             F.count_if(F.col("accepted")).alias("accepted_entries"))
-    return (nest_entries(scored, docs, as_of, SCORED)
+    return (nest_entries(scored, as_of, SCORED)
             .select("image_id", "processing_notes", F.col("ocr_confidence").alias("document_confidence"))
             .join(counts, "image_id", "left"))
