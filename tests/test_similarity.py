@@ -53,3 +53,43 @@ def test_letters_include_accents():
     assert similarity.ratio("Zoë Hartigan", "zoe hartigan") < 100
     assert similarity.ratio("Zoë Hartigan", "ZOË HARTIGAN") == 100
     assert similarity.ratio("Zoë Hartigan", "zoë  hartigan") == 96  # inner spaces are not collapsed
+
+
+def _plain_best(candidate, choices, partial, threshold):
+    """Every lexicon entry scored, no pruning: best score, then best whole ratio, then lowest priority."""
+    a = similarity.normalize_for_match(candidate)
+    scored = []
+    for value, prio in choices:
+        b = similarity.normalize_for_match(value)
+        whole = similarity.ratio_normalized(a, b)
+        score = similarity.partial_ratio_normalized(a, b) if partial else whole
+        scored.append((-score, -whole if partial else 0, prio, value, score))
+    _, _, prio, value, score = min(scored)
+    return (value, score) if score >= threshold else (None, score)
+
+
+names = st.text(alphabet="abcdeé XY-", min_size=0, max_size=12)
+lexicons = st.lists(names, min_size=1, max_size=6).map(lambda vs: [(v, i + 1) for i, v in enumerate(vs)])
+
+
+@settings(max_examples=300, deadline=None)
+@given(names, lexicons, st.booleans(), st.integers(min_value=0, max_value=100), st.booleans())
+def test_pruned_scorer_matches_plain_search(candidate, choices, partial, threshold, report_all):
+    got = similarity.Scorer(choices, partial, threshold, report_all).best(candidate)
+    value, score = _plain_best(candidate, choices, partial, threshold)
+    assert got[0] == value
+    if report_all or value is not None:
+        assert got[1] == score
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(names, max_size=5), lexicons, st.integers(min_value=0, max_value=100))
+def test_best_candidate_takes_highest_then_earliest(candidates, choices, threshold):
+    got = similarity.Scorer(choices, False, threshold, report_all=False).best_of(candidates)
+    passing = [(s, -pos, pos, c, v) for pos, c in enumerate(candidates) if c
+               for v, s in [_plain_best(c, choices, False, threshold)] if v is not None]
+    if not passing:
+        assert got is None
+    else:
+        s, _, pos, c, v = max(passing)
+        assert got == (v, s, pos, c)
