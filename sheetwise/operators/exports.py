@@ -185,10 +185,14 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "emptyValue
 
 
 def write_converted_exports(files: DataFrame, out_dir: str) -> None:
-    """Write one CSV folder per export (``entries/export_name=<stem>``), the rejects and the summaries."""
+    """Write one CSV folder per export (``entries/export_name=<stem>``), the rejects and the summaries.
+
+    Rows are rebalanced by export name, so a small export is written as one file while adaptive execution
+    splits an export holding a large share of all rows across several writers instead of one.
+    """
     entries = convert_result_exports(files).persist()
     try:
-        (entries.repartition("export_name").write.mode("overwrite").options(**CSV_OPTIONS)
+        (entries.hint("rebalance", "export_name").write.mode("overwrite").options(**CSV_OPTIONS)
          .partitionBy("export_name").csv(f"{out_dir}/entries"))
         export_rejects(files).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/rejects")
         (entry_summary_of(entries).write.mode("overwrite").options(**CSV_OPTIONS)
@@ -346,23 +350,30 @@ def distinct_people(entries: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_set(labor)).alias("labor_names")))
 
 
-def validate_entries(entries: DataFrame) -> DataFrame:
-    """Per entry: the list of violated rules (required driver and date, confidence in [0, 1]) and ``valid``."""
+def with_violations(entries: DataFrame) -> DataFrame:
+    """Add ``violations`` (required driver and date, confidence in [0, 1]) and ``valid`` to each entry."""
     name_missing = F.coalesce(F.regexp_replace(F.col("driver_name"), r"(?U)^\s+|\s+$", ""), F.lit("")) == ""
     conf = F.col("ocr_confidence")
     checks = F.array(F.when(name_missing, F.lit("driver_name")),
                      F.when(F.col("log_date").isNull(), F.lit("log_date")),
                      F.when(conf.isNotNull() & ~conf.between(0.0, 1.0), F.lit("ocr_confidence")))
     violations = F.array_compact(checks)
-    return entries.select("export_name", "source_file", "entry_no",
-                          (F.size(violations) == 0).alias("valid"), violations.alias("violations"))
+    return entries.withColumn("violations", violations).withColumn("valid", F.size("violations") == 0)
+
+
+def validate_entries(entries: DataFrame) -> DataFrame:
+    """Per entry: the list of violated rules and ``valid``."""
+    return with_violations(entries).select("export_name", "source_file", "entry_no", "valid", "violations")
 
 
 def write_validated_entries(entries: DataFrame, out_dir: str) -> None:
-    """Write valid entries and rejected entries (with their violations) to two tables."""
-    checked = entries.join(validate_entries(entries), ["export_name", "source_file", "entry_no"])
-    checked.filter("valid").drop("valid", "violations").write.mode("overwrite").parquet(f"{out_dir}/valid")
-    checked.filter("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    """Write valid entries and rejected entries (with their violations) to two tables from one pass."""
+    checked = with_violations(entries).persist()
+    try:
+        checked.filter("valid").drop("valid", "violations").write.mode("overwrite").parquet(f"{out_dir}/valid")
+        checked.filter("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    finally:
+        checked.unpersist()
 
 
 def null_implausible(entries: DataFrame, miles: tuple[float, float] = (0.0, 1000.0),
