@@ -13,16 +13,25 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwise.sources import images
 
 
+# The fixed schema of Spark's binaryFile source; a streaming source must be given it.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
 def image_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the image files arriving in ``folder`` (``path``, ``modification_time``, ``content``)."""
     glob = "*.{" + ",".join("".join(f"[{c.lower()}{c.upper()}]" for c in ext) for ext in images.IMAGE_EXTENSIONS) + "}"
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")

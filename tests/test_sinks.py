@@ -91,3 +91,30 @@ def test_recognition_upsert_replaces_only_older_rows(spark, data_root):
     assert changed == {r["image_id"] for r in some}
     before = {r["image_id"]: r["text"] for r in stored.collect()}
     assert all(before[r["image_id"]] == r["text"] for r in merged.collect() if r["image_id"] not in changed)
+
+
+def test_incremental_intake_survives_restart(spark):
+    from sheetwise.streaming import intake
+
+    work = fresh_dir()
+    folder = os.path.join(work, "in")
+    os.makedirs(folder)
+
+    def drop(name, body):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(body)
+
+    # Made-up sheet files; the stub recogniser reads their bytes as text.
+    drop("a.jpg", b"Driver: Ana Lopez")
+    drop("b.PNG", b"Driver: Bo Chen")
+    drop("notes.txt", b"not an image")
+    out, ckpt = os.path.join(work, "docs"), os.path.join(work, "ckpt")
+    first = intake.run_intake(spark, intake.image_folder_stream(spark, folder), out, ckpt)
+    assert sorted(r["source_file"] for r in first.collect()) == ["a.jpg", "b.PNG"]
+    drop("c.jpeg", b"Driver: Cy Dunn")
+    second = intake.run_intake(spark, intake.image_folder_stream(spark, folder), out, ckpt)
+    rows = second.collect()
+    assert sorted(r["source_file"] for r in rows) == ["a.jpg", "b.PNG", "c.jpeg"]
+    assert {r["text"] for r in rows} == {"Driver: Ana Lopez", "Driver: Bo Chen", "Driver: Cy Dunn"}
+    batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
+    assert len(batches) == 2
