@@ -171,3 +171,61 @@ def test_audit_driver_names_brute_force(spark, data_root, folder):
              if r["driver_name"] not in (None, "", "Unknown Driver") and r["extraction_status"] != "failed"}
     got = [r[0] for r in jobs.audit_driver_names(spark, root).collect()]
     assert got == sorted(names, key=lambda s: s.encode("utf-8"))
+
+
+def numbered(root):
+    """Flat entries with their 1-based position in their result's entries, read straight from the files."""
+    rows = []
+    for f, doc in files_of(root):
+        if not accepted(doc):
+            continue
+        name = f["path"].rsplit("/", 1)[-1]
+        name = name[:-5] if name.endswith(".json") else name
+        for r in doc["results"]:
+            for no, e in enumerate(r.get("entries") or [], start=1):
+                e = e if isinstance(e, dict) else {}
+                rows.append((name, text(r.get("source_file")), no, e, num(r.get("ocr_confidence"))))
+    return rows
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_validate_entries_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    expected = []
+    for name, source, no, e, conf in numbered(root):
+        driver = text(e.get("driver_name"))
+        v = []
+        if driver is None or re.sub(r"^\s+|\s+$", "", driver) == "":
+            v.append("driver_name")
+        if iso(e.get("log_date")) is None:
+            v.append("log_date")
+        if conf is not None and not 0.0 <= conf <= 1.0:
+            v.append("ocr_confidence")
+        expected.append((name, source, no, not v, v))
+    got = [(r[0], r[1], r[2], r[3], list(r[4])) for r in jobs.validate_entries(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_null_implausible_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    expected = []
+    for name, source, no, e, _ in numbered(root):
+        miles, fuel = num(e.get("miles_driven")), num(e.get("fuel_used"))
+        expected.append((name, source, no, miles if miles is not None and 0 <= miles <= 1000 else None,
+                         fuel if fuel is not None and 0 <= fuel <= 100 else None))
+    got = [tuple(r) for r in jobs.null_implausible(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_vehicle_ids_and_categories_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    raws = {r["vehicle_id"] for r in jobs.convert_result_exports(spark, root).collect() if r["vehicle_id"] is not None}
+    expected = sorted((raw, re.sub(r"\s", "", raw).upper()) for raw in raws)
+    assert sorted(tuple(r) for r in jobs.normalize_vehicle_ids(spark, root).collect()) == expected
+    cats = {r["location"]: r["category"]
+            for r in pq.read_table(os.path.join(root, "location_categories.parquet")).to_pylist()}
+    places = {r["location"] for r in jobs.read_visits_json(spark, root).collect() if r["location"] is not None}
+    expected = sorted((p, cats.get(p, "Other")) for p in places)
+    assert sorted(tuple(r) for r in jobs.categorize_locations(spark, root).collect()) == expected
