@@ -79,3 +79,45 @@ def test_exact_vehicle_lookup_brute_force(spark, data_root, folder):
                 else (raw, raw, "none") for raw in raws]
     got = [tuple(r) for r in jobs.exact_vehicle_lookup(spark, root).collect()]
     assert sorted(got) == sorted(expected)
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+FULL = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+        "november", "december"]
+MON = "|".join(sorted(set(MONTHS + FULL), key=len, reverse=True))
+DATE_SHAPES = [
+    (re.compile(r"(?<![0-9A-Za-z_])([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?![0-9A-Za-z_])"), lambda g: (g[2], g[0], g[1])),
+    (re.compile(r"(?<![0-9A-Za-z_])([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})(?![0-9A-Za-z_])"), lambda g: g),
+    (re.compile(rf"(?i)\b([0-9]{{1,2}}){WS}+({MON})\b{WS}+([0-9]{{4}})\b"), lambda g: (g[2], g[1], g[0])),
+    (re.compile(rf"(?i)\b({MON})\b{WS}+([0-9]{{1,2}}),?{WS}+([0-9]{{4}})\b"), lambda g: (g[2], g[0], g[1])),
+]
+
+
+def first_date(text):
+    import datetime as dt
+    for pattern, order in DATE_SHAPES:
+        m = pattern.search(text)
+        if not m:
+            continue
+        y, mo, d = order(m.groups())
+        mo = MONTHS.index(mo[:3].lower()) + 1 if not mo.isdigit() else int(mo)
+        try:
+            return dt.date(int(y), mo, int(d))
+        except ValueError:
+            continue
+    return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_extract_date_brute_force(spark, data_root, folder):
+    import datetime as dt
+    root = os.path.join(data_root, folder)
+    as_of = dt.date(2024, 2, 1)
+    expected = []
+    for image_id, text in current_texts(root):
+        d = first_date(text)
+        days = abs((d - as_of).days) if d else None
+        conf = 0.0 if d is None else 0.9 if days <= 30 else 0.7 if days <= 365 else 0.5
+        expected.append((image_id, d, conf))
+    got = [tuple(r) for r in jobs.extract_date(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
