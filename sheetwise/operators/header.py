@@ -58,13 +58,14 @@ def driver_candidates(text: Column) -> Column:
 
 
 def extract_driver(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
-                   threshold: int = PERSON_THRESHOLD) -> DataFrame:
+                   threshold: int = PERSON_THRESHOLD, needed: Column | None = None) -> DataFrame:
     """Driver of a block: known mistake (0.95), else best candidate at ``threshold`` (score / 100), else the
     first letters-only labelled candidate of 5 to 30 characters, title-cased (0.3).
 
     Adds ``driver_name``, ``driver_confidence`` and ``driver_method`` (alias, fuzzy, fallback or null).
+    Rows where ``needed`` is not true are not searched and get no driver.
     """
-    text = F.col(text_col)
+    text = F.col(text_col) if needed is None else F.when(needed, F.col(text_col))
     alias = lexmatch.first_contained(text, lexicon.mistakes("person", non_empty=True), ignore_case=True)
     base = df.withColumn("_dcands", driver_candidates(text)).withColumn("_dalias", alias["value"])
     scored = best_candidate(base, F.when(F.col("_dalias").isNull(), F.col("_dcands")),
@@ -92,10 +93,11 @@ def vehicle_candidates(text: Column) -> Column:
 
 
 def extract_vehicle(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
-                    threshold: int = VEHICLE_THRESHOLD) -> DataFrame:
+                    threshold: int = VEHICLE_THRESHOLD, needed: Column | None = None) -> DataFrame:
     """Vehicle id of a block: known mistake, exact case (0.95), else best candidate at ``threshold``, else the
-    first candidate (0.4). Adds ``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method``."""
-    text = F.col(text_col)
+    first candidate (0.4). Adds ``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method``. Rows where
+    ``needed`` is not true are not searched and get no vehicle."""
+    text = F.col(text_col) if needed is None else F.when(needed, F.col(text_col))
     alias = lexmatch.first_contained(text, lexicon.mistakes("vehicle", non_empty=True), ignore_case=False)
     base = df.withColumn("_vcands", vehicle_candidates(text)).withColumn("_valias", alias["value"])
     scored = best_candidate(base, F.when(F.col("_valias").isNull(), F.col("_vcands")),

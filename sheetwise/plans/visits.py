@@ -212,16 +212,20 @@ def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False)
     base = (routed.select("image_id", "source_file", "text", "method", *extra)
             .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon))
             .withColumn("labor_name", _resolved_person(LABOR_VALUE, lexicon)))
-    free = header.extract_vehicle(header.extract_driver(base, lexicon), lexicon)
     is_form = F.col("method") == "form"
     vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
     form_vehicle = _exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon)
+    # The free-text finders run only where the form header leaves the field open.
+    base = base.withColumn("_form_vehicle", F.when(is_form, form_vehicle))
+    free = header.extract_vehicle(
+        header.extract_driver(base, lexicon, needed=~is_form | F.col("form_driver").isNull()),
+        lexicon, needed=~is_form | F.col("_form_vehicle").isNull())
     labelled_date = F.when(is_form, dates.labelled_date(F.col("text"), day_first=day_first))
     return (free
             .select("image_id", "source_file", "method", *extra,
                     F.coalesce(F.when(is_form, F.col("form_driver")), F.col("driver_name")).alias("driver_name"),
                     "labor_name",
-                    F.coalesce(F.when(is_form, form_vehicle), F.col("vehicle_id")).alias("vehicle_id"),
+                    F.coalesce(F.col("_form_vehicle"), F.col("vehicle_id")).alias("vehicle_id"),
                     F.coalesce(labelled_date, dates.find_log_date(F.col("text"))).alias("log_date")))
 
 
