@@ -118,3 +118,33 @@ def test_incremental_intake_survives_restart(spark):
     assert {r["text"] for r in rows} == {"Driver: Ana Lopez", "Driver: Bo Chen", "Driver: Cy Dunn"}
     batches = [d for d in os.listdir(out) if d.startswith("batch_id=")]
     assert len(batches) == 2
+
+
+def test_whole_run_summary_matches_written_exports(spark, data_root):
+    import json
+
+    from sheetwise.plans import run
+    from sheetwise.sources.lexicon import load_lexicon
+
+    root = os.path.join(data_root, "sf0.001")
+    out = fresh_dir()
+    summary = run.run_log_sheet_ingest(read_table(spark, root, "sheet_images"), load_lexicon(spark, root),
+                                       dt.date(2024, 2, 1), out).collect()[0]
+
+    def envelopes(kind):
+        found = []
+        for folder, _, names in os.walk(os.path.join(out, kind)):
+            for name in names:
+                if name.startswith("part-"):
+                    with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                        found += [json.loads(line) for line in fh if line.strip()]
+        return found
+
+    results = envelopes("results")
+    visits = envelopes("visits")
+    assert sum(e["metadata"]["total_images_processed"] for e in results) == summary["images"]
+    assert sum(len(e["results"]) for e in results) == summary["images"]
+    assert sum(e["metadata"]["total_entries_extracted"] for e in results) == summary["entries"]
+    assert sum(len(e["visits"]) for e in visits) == summary["visits"]
+    drivers = {v["driver_name"] for e in visits for v in e["visits"]}
+    assert len(drivers) == summary["visit_drivers"]
