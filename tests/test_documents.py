@@ -121,3 +121,43 @@ def test_extract_date_brute_force(spark, data_root, folder):
         expected.append((image_id, d, conf))
     got = [tuple(r) for r in jobs.extract_date(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+TITLE_MON = "|".join(f"{m[:3].title()}(?:{m[3:]})?" if len(m) > 3 else m.title() for m in FULL)
+CASED_DATES = [
+    re.compile(r"\b([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\b"),
+    re.compile(r"\b([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})\b"),
+    re.compile(rf"\b([0-9]{{1,2}}){WS}+({TITLE_MON}){WS}+([0-9]{{4}})\b"),
+    re.compile(rf"\b({TITLE_MON}){WS}+([0-9]{{1,2}}),?{WS}+([0-9]{{4}})\b"),
+]
+DRIVER_WORD = re.compile(r"(?i)\b(?:driver|name)\b")
+
+
+def brute_blocks(text):
+    starts = []
+    for pattern in CASED_DATES:
+        starts = [m.start() for m in pattern.finditer(text)]
+        if starts:
+            break
+    if not starts:
+        offset = 0
+        for line in text.split("\n"):
+            if DRIVER_WORD.search(line):
+                starts.append(offset)
+            offset += len(line) + 1
+    if starts:
+        edges = starts + [len(text)]
+        parts = [text[:starts[0]] + text[starts[0]:edges[1]]] + [text[a:b] for a, b in zip(edges[1:], edges[2:])]
+    else:
+        parts = [text]
+    parts = [re.sub(f"^{WS}+|{WS}+$", "", p) for p in parts]
+    return [p for p in parts if p]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_split_entries_brute_force(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    expected = [(image_id, no, block) for image_id, text in current_texts(root)
+                for no, block in enumerate(brute_blocks(text), start=1)]
+    got = [tuple(r) for r in jobs.split_entries(spark, root).collect()]
+    assert sorted(got) == sorted(expected)
