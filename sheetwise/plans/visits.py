@@ -184,9 +184,9 @@ def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             .drop("_form", "_free", "_fb"))
 
 
-def _resolved_person(pattern: str, lexicon: Lexicon) -> Column:
+def _resolved_person(pattern: str, lexicon: Lexicon, only: Column | None = None) -> Column:
     raw = _nonempty(F.regexp_extract(F.col("text"), pattern, 1))
-    return lookups.resolved_person(raw, lexicon)["person"]
+    return lookups.resolved_person(raw if only is None else F.when(only, raw), lexicon)["person"]
 
 
 def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
@@ -210,7 +210,7 @@ def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False)
     """
     extra = [c for c in ("stops",) if c in routed.columns]
     base = (routed.select("image_id", "source_file", "text", "method", *extra)
-            .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon))
+            .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon, only=F.col("method") == "form"))
             .withColumn("labor_name", _resolved_person(LABOR_VALUE, lexicon)))
     is_form = F.col("method") == "form"
     vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
