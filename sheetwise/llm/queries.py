@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.llm import decontaminate, licenses, secret_scan, simhash
+from sheetwise.llm import decontaminate, language, licenses, quality, secret_scan, simhash
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +33,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are at most three bits apart."""
     return simhash.near_duplicates(_documents(spark, folder))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of training."""
+    docs = _documents(spark, folder)
+    held_out = language.fold(F.col("doc_id"), 4) == 2
+    model = language.fit(docs.filter(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document; a fifth of the documents is held out of training."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = language.fold(F.col("doc_id"), 5) == 0
+    model = quality.fit(docs, labels.filter(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
