@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.llm import decontaminate, language, licenses, quality, secret_scan, simhash
+from sheetwise.llm import decontaminate, language, licenses, quality, records, secret_scan, simhash
+from sheetwise.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +54,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(docs, labels.filter(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, written to record files in the shared checkpoint folder and read back."""
+    target = scratch_path(spark, f"token-records-{uuid.uuid4().hex}")
+    records.write_records(_documents(spark, folder), target, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
+    return records.read_records(spark, target).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
