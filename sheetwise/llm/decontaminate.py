@@ -10,11 +10,12 @@ of the search is a few array operations.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.llm.common import WORD_BYTES
 
@@ -163,9 +164,19 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text repeats no benchmark item, with all their columns."""
-    hits = (find_benchmark_passages(docs, benchmark, window, id_col, text_col=text_col)
-            .filter(F.size("items") > 0).select(F.col(id_col).alias("_hit")).distinct())
-    return docs.join(hits, F.col(id_col).eqNullSafe(F.col("_hit")), "left_anti")
+def _is_clean(search: Broadcast) -> Callable[[Column], Column]:
+    """A function of a text column: whether the search finds nothing in it."""
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not search.value.find(b" " + b" ".join(words_of(t.as_py())) + b" ") for t in texts], pa.bool_())
+
+    return F.arrow_udf(clean, "boolean")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                      item_col: str = "item_id", block_bytes: int = 8 << 20) -> DataFrame:
+    """The rows of ``docs`` whose text repeats no benchmark item, with all their columns; no row moves."""
+    clean = docs
+    for patterns in _pattern_blocks(benchmark, window, item_col, text_col, block_bytes):
+        search = docs.sparkSession.sparkContext.broadcast(WuManber(patterns))
+        clean = clean.filter(_is_clean(search)(F.col(text_col).cast("binary")))
+    return clean

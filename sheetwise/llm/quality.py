@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: The form of a word keeps the class of each letter, digits as 9 and all other characters.
 FORM = {**{ord(c): "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}, **{ord(c): "a" for c in "abcdefghijklmnopqrstuvwxyz"},
@@ -157,21 +157,17 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     return Model(words, vectors, mean, spread, weights, _temperature(_forward(x[held], weights)[1], y[held]))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    known: dict[str, int] = {}
-    for batch in batches:
-        if batch.num_rows:
-            x = np.stack([pooled((batch.column(1)[i].as_py() or "").split(), model.rows, model.vectors, known)
-                          for i in range(batch.num_rows)])
-            z = _forward((x - model.mean) / model.spread, model.weights)[1] / model.temperature
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))],
-                                             names=["_id", "score"])
+def quality_score(docs: DataFrame, model: Model, text_col: str = "text") -> Column:
+    """The probability (0 to 1) that a row's text is good, as a column of ``docs``. Null counts as the empty text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, known = shared.value, {}
+        for texts in batches:
+            x = np.zeros((len(texts), model.vectors.shape[1]))
+            for i, text in enumerate(texts):
+                x[i] = pooled((text.as_py() or "").split(), model.rows, model.vectors, known)
+            z = _forward((x - model.mean) / model.spread, model.weights)[1] / model.temperature
+            yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
-def score_quality(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The probability that each row's text is good: id, score (0 to 1). Null counts as the empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .mapInArrow(lambda batches: _score(batches, shared.value), f"_id {kind}, score double")
-            .withColumnRenamed("_id", id_col))
+    return F.arrow_udf(score, "double")(F.col(text_col))

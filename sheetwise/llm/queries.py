@@ -7,9 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.llm import decontaminate, language, licenses, quality, records, secret_scan, simhash
+from sheetwise.llm import (decontaminate, language, licenses, lines, pieces, quality, records, secret_scan,
+                           simhash)
 from sheetwise.session import scratch_path
 
+#: Documents with a lower probability of being good are rejected.
+LEAST_QUALITY = 0.3
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -52,8 +56,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     held_out = language.fold(F.col("doc_id"), 5) == 0
     model = quality.fit(docs, labels.filter(~held_out))
-    return quality.score_quality(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,17 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     records.write_records(_documents(spark, folder), target, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1)
     return records.read_records(spark, target).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with passages that several of them share left in the first one only."""
+    cleaned = lines.remove_repeated_passages(_documents(spark, folder))
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as word pieces with randomly skipped merges, and whether they decode to the same text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode(_documents(spark, folder), model)
+    return pieces.decode(encoded, model).select(
+        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
