@@ -13,6 +13,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from sheetwise.llm.common import LOWER, UPPER
+
 LENGTH, SUM, HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?qB")
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 INDEX = "shard int, file string, offset long, length long, id long, n_tokens long"
 
 
@@ -48,26 +51,52 @@ def unframe(stream) -> Iterator[bytes]:
         yield record
 
 
-class WordEncoder:
-    """Encodes words once and remembers their ids, for tokenizers that drop white space and never merge across it."""
+class WordEncoder(dict):
+    """Encodes each word once and remembers its ids, for tokenizers of lower case that drop white space.
+
+    Such a tokenizer lower-cases A-Z, keeps words of a-z whole until it merges, and splits a full stop or comma from a
+    letter before it. Doing so beforehand makes fewer different words and lets plain ones go straight to the merges.
+    """
+
+    FOLD = bytes.maketrans(UPPER.encode() + b"\t\n\v\f\r", LOWER.encode() + b" " * 5)
 
     def __init__(self, definition: str, end_id: int):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as bytes."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
+        self.merge = self.tokenizer.model.tokenize
+        self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+        self.end = self._pack([end_id])
+
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # of bytes, true for ASCII letters only
+            ids = self._pack([token.id for token in self.merge(word.decode())])
+        elif word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self._whole(word.decode("utf-8", "surrogatepass"))
+        if len(self) >= CACHE_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text and the end id, as bytes. Texts with special tokens are encoded as they are written."""
+        if "<|" in text:
+            return self._whole(text) + self.end
+        words = text.encode("utf-8", "surrogatepass").translate(self.FOLD).split(b" ")
+        return b"".join(map(self.__getitem__, words)) + self.end
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(definition, end_id)
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
@@ -76,14 +105,15 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_
     name = f"{shard:06d}-{uuid.uuid4().hex}.rec"
     for batch in batches:
         if encoder is None:
-            encoder = WordEncoder(definition, end_id)
+            encoder = _encoder(definition, end_id)
             store, path = fs.FileSystem.from_uri(folder)
             stream = store.open_output_stream(f"{path}/{name}")
-        width = int(encoder.kind[-1])
+        width = encoder.width
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             offsets, lengths, counts = [], [], []
-            for doc, ids in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
+            for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                ids = encoder.encode(text or "")
                 framed = frame(HEAD.pack(doc is not None, doc or 0, width) + ids)
                 stream.write(framed)
                 offsets.append(offset)
@@ -109,7 +139,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
     ``folder`` is a new one on storage that all executors share; ids are integers. Null texts are empty and hold the
     end id only; rows without an id come first, and rows with the same id in the order of their texts' hashes. The
-    tokenizer must drop white space and never merge across it.
+    tokenizer must lower-case, drop white space and split full stops and commas from words.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
