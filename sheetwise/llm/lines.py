@@ -17,38 +17,37 @@ from sheetwise.llm.common import stored
 
 LONG_LINE = 50
 LEAST_WORDS = 10
-CUT_ONE_IN = 3
 
 
 def chunks(text: str) -> list[tuple[str, bool]]:
     """Cut a text into chunks of whole lines, line ends included, and tell which count as passages.
 
-    A chunk ends where the hash over its last two lines is divisible by ``CUT_ONE_IN``, and on both sides of a line
-    of ``LONG_LINE`` words. A passage is such a line, or several lines that have ``LEAST_WORDS`` words together.
+    A line of ``LONG_LINE`` words is a chunk by itself. Between such lines, a rolling hash covers each line and the one
+    before it, and a chunk ends where that hash is lower than at both neighbours, about every third line and never
+    after one line alone. A passage is a long line, or several lines that have ``LEAST_WORDS`` words together.
     """
-    out, held, words, before = [], [], 0, 0
     lines = text.split("\n")
     last = lines.pop()
+    out, run = [], []
 
     def close() -> None:
-        nonlocal held, words
-        if held:
-            out.append(("".join(held), len(held) > 1 and words >= LEAST_WORDS))
-            held, words = [], 0
+        hashes = [xxhash.xxh32_intdigest(_bare(line).encode("utf-8", "surrogatepass")) for line in run]
+        rolled = [(31 * a + b) % (1 << 32) for a, b in zip([0, *hashes], hashes)]
+        cuts = [i + 1 for i in range(1, len(run) - 1) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
+        for start, end in zip([0, *cuts], [*cuts, len(run)]):
+            chunk = "".join(run[start:end])
+            out.append((chunk, end - start > 1 and len(chunk.split()) >= LEAST_WORDS))
+        run.clear()
 
     for line in [line + "\n" for line in lines] + [last] * bool(last):
-        count = len(line.split())
-        hashed = xxhash.xxh32_intdigest(line.rstrip("\n").encode("utf-8", "surrogatepass"))
-        if count >= LONG_LINE:
+        if len(line.split()) < LONG_LINE:
+            run.append(line)
+            continue
+        if run:
             close()
-            out.append((line, True))
-        else:
-            held.append(line)
-            words += count
-            if (31 * before + hashed) % CUT_ONE_IN == 0:
-                close()
-        before = hashed
-    close()
+        out.append((line, True))
+    if run:
+        close()
     return out
 
 

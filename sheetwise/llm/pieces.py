@@ -8,43 +8,38 @@ state: a repeated task gives the same pieces, and another seed gives others. Eve
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 MARK = "▁"
-CACHE_WORDS = 500_000
+CACHE_WORDS = 800_000
+ROWS = 500
 SHORT = 48
 NONE = np.int64(1 << 60)
 ALL = (1 << 64) - 1
 
 
+def _is_text(loaded: sentencepiece.SentencePieceProcessor, i: int) -> bool:
+    return not (loaded.is_byte(i) or loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i))
+
+
 class Codec:
     """The pieces and merges of a byte-pair SentencePiece model with byte fallback."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.limit, self.seed = int(dropout * (1 << 32)), seed
-        self.bytes_of: list[bytes] = []
-        self.ids: dict[str, int] = {}
-        self.scores: list[float] = []
-        self.byte_ids = [0] * 256
-        for i in range(loaded.get_piece_size()):
-            piece = loaded.id_to_piece(i)
-            self.scores.append(loaded.get_score(i))
-            if loaded.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
-            elif loaded.is_control(i) or loaded.is_unknown(i) or loaded.is_unused(i):
-                self.bytes_of.append(b"")
-            else:
-                self.ids[piece] = i
-                self.bytes_of.append(piece.replace(MARK, " ").encode())
+        self.scores = [loaded.get_score(i) for i in range(loaded.get_piece_size())]
+        self.ids = {loaded.id_to_piece(i): i for i in range(len(self.scores)) if _is_text(loaded, i)}
+        self.byte_ids = [loaded.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.merges: dict[tuple[int, int], tuple[float, int]] = {}
         for piece, i in self.ids.items():
             for cut in range(1, len(piece)):
@@ -59,6 +54,7 @@ class Codec:
         self.ranks = np.unique([score for score, _ in self.merges.values()], return_inverse=True)[1][order]
         self.merged = np.array([piece for _, piece in self.merges.values()], np.int64)[order]
         self.single = np.full(0x110000, -1, np.int64)
+        self.single[:128] = self.byte_ids[:128]
         for piece, i in self.ids.items():
             if len(piece) == 1:
                 self.single[ord(" " if piece == MARK else piece)] = i
@@ -158,7 +154,7 @@ class Codec:
         split = [text.split(" ") for text in texts]
         for variant in set(variants):
             seen = known.setdefault(variant, {})
-            new = [" " + w for w in set().union(*[s for s, v in zip(split, variants) if v == variant]) - seen.keys()]
+            new = [" " + w for w in set().union(*[words for words, v in zip(split, variants) if v == variant]) - seen.keys()]
             short = [w for w in new if len(w) <= SHORT and self.letters.issuperset(w)]
             for at in range(0, len(short), 20_000):
                 part = short[at:at + 20_000]
@@ -167,19 +163,46 @@ class Codec:
                 seen[word[1:]] = np.array(self.merge(word, variant), np.int32).tobytes()
         return [b"".join(map(known[variant].__getitem__, words)) for words, variant in zip(split, variants)]
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
+@lru_cache(maxsize=1)
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each piece stands for; control pieces stand for nothing."""
+    loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return [bytes([int(loaded.id_to_piece(i)[3:5], 16)]) if loaded.is_byte(i)
+            else loaded.id_to_piece(i).replace(MARK, " ").encode() if _is_text(loaded, i) else b""
+            for i in range(loaded.get_piece_size())]
+
+
+def join_pieces(ids: list[int], table: list[bytes]) -> str:
+    """The text of pieces, without the space that precedes every text."""
+    return b"".join(map(table.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
-def _codec(docs: DataFrame, model_file: str, *settings):
+
+@lru_cache(maxsize=1)
+def _codec(model: bytes, *settings) -> Codec:
+    """One codec for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return Codec(model, *settings)
+
+
+def _shared(docs: DataFrame, model_file: str) -> Broadcast:
     with open(model_file, "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: Codec(model.value, *settings)
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _added(docs: DataFrame, name: str, kind: T.DataType) -> tuple[list[str], T.StructType]:
+def _with_column(docs: DataFrame, name: str, kind: T.DataType, inputs: list[Column],
+                 make: Callable[[list[pa.Array]], pa.Array]) -> DataFrame:
+    """All columns of ``docs`` and one that ``make`` derives from ``inputs``; an older column of its name is replaced."""
     kept = [c for c in docs.columns if c.lower() != name]
-    return kept, T.StructType([*[docs.schema[c] for c in kept], T.StructField(name, kind)])
+    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(name, kind)])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], make(part.columns[len(kept):])],
+                                                 names=schema.names)
+
+    return docs.select(*kept, *[c.alias(f"_in{i}") for i, c in enumerate(inputs)]).mapInArrow(scan, schema)
 
 
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
@@ -190,35 +213,26 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
     ``variants`` groups by their id, each with its own choices. The empty text has one piece, the leading space that
     every text gets; null has null pieces.
     """
-    kept, schema = _added(docs, "pieces", T.ArrayType(T.IntegerType()))
-    make = _codec(docs, model_file, dropout, seed)
+    model = _shared(docs, model_file)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = make()
-        for batch in batches:
-            found = []
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                found += codec.encode([t or "" for t in part.column(1).to_pylist()], part.column(2).to_pylist())
-            ends = np.cumsum([0] + [len(f) // 4 for f in found])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)),
-                                             mask=batch.column(1).is_null())
-            yield pa.RecordBatch.from_arrays([*batch.column(0).flatten(), lists], names=schema.names)
+    def make(columns: list[pa.Array]) -> pa.Array:
+        texts, variant = columns
+        found = _codec(model.value, dropout, seed).encode([t or "" for t in texts.to_pylist()], variant.to_pylist())
+        ends = np.cumsum([0] + [len(f) // 4 for f in found])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)),
+                                        mask=texts.is_null())
 
-    rows = docs.select(F.struct(*kept).alias("_row"), F.col(text_col).alias("_text"),
-                       F.pmod(F.xxhash64(id_col), F.lit(variants)).cast("int").alias("_variant"))
-    return rows.mapInArrow(scan, schema)
+    group = F.pmod(F.xxhash64(id_col), F.lit(variants)).cast("int")
+    return _with_column(docs, "pieces", T.ArrayType(T.IntegerType()), [F.col(text_col), group], make)
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
     """All columns of ``encoded`` and ``decoded``, the text of its pieces; null pieces give null."""
-    kept, schema = _added(encoded, "decoded", T.StringType())
-    make = _codec(encoded, model_file)
+    model = _shared(encoded, model_file)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = make()
-        for batch in batches:
-            texts = [codec.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.column(0).flatten(), pa.array(texts, pa.string())], names=schema.names)
+    def make(columns: list[pa.Array]) -> pa.Array:
+        table = piece_bytes(model.value)
+        return pa.array([join_pieces(ids.values.to_pylist(), table) if ids.is_valid else None for ids in columns[0]],
+                        pa.string())
 
-    return encoded.select(F.struct(*kept).alias("_row"), F.col(pieces_col).alias("_pieces")).mapInArrow(scan, schema)
+    return _with_column(encoded, "decoded", T.StringType(), [F.col(pieces_col)], make)
