@@ -91,18 +91,24 @@ class WuManber:
                 for pattern in self.buckets[key] if text.startswith(pattern, end - self.least)]
 
 
+def _find_all(texts: list[bytes], search: WuManber) -> dict[int, list[tuple[int, bytes]]]:
+    """Places and patterns by text number, for texts of space-separated words; all are searched in one go."""
+    starts = np.cumsum([0] + [len(t) + 1 for t in texts])
+    found = defaultdict(list)
+    for place, pattern in search.find(b"\n".join(texts)):
+        text = int(np.searchsorted(starts, place, "right")) - 1
+        found[text].append((place - int(starts[text]), pattern))
+    return found
+
+
 def _scan(batches: Iterator[pa.RecordBatch], search: WuManber) -> Iterator[pa.RecordBatch]:
     def results(ids: pa.Array, docs: list[list[bytes]]) -> pa.RecordBatch:
         texts = [b" " + b" ".join(words) + b" " for words in docs]
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-        found = defaultdict(list)
-        for place, pattern in search.find(b"\n".join(texts)):
-            found[int(np.searchsorted(starts, place, "right")) - 1].append((place, pattern))
         hit, items = [[] for _ in docs], [[] for _ in docs]
-        for doc, matches in found.items():
+        for doc, matches in _find_all(texts, search).items():
             spaces = np.flatnonzero(np.frombuffer(texts[doc], np.uint8) == 32)
             marked = np.zeros(len(docs[doc]) + 1, np.int32)
-            first = np.searchsorted(spaces, [place - starts[doc] for place, _ in matches])
+            first = np.searchsorted(spaces, [place for place, _ in matches])
             np.add.at(marked, first, 1)
             np.add.at(marked, first + [pattern.count(b" ") - 1 for _, pattern in matches], -1)
             hit[doc] = np.flatnonzero(np.cumsum(marked)[:-1])
@@ -167,7 +173,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 def _is_clean(search: Broadcast) -> Callable[[Column], Column]:
     """A function of a text column: whether the search finds nothing in it."""
     def clean(texts: pa.Array) -> pa.Array:
-        return pa.array([not search.value.find(b" " + b" ".join(words_of(t.as_py())) + b" ") for t in texts], pa.bool_())
+        marked = np.ones(len(texts), bool)
+        for start in range(0, len(texts), 1000):
+            part = [b" " + b" ".join(words_of(t.as_py())) + b" " for t in texts[start:start + 1000]]
+            marked[[start + i for i in _find_all(part, search.value)]] = False
+        return pa.array(marked)
 
     return F.arrow_udf(clean, "boolean")
 

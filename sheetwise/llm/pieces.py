@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 MARK = "▁"
-CACHE_WORDS = 800_000
+CACHE_WORDS = 500_000
 ROWS = 500
 SHORT = 48
 NONE = np.int64(1 << 60)
@@ -180,7 +180,7 @@ def join_pieces(ids: list[int], table: list[bytes]) -> str:
 
 @lru_cache(maxsize=1)
 def _codec(model: bytes, *settings) -> Codec:
-    """One codec for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    """One codec for all tasks of a Python worker."""
     return Codec(model, *settings)
 
 
@@ -190,8 +190,11 @@ def _shared(docs: DataFrame, model_file: str) -> Broadcast:
 
 
 def _with_column(docs: DataFrame, name: str, kind: T.DataType, inputs: list[Column],
-                 make: Callable[[list[pa.Array]], pa.Array]) -> DataFrame:
-    """All columns of ``docs`` and one that ``make`` derives from ``inputs``; an older column of its name is replaced."""
+                 make: Callable[[list[pa.Array]], pa.Array], done: Callable[[], None] = lambda: None) -> DataFrame:
+    """All columns of ``docs`` and one that ``make`` derives from ``inputs``; an older column of its name is replaced.
+
+    ``done`` runs at the end of each task.
+    """
     kept = [c for c in docs.columns if c.lower() != name]
     schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(name, kind)])
 
@@ -201,6 +204,7 @@ def _with_column(docs: DataFrame, name: str, kind: T.DataType, inputs: list[Colu
                 part = batch.slice(start, ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], make(part.columns[len(kept):])],
                                                  names=schema.names)
+        done()
 
     return docs.select(*kept, *[c.alias(f"_in{i}") for i, c in enumerate(inputs)]).mapInArrow(scan, schema)
 
@@ -223,7 +227,8 @@ def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0
                                         mask=texts.is_null())
 
     group = F.pmod(F.xxhash64(id_col), F.lit(variants)).cast("int")
-    return _with_column(docs, "pieces", T.ArrayType(T.IntegerType()), [F.col(text_col), group], make)
+    return _with_column(docs, "pieces", T.ArrayType(T.IntegerType()), [F.col(text_col), group], make,
+                        lambda: _codec(model.value, dropout, seed).known.clear())
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 FORM = {**{ord(c): "A" for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}, **{ord(c): "a" for c in "abcdefghijklmnopqrstuvwxyz"},
         **{ord(c): "9" for c in "0123456789"}}
 AGAIN, RARE = "<again>", "<rare>"
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 
 
 class Model(NamedTuple):
