@@ -115,17 +115,12 @@ FUEL = FieldSpec(
     dtype="double", low=0.0, high=100.0, score_limit=50.0, unit_field=True,
 )
 
-# Free-text remark after a Notes, Comments or Remarks label: 10 to 200 characters of letters, digits,
-# whitespace, commas, dots and dashes.
-_NOTE_VALUE = r"[:\s]*([A-Za-z0-9\s,.\-]{10,200})"
-NOTES = FieldSpec(
-    name="notes",
-    rules=(
-        FieldRule(r"(?iU)notes?" + _NOTE_VALUE),
-        FieldRule(r"(?iU)comments?" + _NOTE_VALUE),
-        FieldRule(r"(?iU)remarks?" + _NOTE_VALUE),
-    ),
-)
+def _remark_after(label: str) -> FieldRule:
+    """10 to 200 letters, digits, spaces, commas, dots and dashes on the line of a label, singular or plural."""
+    return FieldRule(rf"(?iu){label}s?+:? *+([\p{{L}}\p{{N}} ,.-]{{10,200}})")
+
+
+NOTES = FieldSpec(name="notes", rules=tuple(_remark_after(label) for label in ("note", "comment", "remark")))
 
 # Invoices: the number is required; the amount is the first figure after an amount label.
 INVOICE_NUMBER = FieldSpec(

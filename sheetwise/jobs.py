@@ -340,7 +340,8 @@ def exported_at() -> dt.datetime:
 
 def parsed_results(spark: SparkSession, root: str) -> DataFrame:
     docs = current_recognitions(spark, root)
-    parsed = entries.parse_entries(recognitions.recognised_documents(docs), load_lexicon(spark, root), AS_OF)
+    readable = recognitions.recognised_documents(docs.filter(F.col("error").isNull()))
+    parsed = entries.parse_entries(readable, load_lexicon(spark, root), AS_OF)
     return run.results_with_failures(parsed, docs, AS_OF)
 
 

@@ -102,13 +102,13 @@ def form_lines(text: Column) -> Column:
     return F.filter(lines, keep)
 
 
-# Everything up to and including the first line holding a column head of the stop table.
-TABLE_HEAD_THROUGH = r"(?i)^(?:[^\n]*\n)*?[^\n]*?(?:time arrived|time departed)[^\n]*(?:\n|$)"
+# A column head of the stop table and the rest of its line.
+TABLE_HEAD = r"(?i)time (?:arrived|departed)[^\n]*\n?"
 
 
 def table_body(text: Column) -> Column:
     """The text after the stop table's column-heading line, or the whole text when there is none."""
-    return F.regexp_replace(text, TABLE_HEAD_THROUGH, "")
+    return F.coalesce(F.get(F.split(text, TABLE_HEAD, 2), F.lit(1)), text)
 
 
 def form_stops(text: Column) -> Column:
@@ -280,13 +280,17 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
 
 
 def table_rows(docs: DataFrame) -> DataFrame:
-    """Every stop line of the form documents with its raw arrival, departure, place and note."""
+    """Every stop line of the form documents with its raw arrival, departure, place and note.
+
+    Stop lines stand below the table's column heads, where there are any, and hold a time.
+    """
     forms = docs.filter(documents.form_marker_count(F.col("text")) >= documents.FORM_MIN_MARKERS)
-    rows = forms.select("image_id", F.posexplode(F.transform(form_lines(F.col("text")),
+    rows = forms.select("image_id", F.posexplode(F.transform(form_lines(table_body(F.col("text"))),
                                                                lambda l: F.struct(l.alias("line"),
                                                                                   table_row(l).alias("r")))
                                                   ).alias("pos", "x"))
-    return rows.select("image_id", (F.col("pos") + 1).cast("int").alias("row_no"), F.col("x.line").alias("line"),
+    stops = rows.filter(F.col("x.r.arrival").isNotNull())
+    return stops.select("image_id", (F.col("pos") + 1).cast("int").alias("row_no"), F.col("x.line").alias("line"),
                        F.col("x.r.arrival").alias("arrival"), F.col("x.r.departure").alias("departure"),
                        F.col("x.r.place").alias("place"), F.col("x.r.notes").alias("notes"))
 

@@ -38,12 +38,15 @@ def image_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files of table ``name`` stored as ``<folder>/<name>.parquet``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stream of the Parquet files of table ``name``: ``<folder>/<name>.parquet``, one file or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
 
 
 def start_intake(stream: DataFrame, out_path: str, checkpoint: str,
