@@ -189,55 +189,57 @@ def _shared(docs: DataFrame, model_file: str) -> Broadcast:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _with_column(docs: DataFrame, name: str, kind: T.DataType, inputs: list[Column],
-                 make: Callable[[list[pa.Array]], pa.Array], done: Callable[[], None] = lambda: None) -> DataFrame:
-    """All columns of ``docs`` and one that ``make`` derives from ``inputs``; an older column of its name is replaced.
+def _with_columns(docs: DataFrame, added: dict[str, T.DataType], inputs: list[Column],
+                  make: Callable[[list[pa.Array]], list[pa.Array]], done: Callable[[], None] = lambda: None) -> DataFrame:
+    """All columns of ``docs`` and those that ``make`` derives from ``inputs``; older columns of their names are replaced.
 
     ``done`` runs at the end of each task.
     """
-    kept = [c for c in docs.columns if c.lower() != name]
-    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField(name, kind)])
+    kept = [c for c in docs.columns if c.lower() not in added]
+    schema = T.StructType([*[docs.schema[c] for c in kept], *[T.StructField(name, kind) for name, kind in added.items()]])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], make(part.columns[len(kept):])],
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *make(part.columns[len(kept):])],
                                                  names=schema.names)
         done()
 
     return docs.select(*kept, *[c.alias(f"_in{i}") for i, c in enumerate(inputs)]).mapInArrow(scan, schema)
 
 
+def _decoded(pieces: pa.Array, model: bytes) -> pa.Array:
+    table = piece_bytes(model)
+    return pa.array([join_pieces(ids.values.to_pylist(), table) if ids.is_valid else None for ids in pieces], pa.string())
+
+
 def encode(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, variants: int = 2,
-           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+           id_col: str = "doc_id", text_col: str = "text", with_decoded: bool = False) -> DataFrame:
     """All columns of ``docs`` and ``pieces``, the piece ids of the text; an older column of that name is replaced.
 
     Each merge is skipped with probability ``dropout``; 0 gives the model's own segmentation. Documents fall into
     ``variants`` groups by their id, each with its own choices. The empty text has one piece, the leading space that
-    every text gets; null has null pieces.
+    every text gets; null has null pieces. ``with_decoded`` adds what ``decode`` gives for the pieces, in the same pass.
     """
     model = _shared(docs, model_file)
 
-    def make(columns: list[pa.Array]) -> pa.Array:
+    def make(columns: list[pa.Array]) -> list[pa.Array]:
         texts, variant = columns
         found = _codec(model.value, dropout, seed).encode([t or "" for t in texts.to_pylist()], variant.to_pylist())
         ends = np.cumsum([0] + [len(f) // 4 for f in found])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)),
-                                        mask=texts.is_null())
+        pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)),
+                                          mask=texts.is_null())
+        return [pieces, _decoded(pieces, model.value)] if with_decoded else [pieces]
 
     group = F.pmod(F.xxhash64(id_col), F.lit(variants)).cast("int")
-    return _with_column(docs, "pieces", T.ArrayType(T.IntegerType()), [F.col(text_col), group], make,
-                        lambda: _codec(model.value, dropout, seed).known.clear())
+    added = {"pieces": T.ArrayType(T.IntegerType())} | ({"decoded": T.StringType()} if with_decoded else {})
+    return _with_columns(docs, added, [F.col(text_col), group], make,
+                         lambda: _codec(model.value, dropout, seed).known.clear())
 
 
 def decode(encoded: DataFrame, model_file: str, pieces_col: str = "pieces") -> DataFrame:
     """All columns of ``encoded`` and ``decoded``, the text of its pieces; null pieces give null."""
     model = _shared(encoded, model_file)
-
-    def make(columns: list[pa.Array]) -> pa.Array:
-        table = piece_bytes(model.value)
-        return pa.array([join_pieces(ids.values.to_pylist(), table) if ids.is_valid else None for ids in columns[0]],
-                        pa.string())
-
-    return _with_column(encoded, "decoded", T.StringType(), [F.col(pieces_col)], make)
+    return _with_columns(encoded, {"decoded": T.StringType()}, [F.col(pieces_col)],
+                         lambda columns: [_decoded(columns[0], model.value)])

@@ -77,6 +77,5 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as word pieces with randomly skipped merges, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = pieces.encode(_documents(spark, folder).select("doc_id", "text"), model)
-    return pieces.decode(encoded, model).select(
+    return pieces.encode(_documents(spark, folder).select("doc_id", "text"), model, with_decoded=True).select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))

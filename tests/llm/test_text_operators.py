@@ -167,6 +167,7 @@ def test_pieces_decode_losslessly_and_follow_the_model(spark):
     docs = table(spark, texts)
     got = by_id(pieces.decode(pieces.encode(docs, model, dropout=0.3), model))
     assert [got[i]["decoded"] for i in range(1, 7)] == texts
+    assert by_id(pieces.encode(docs, model, dropout=0.3, with_decoded=True)) == got
     plain = by_id(pieces.encode(docs, model, dropout=0))
     own = sentencepiece.SentencePieceProcessor(model_file=model)
     assert [plain[i]["pieces"] for i in (1, 6)] == [own.encode(texts[0]), own.encode(texts[5].rstrip()) + own.encode("x ")[-1:]]
