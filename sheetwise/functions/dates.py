@@ -76,6 +76,16 @@ def numeric_date(a: Column, b: Column, c: Column, day_first: bool = False) -> Co
     return safe_date(year, month, day)
 
 
+# A labelled numeric date whose first, or second, number is too large for a month.
+_DAY_FIRST = r"(?i)date[ \t]*:?[ \t]*(?:1[3-9]|[23][0-9])[/-][0-9]{1,2}[/-][0-9]{2}"
+_MONTH_FIRST = r"(?i)date[ \t]*:?[ \t]*[0-9]{1,2}[/-](?:1[3-9]|[23][0-9])[/-][0-9]{2}"
+
+
+def writes_day_first(text: Column) -> Column:
+    """Whether a document writes the day before the month: some labelled date needs it and none rules it out."""
+    return text.rlike(_DAY_FIRST) & ~text.rlike(_MONTH_FIRST)
+
+
 FORM_DATE_REGEX = r"(?i)date\s*:?\s*([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})(?![0-9])"
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.functions import dates, fields, text as tx, times
 
@@ -95,6 +95,8 @@ def extract_invoice_fields(docs: DataFrame, specs: list[fields.FieldSpec] | None
 
 # Block boundaries when a document holds no date: lines naming a driver.
 _DRIVER_LINE = r"(?imdU)^(?=[^\n]*\b(?:driver|name)\b)"
+# A driver label at the start of a line.
+_DRIVER_LABEL = r"(?im)^[ \t]*(?:driver|operator|employee|name)(?:[ \t]+name)?[ \t]*:"
 # A private-use character marks block starts before the text is split.
 _CUT = "\ue000"
 
@@ -111,6 +113,21 @@ def block_array(text):
                 F.regexp_replace(text, dates.format_regex(i, ignore_case=False), _CUT + "$0"))
          for i in range(len(dates.DATE_FORMATS))]
         + [F.when(text.rlike(_DRIVER_LINE), F.regexp_replace(text, _DRIVER_LINE, _CUT)), text]))
+    return _split_marked(marked)
+
+
+def shift_array(text: Column) -> Column:
+    """Cut a text into one block per shift, each with its own labels.
+
+    Where two or more lines begin with a driver label, each starts a block, so a shift keeps the driver written above
+    its date. Other texts are cut as by ``block_array``.
+    """
+    labelled = F.regexp_count(text, F.lit(_DRIVER_LABEL)) >= 2
+    return F.when(labelled, _split_marked(F.regexp_replace(text, _DRIVER_LABEL, _CUT + "$0"))).otherwise(block_array(text))
+
+
+def _split_marked(marked: Column) -> Column:
+    """Trimmed, non-empty parts between block marks; what precedes the first mark joins the first block."""
     parts = F.split(marked, _CUT, -1)
     n = F.size(parts)
     joined = F.when(n > 1, F.concat(F.array(F.concat(F.get(parts, 0), F.get(parts, 1))),

@@ -77,12 +77,20 @@ def iso_date(s: Column) -> Column:
     return F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+# Strict JSON: the reader otherwise takes single quotes and NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _valid_json(content: Column) -> Column:
-    """True when ``content`` is exactly one JSON value (the variant parser alone tolerates trailing text)."""
-    body = F.regexp_replace(content, r"(?U)^\s+|\s+$", "")
-    first, last = F.substring(body, 1, 1), F.substring(body, -1, 1)
-    closed = (F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True)))
-    return F.try_parse_json(content).isNotNull() & closed
+    """True when ``content`` is exactly one JSON value, of any size and with keys repeated or not.
+
+    Readers stop at the end of the first value, so the content is read inside larger values: it must be the only
+    element of an array, and a member written after it must be reached.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1
+    mark = F.xxhash64(content)
+    wrapped = F.concat(F.lit('{"value":'), content, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    return F.coalesce(alone & (F.from_json(wrapped, "mark bigint", _STRICT)["mark"] == mark), F.lit(False))
 
 
 def classify_exports(files: DataFrame) -> DataFrame:
@@ -91,14 +99,11 @@ def classify_exports(files: DataFrame) -> DataFrame:
     A file is of kind ``results`` when its content is a JSON object with a ``results`` array, ``visits`` when
     it has a ``visits`` array instead.
     """
-    parsed = F.try_parse_json(F.col("content"))
-
-    def is_array(key: str) -> Column:
-        return F.try_variant_get(parsed, f"$.{key}", "array<variant>").isNotNull()
-
     valid = _valid_json(F.col("content"))
-    kind = (F.when(valid & is_array("results"), F.lit("results"))
-            .when(valid & is_array("visits"), F.lit("visits")))
+    lists = F.from_json(F.col("content"), "results array<string>, visits array<string>")
+    is_object = valid & F.col("content").rlike(r"^\s*\{")
+    kind = (F.when(is_object & lists["results"].isNotNull(), F.lit("results"))
+            .when(is_object & lists["visits"].isNotNull(), F.lit("visits")))
     return files.select("path", "modification_time", "content", valid.alias("valid"), kind.alias("kind"))
 
 

@@ -26,6 +26,8 @@ RAW_PLACE_CONFIDENCE = 0.3
 
 # A person written after a driver, name, operator or employee label: 2 to 30 letters or spaces on the line.
 DRIVER_LABELLED = r"(?iU)\b(?:driver|name|operator|employee)\b[ \t]*:?[ \t]*([\p{L} ]{2,30})"
+# A labourer's name line; it never names the driver.
+LABOURER_LINE = r"(?iU)\blabou?r(?:er)?(?:[ \t]+name)?[ \t]*:[^\n]*"
 # Two adjacent capitalised words of three or more letters each.
 CAPITALISED_PAIR = r"(?U)\b(\p{Lu}\p{Ll}{2,}[ \t]+\p{Lu}\p{Ll}{2,})\b"
 # A vehicle id after a vehicle label (whole word, optional "ID"): 3 to 10 letters or digits.
@@ -63,9 +65,9 @@ def extract_driver(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
     first letters-only labelled candidate of 5 to 30 characters, title-cased (0.3).
 
     Adds ``driver_name``, ``driver_confidence`` and ``driver_method`` (alias, fuzzy, fallback or null).
-    Rows where ``needed`` is not true are not searched and get no driver.
+    Rows where ``needed`` is not true are not searched and get no driver. A labourer's line is left out.
     """
-    text = F.col(text_col) if needed is None else F.when(needed, F.col(text_col))
+    text = F.regexp_replace(F.col(text_col) if needed is None else F.when(needed, F.col(text_col)), LABOURER_LINE, "")
     alias = lexmatch.first_contained(text, lexicon.mistakes("person", non_empty=True), ignore_case=True)
     base = df.withColumn("_dcands", driver_candidates(text)).withColumn("_dalias", alias["value"])
     scored = best_candidate(base, F.when(F.col("_dalias").isNull(), F.col("_dcands")),

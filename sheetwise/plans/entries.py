@@ -2,8 +2,8 @@
 
 Steps, all on DataFrames:
 
-1. ``blocks``: each document is cut into disjoint blocks, one per written date (``split_entries``); the cut
-   happens on the raw text so line structure survives.
+1. ``blocks``: each document is cut into disjoint blocks, one per shift: at its driver labels if it has several, else
+   at its written dates. The cut happens on the raw text so line structure survives.
 2. ``clean``: inside every line whitespace runs become one space, and (scored profile) letters misread
    inside numbers are repaired. Lines are kept, so a labelled value ends at the end of its line.
 3. ``fields``: driver, date, vehicle, shift times, route, distance, fuel, notes and labourer. Fuzzy lookups
@@ -64,8 +64,10 @@ def blocks(docs: DataFrame, profile: Profile = SCORED, keep_empty: bool = False)
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     cut = docs.select("image_id", "source_file", "ocr_confidence",
-                      explode(documents.block_array(F.col("text"))).alias("pos", "raw"))
-    return cut.select("image_id", "source_file", "ocr_confidence", (F.col("pos") + 1).cast("int").alias("block_no"),
+                      dates.writes_day_first(F.col("text")).alias("day_first"),
+                      explode(documents.shift_array(F.col("text"))).alias("pos", "raw"))
+    return cut.select("image_id", "source_file", "ocr_confidence", "day_first",
+                      (F.col("pos") + 1).cast("int").alias("block_no"),
                       clean_lines(F.col("raw"), profile.repair_digits).alias("text"))
 
 
@@ -82,7 +84,8 @@ def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profi
     out = header.extract_vehicle(out, lexicon)
     out = header.extract_route(out, lexicon)
     out = header.extract_shift_times(out) if profile.scored else _basic_times(out)
-    log_date = dates.find_log_date(text, formats=profile.date_formats)
+    labelled = F.when(F.col("day_first"), dates.labelled_date(text, day_first=True)).otherwise(dates.labelled_date(text))
+    log_date = F.coalesce(labelled, dates.find_log_date(text, formats=profile.date_formats))
     out = (out.withColumn("log_date", log_date)
            .withColumn("date_confidence", dates.date_confidence(F.col("log_date"), as_of)))
     out = fields.apply_specs(out, "text", [fields.DISTANCE, fields.FUEL])

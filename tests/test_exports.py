@@ -8,8 +8,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sheetwise import jobs
+from sheetwise.operators import exports
 
 FOLDERS = ["sf0.01", "odd"]
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -229,3 +231,27 @@ def test_vehicle_ids_and_categories_brute_force(spark, data_root, folder):
     places = {r["location"] for r in jobs.read_visits_json(spark, root).collect() if r["location"] is not None}
     expected = sorted((p, cats.get(p, "Other")) for p in places)
     assert sorted(tuple(r) for r in jobs.categorize_locations(spark, root).collect()) == expected
+
+
+def test_a_file_is_one_json_value(spark):
+    cases = {
+        '{"results": []}': ("ok", 0), ' {"results": [{}, {}]}\n': ("ok", 2), '{"visits": []}': ("no_results", None),
+        '{"results": [{}], "a": 1, "a": 2}': ("ok", 1), '{"results": {"a": 1}}': ("no_results", None),
+        '{"results": "[1]"}': ("no_results", None), '[{"results": []}]': ("no_results", None), "5": ("no_results", None),
+        '{"results": []}{"results": []}': ("malformed", None), '{"results": []} x}': ("malformed", None),
+        '{"results": []}, {"results": []}': ("malformed", None), '1, "b": 2': ("malformed", None),
+        "1],[2": ("malformed", None), "{'results': []}": ("malformed", None), '{"results": [NaN]}': ("malformed", None),
+        '{"results": [': ("malformed", None), "": ("malformed", None), None: ("malformed", None),
+    }
+    files = spark.createDataFrame([(text or str(text), dt.datetime(2024, 1, 1), text) for text in cases],
+                                  "path string, modification_time timestamp, content string")
+    got = {r["path"]: (r["status"], r["results"]) for r in exports.read_results_json(files).collect()}
+    assert got == {text or str(text): expected for text, expected in cases.items()}
+
+
+def test_a_large_export_is_read(spark):
+    entry = '{"source_file": "a.jpg", "processing_notes": "' + "n" * 2000 + '"}'
+    content = F.concat(F.lit('{"results": ['), F.repeat(F.lit(entry + ", "), 74_999), F.lit(entry + "]}"))
+    files = spark.range(1).select(F.lit("a.json").alias("path"), F.lit(dt.datetime(2024, 1, 1)).alias("modification_time"),
+                                  content.alias("content"))
+    assert [tuple(r) for r in exports.read_results_json(files).collect()] == [("a.json", "ok", 75_000)]

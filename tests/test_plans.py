@@ -111,6 +111,15 @@ def test_entries_split_score_and_nest(spark, lexicon):
     assert all(0.3 <= e["entry_confidence"] <= 1.0 for e in by_id[1]["entries"])
 
 
+def test_each_shift_keeps_its_own_driver_and_date(spark, lexicon):
+    sheets = ["Driver: Bo Chen\nDate: 19/11/23\nTruck: 12345\nLabor Name: Ana Lopez\nDriver: Ana Lopez\nDate: 5/12/23\n",
+              "Driver: Ana Lopez\nDate: 11/9/23\nDriver: Bo Chn\nLabor Name: Ana Lopez\nDate: 11/10/2023\nMiles Driven: 20.5"]
+    found = {r["image_id"]: [(e["driver_name"], e["log_date"]) for e in r["entries"]]
+             for r in entries.parse_entries(docs_of(spark, sheets), lexicon, AS_OF).collect()}
+    assert found == {1: [("Bo Chen", dt.date(2023, 11, 19)), ("Ana Lopez", dt.date(2023, 12, 5))],
+                     2: [("Ana Lopez", dt.date(2023, 11, 9)), ("Bo Chen", dt.date(2023, 11, 10))]}
+
+
 def test_results_export_round_trip(spark, lexicon):
     docs = docs_of(spark, [SHIFTS, "nothing to read"])
     parsed = entries.parse_entries(docs, lexicon, AS_OF)
