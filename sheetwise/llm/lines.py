@@ -1,12 +1,15 @@
-"""Repeated passages, removed by content-defined chunks of lines.
+"""Repeated passages, removed wherever they stand.
 
-The lines of each text are cut into chunks where a rolling hash over neighbouring lines says so, so lines added or
-removed elsewhere do not move the cuts. A long line is a passage by itself. A chunk that occurs more than once in the
-whole collection stays at its first place and goes from all others, once its bytes have been compared with the first.
+A passage is a long line, or several lines in a row that have a few words together. From each line the shortest passage
+that begins there is keyed, and the shortest that ends there. Both depend on nothing outside them, so two texts that
+share a run of lines share the keys of passages that cover all of it, whatever stands around it. A passage that occurs
+more than once in the whole collection stays at its first place and goes from all others, once its bytes have been
+compared with the first.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,81 +21,84 @@ from sheetwise.llm.common import stored
 LONG_LINE = 50
 LEAST_WORDS = 10
 
+#: The end of a line and the blank lines after it.
+LINE_END = re.compile(r"\s*(?:\n|\Z)")
 
-def chunks(text: str) -> list[tuple[str, bool]]:
-    """Cut a text into chunks of whole lines, line ends included, and tell which count as passages.
 
-    A line of ``LONG_LINE`` words is a chunk by itself. Between such lines, a rolling hash covers each line and the one
-    before it, and a chunk ends where that hash is lower than at both neighbours, about every third line and never
-    after one line alone. A passage is a long line, or several lines that have ``LEAST_WORDS`` words together.
+def passages(text: str) -> list[tuple[int, int]]:
+    """Start and end of the shortest passages of a text, the last line end left out.
+
+    A passage is a line of ``LONG_LINE`` words, or several lines that have ``LEAST_WORDS`` words together. Blank lines
+    count only between others. Any run of lines that is a passage is covered by the ones listed here that lie in it.
     """
-    lines = text.split("\n")
-    last = lines.pop()
-    out, run = [], []
-
-    def close() -> None:
-        hashes = [xxhash.xxh32_intdigest(_bare(line).encode("utf-8", "surrogatepass")) for line in run]
-        rolled = [(31 * a + b) % (1 << 32) for a, b in zip([0, *hashes], hashes)]
-        cuts = [i + 1 for i in range(1, len(run) - 1) if rolled[i - 1] > rolled[i] < rolled[i + 1]]
-        for start, end in zip([0, *cuts], [*cuts, len(run)]):
-            chunk = "".join(run[start:end])
-            out.append((chunk, end - start > 1 and len(chunk.split()) >= LEAST_WORDS))
-        run.clear()
-
-    for line in [line + "\n" for line in lines] + [last] * bool(last):
-        if len(line.split()) < LONG_LINE:
-            run.append(line)
-            continue
-        if run:
-            close()
-        out.append((line, True))
-    if run:
-        close()
+    lines, at = [], 0
+    for line in text.split("\n"):
+        if count := len(line.split()):
+            lines.append((at, at + len(line), count))
+        at += len(line) + 1
+    out = []
+    # All lines before ``first`` begin a passage that has ended; ``words`` counts from ``first`` on.
+    first = words = 0
+    for last, (_, end, count) in enumerate(lines):
+        words += count
+        before = first
+        while words >= LEAST_WORDS if first < last else first == last and count >= LONG_LINE:
+            out.append((lines[first][0], end))
+            words -= lines[first][2]
+            first += 1
+        if 0 < first == before:
+            out.append((lines[first - 1][0], end))
     return out
 
 
-def _bare(chunk: str) -> str:
-    """A chunk without its last line end, which the end of a text lacks."""
-    return chunk.removesuffix("\n")
-
-
 def _list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, numbers, keys = [], [], []
+        rows, starts, lengths, keys = [], [], [], []
         for row, text in enumerate(batch.column(2)):
-            for number, (chunk, passage) in enumerate(chunks(text.as_py())):
-                if passage:
-                    rows.append(row)
-                    numbers.append(number)
-                    keys.append(xxhash.xxh64_intdigest(_bare(chunk).encode("utf-8", "surrogatepass")) - (1 << 63))
+            text = text.as_py()
+            for start, end in passages(text):
+                rows.append(row)
+                starts.append(start)
+                lengths.append(end - start)
+                keys.append(xxhash.xxh64_intdigest(text[start:end].encode("utf-8", "surrogatepass")) - (1 << 63))
+        rows = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64())),
-             pa.array(numbers, pa.int32()), pa.array(keys, pa.int64())], names=["_id", "_copy", "_chunk", "_key"])
+            [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(starts, pa.int32()),
+             pa.array(lengths, pa.int32()), pa.array(keys, pa.int64())], names=["_id", "_copy", "_start", "_length", "_key"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the chunks listed beside each text."""
+    """The texts of the passages listed beside each text."""
     for batch in batches:
         keys, found = [], []
         for text, places in zip(batch.column(0), batch.column(1)):
-            parts = chunks(text.as_py())
+            text = text.as_py()
             for place in places.as_py():
                 keys.append(place["_key"])
-                found.append(_bare(parts[place["_chunk"]][0]))
+                found.append(text[place["_start"]:place["_start"] + place["_length"]])
         yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())],
                                          names=["_key", "_passage"])
 
 
+def _without(text: str, places: list[dict]) -> str:
+    """The text without the passages that do stand at their places, and without the blank lines after them."""
+    kept, at = [], 0
+    for start, passage in sorted((p["_start"], p["_passage"]) for p in places):
+        if text.startswith(passage, start):
+            kept.append(text[at:start])
+            at = max(at, LINE_END.match(text, start + len(passage)).end())
+    if not kept:
+        return text
+    left = "".join([*kept, text[at:]])
+    if not left.strip():
+        return ""
+    return left if text.endswith("\n") else left.removesuffix("\n")
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for text, places in zip(batch.column(1), batch.column(2)):
-            text = text.as_py()
-            if places.is_valid:
-                passages = {p["_chunk"]: p["_passage"] for p in places.as_py()}
-                kept = "".join(chunk for number, (chunk, _) in enumerate(chunks(text)) if passages.get(number) != _bare(chunk))
-                text = kept if text.endswith("\n") else _bare(kept)
-            texts.append(text)
+        texts = [_without(text.as_py(), places.as_py()) if places.is_valid else text.as_py()
+                 for text, places in zip(batch.column(1), batch.column(2))]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["_row", "_text"])
 
 
@@ -100,24 +106,28 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """All rows and columns of ``docs``, each repeated passage left at its first place (smallest id) only.
 
     Rows are never dropped: a text that only repeats others becomes empty. Null and empty texts and rows without an id
-    stay as they are. Rows equal in id and text count as one row delivered twice and are treated alike.
+    stay as they are. Rows equal in id and text count as one row delivered twice and are treated alike. Where a text
+    repeats itself line after line, a passage that overlaps its own first place stays.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rest = [c for c in docs.columns if c != text_col]
     rows = docs.select(F.struct(*rest).alias("_row"), F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_copy"),
                        F.col(text_col).alias("_text"))
     texts = rows.select("_id", "_copy", "_text").filter("_id is not null and _text is not null")
-    place = F.struct("_id", "_copy", "_chunk")
-    places = stored(texts.mapInArrow(_list_passages, f"_id {kind}, _copy long, _chunk int, _key long"), "line-chunks")
+    place = F.struct("_id", "_copy", "_start", "_length")
+    places = stored(texts.mapInArrow(_list_passages, f"_id {kind}, _copy long, _start int, _length int, _key long"),
+                    "passage-places")
     firsts = stored(places.groupBy("_key").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-                    .filter("_first != _last").select("_key", "_first"), "first-chunks")
-    repeated = places.join(firsts, "_key").filter(place != F.col("_first")).drop("_first")
+                    .filter("_first != _last").select("_key", "_first"), "first-places")
+    apart = ((F.struct("_id", "_copy") != F.struct("_first._id", "_first._copy"))
+             | (F.col("_start") >= F.col("_first._start") + F.col("_first._length")))
+    repeated = places.join(firsts, "_key").filter(apart).select("_key", "_id", "_copy", "_start")
     wanted = (firsts.select("_key", "_first.*").groupBy("_id", "_copy")
-              .agg(F.collect_list(F.struct("_chunk", "_key")).alias("_places")))
-    passages = stored(texts.join(wanted, ["_id", "_copy"]).select("_text", "_places")
-                      .mapInArrow(_cut_out, "_key long, _passage string"), "passages")
-    removals = (repeated.join(passages, "_key").groupBy("_id", "_copy")
-                .agg(F.collect_list(F.struct("_chunk", "_passage")).alias("_places")))
+              .agg(F.collect_list(F.struct("_start", "_length", "_key")).alias("_places")))
+    found = stored(texts.join(wanted, ["_id", "_copy"]).select("_text", "_places")
+                   .mapInArrow(_cut_out, "_key long, _passage string"), "passages")
+    removals = (repeated.join(found, "_key").groupBy("_id", "_copy")
+                .agg(F.collect_list(F.struct("_start", "_passage")).alias("_places")))
     cleaned = (rows.join(removals, ["_id", "_copy"], "left").select("_row", "_text", "_places")
                .mapInArrow(_remove, T.StructType([rows.schema["_row"], T.StructField("_text", T.StringType())])))
     return cleaned.select(*[F.col("_text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns])

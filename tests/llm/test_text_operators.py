@@ -156,11 +156,29 @@ def test_repeated_passages_stay_once(spark):
     assert lines.remove_repeated_passages(docs).columns == docs.columns
     assert [got[i]["text"] for i in (1, 3, 4, 5, 7, 8)] == [texts[0], None, "", texts[4], "", texts[7]]
     assert got[2]["text"] == texts[1].split("\n")[0] + "\n" or got[2]["text"] == texts[1].split("\n")[0]
-    # Of a shared block of short lines, only those in chunks that reach over its ends may stay.
-    assert sum(part in got[6]["text"] for part in block.split("\n")) <= 8
+    assert not any(part in got[6]["text"] for part in block.split("\n"))
     assert all(line in got[6]["text"] for line in texts[5].split("\n")[:2])
 
 
+def test_passages_of_a_few_short_lines_go_whatever_surrounds_them(spark):
+    rng = random.Random(7)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    texts, kept = [], []
+    for count in (2, 3, 4, 6) * 5:
+        shared = "\n".join([line(26), *[line(rng.randrange(1, 30)) for _ in range(count - 2)], line(26)])
+        for _ in range(2):
+            head, tail = "\n".join(line(7) for _ in range(rng.randrange(1, 5))), line(rng.randrange(1, 9))
+            texts.append(f"{head}\n{shared}\n\n{tail}")
+            kept.append(f"{head}\n{tail}" if len(texts) % 2 == 0 else texts[-1])
+    got = by_id(lines.remove_repeated_passages(table(spark, texts)))
+    assert [got[i]["text"] for i in range(1, len(texts) + 1)] == kept
+
+
+def test_a_text_of_one_line_over_and_over_keeps_one_passage(spark):
+    got = by_id(lines.remove_repeated_passages(table(spark, ["\n\n" + "again\n" * 100, "\n" + "again\n" * 20 + " \n"])))
+    assert (got[1]["text"], got[2]["text"]) == ("\n\n" + "again\n" * 10, "")
+
+
 def test_pieces_decode_losslessly_and_follow_the_model(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["The cat sat, internationally.\nÜber 北京 😀", "", None, "a▁b  c ", "x" * 5000, "unbelievable misunderstanding " * 9]
