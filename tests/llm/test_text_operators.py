@@ -196,9 +196,41 @@ def test_pieces_decode_losslessly_and_follow_the_model(spark):
 
 def test_both_ways_of_merging_agree():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        codec = pieces.Codec(file.read(), 0.2, 5)
+        codec = pieces.Codec(file.read(), 0.2)
     some = [" " + w for w in "the internationalisation of misunderstandings, über-naïve tokens... and ccccccc".split()]
-    assert codec.merge_short(some, 1) == [np.array(codec.merge(w, 1), np.int32).tobytes() for w in some]
+    draws = np.arange(len(some), dtype=np.uint64)
+    for given, skipped in ((None, [()] * len(some)), (draws, [codec.skips(draws[i:i + 1]) for i in range(len(some))])):
+        flat, sizes, turns = codec.merge_short(some, given)
+        parts = [p.tolist() for p in np.split(flat, np.cumsum(sizes)[:-1])]
+        assert list(zip(parts, turns)) == [codec.merge(w, s) for w, s in zip(some, skipped)]
+
+
+def test_each_occurrence_of_a_word_is_cut_on_its_own(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    own = sentencepiece.SentencePieceProcessor(model_file=model)
+    long = "misunderstanding" * 4
+    docs = table(spark, [" ".join(["internationalisation"] * 300 + [long] * 20)] * 2)
+
+    def cuts(seed):
+        out = []
+        for row in pieces.encode(docs, model, dropout=0.2, seed=seed).orderBy("doc_id").collect():
+            marked = "".join("|" + own.id_to_piece(i) for i in row["pieces"])
+            out.append(marked.split("|▁")[1:])
+        return out
+
+    first, second = cuts(0)
+    assert len(set(first[:300])) > 20 and len(set(first[300:])) > 5 and first != second
+    assert not {tuple(x) for x in cuts(1)} & {tuple(first), tuple(second)}
+    assert cuts(0) == [first, second]
+
+
+def test_merges_are_skipped_as_often_as_asked():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = pieces.Codec(file.read(), 0.3)
+    found, _ = codec.encode([" ".join(["the"] * 20_000)], np.array([7], np.uint64))
+    whole, rng = codec.merge(" the")[0], random.Random(8)
+    expected = sum(codec.merge(" the", [i for i in range(20) if rng.random() < 0.3])[0] == whole for _ in range(20_000))
+    assert abs(np.count_nonzero(found == whole[0]) - expected) < 500
 
 
 def test_token_records_round_trip(spark, tmp_path):
