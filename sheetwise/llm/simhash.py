@@ -185,8 +185,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, blocks
 
 def keep_one(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """One row of each group, the one with the smallest id, with all its columns."""
-    groups = near_duplicates(docs, shingle, distance, id_col=id_col, text_col=text_col)
-    first = groups.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_kept"))
-    kept = docs.join(first.distinct(), F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
-    return kept.dropDuplicates([id_col])
+    """One row of each group, the one with the smallest id, with all its columns.
+
+    Rows that share an id or have none are told apart by their texts; a row without an id stays only if its group has none.
+    """
+    place = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("copy"))
+    placed = docs.withColumn("_place", place)
+    groups = near_duplicates(placed.select("_place", text_col), shingle, distance, id_col="_place", text_col=text_col)
+    first = groups.filter("_place = component_id").select("_place").distinct()
+    return placed.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)

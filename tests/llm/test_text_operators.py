@@ -110,6 +110,13 @@ def test_simhash_groups_match_brute_force(spark, monkeypatch):
     assert simhash.near_duplicates(table(spark, [])).count() == 0
 
 
+def test_different_texts_stay_though_they_share_an_id_or_have_none(spark):
+    rows = [(None, "red apples fall"), (None, "ships sail north"), (None, "ships sail north"), (7, "old bells ring"),
+            (7, "snow melts early"), (8, "snow melts early"), (None, "old bells ring"), (None, None)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {(8, rows[5][1]), (None, rows[6][1])}, key=str)
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(3)
     syllables = {"a": "ka lo mi ter".split(), "b": "éz shu wra plo".split()}
