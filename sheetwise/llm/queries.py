@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.llm import (decontaminate, language, licenses, lines, pieces, quality, records, secret_scan,
-                           simhash)
+from sheetwise.llm import (decontaminate, jaccard, language, licenses, lines, pieces, quality, ranked_search, records,
+                           secret_scan, simhash)
+from sheetwise.llm.common import stored
 from sheetwise.session import scratch_path
 
 #: Documents with a lower probability of being good are rejected.
@@ -79,3 +80,14 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode(_documents(spark, folder).select("doc_id", "text"), model, with_decoded=True).select(
         "doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    index = stored(ranked_search.build_index(_documents(spark, folder)), "search-index")
+    return ranked_search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.similar_groups(_documents(spark, folder), shingle=3, percent=90)
