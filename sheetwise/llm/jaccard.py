@@ -133,16 +133,17 @@ def _connect(similar: np.ndarray) -> np.ndarray:
         root = least
 
 
-def link_sets(rows: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets. ``rows`` has _place, set, size and keys, ``texts`` _place and _text."""
+def link_sets(rows: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets.
+
+    ``rows`` has set and keys, ``sets`` one row for each set with its _place and size, ``texts`` _place and _text. All
+    of them grow with the collection, so they are joined by sorting, never by sending one to every task.
+    """
     keyed = rows.select("set", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("set").alias("first"), F.max("set").alias("_last"))
               .filter("first != _last").select("key", "first"))
-    groups = stored(keyed.join(shared, "key").select("first", "set").distinct(), "similar-groups")
-    wanted = (rows.join(groups.select("set").distinct(), "set").groupBy("set")
-              .agg(F.min("_place").alias("_place"), F.first("size").alias("size")))
-    wanted = stored(wanted, "similar-sets")
-    parts = (groups.join(wanted, "set").groupBy("first")
+    groups = stored(keyed.join(shared.hint("merge"), "key").select("first", "set").distinct(), "similar-groups")
+    parts = (groups.join(sets.hint("merge"), "set").groupBy("first")
              .agg(F.greatest(F.ceil(F.count(F.lit(1)) / PART_ROWS), F.ceil(F.sum("size") / PART_SHINGLES))
                   .cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
@@ -150,21 +151,16 @@ def link_sets(rows: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda other: F.least(other, part) * F.col("parts") + F.greatest(other, part))
     members = groups.join(parts, "first").select("first", F.explode(meets).alias("meet"), "set")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            hashes = [s.tobytes() for s in shingle_sets(batch.column(1), shingle)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], names=["set", "hashes"])
+    wanted = groups.select("set").distinct().join(sets, "set").select("set", "_place")
+    found = texts.join(wanted.hint("merge"), "_place").dropDuplicates(["set"]).select("set", "_text")
 
     def multiply(group: pa.Table) -> pa.Table:
         names = group.column("set").to_numpy()
-        root = _connect(overlaps([np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()], percent))
+        root = _connect(overlaps(list(shingle_sets(group.column("_text"), shingle)), percent))
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": names[linked], "b": names[root[linked]]})
 
-    sets = (texts.join(wanted, "_place").dropDuplicates(["set"]).select("set", "_text")
-            .mapInArrow(read, "set long, hashes binary"))
-    return members.join(sets, "set").groupBy("first", "meet").applyInArrow(multiply, "a long, b long")
+    return members.join(found.hint("merge"), "set").groupBy("first", "meet").applyInArrow(multiply, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -182,10 +178,11 @@ def similar_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col:
     kind = texts.schema["_place"].dataType.simpleString()
     rows = stored(texts.mapInArrow(lambda batches: _list_sets(batches, shingle, percent),
                                    f"_place {kind}, set long, size long, keys array<long>"), "shingle-sets")
-    roots = stored(components(link_sets(rows, texts, shingle, percent)), "similar-roots")
-    least = rows.filter("size > 0").groupBy("set").agg(F.min("_place").alias("_least"))
-    placed = stored(least.join(roots, least["set"] == roots["node"], "left")
-                    .select("set", "_least", F.coalesce("root", "set").alias("_root")), "similar-places")
+    sets = stored(rows.filter("size > 0").groupBy("set").agg(F.min("_place").alias("_place"), F.first("size").alias("size")),
+                  "distinct-sets")
+    roots = stored(components(link_sets(rows, sets, texts, shingle, percent)), "similar-roots")
+    placed = stored(sets.join(roots, sets["set"] == roots["node"], "left")
+                    .select("set", F.col("_place").alias("_least"), F.coalesce("root", "set").alias("_root")), "similar-places")
     groups = placed.groupBy("_root").agg(F.min("_least").alias("_least"))
     named = stored(placed.drop("_least").join(groups, "_root").select("set", "_least"), "similar-names")
     own = F.when(F.col("size") > 0, F.col("_least")).otherwise(F.col("_place"))
