@@ -14,8 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sheetwise.llm.common import stored
@@ -24,6 +22,8 @@ from sheetwise.llm.common import stored
 SHARD_NUMBERS = 1 << 18
 BLOCK_ANCHORS = 512
 CLUSTERS = 16
+#: Anchors from which the clusters are found.
+SAMPLE = 4096
 
 
 def _vectors(rows: pa.StructArray) -> np.ndarray:
@@ -115,18 +115,37 @@ def usable_rows(vectors: DataFrame, id_col: str, vector_col: str, label_col: str
                   .withColumn("number", F.monotonically_increasing_id()), "vectors")
 
 
+def _middles(units: np.ndarray, clusters: int) -> np.ndarray:
+    """Directions that the vectors gather around, by k-means."""
+    different = np.unique(units, axis=0)
+    middles = different[::-(-len(different) // clusters)]
+    for _ in range(8):
+        nearest = (units @ middles.T).argmax(1)
+        sums = np.zeros_like(middles)
+        np.add.at(sums, nearest, units)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        middles = np.where(length > 0, sums / np.maximum(length, 1e-300), middles)
+    return middles
+
+
 def _blocks(anchors: DataFrame, clusters: int) -> DataFrame:
-    """Number each anchor's block: a part of a cluster of anchors that point the same way."""
-    if anchors.isEmpty():
-        return anchors.withColumn("block", F.lit(0))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("vector", lambda x: F.when(length > 0, x / length).otherwise(0.0))
-    pointed = anchors.withColumn("features", array_to_vector(unit))
-    model = KMeans(k=clusters, seed=1, maxIter=5, initMode="random", predictionCol="cluster").fit(pointed)
-    placed = model.transform(pointed).drop("features")
+    """Number each anchor's block: a part of a cluster of anchors that point the same way.
+
+    The clusters come from ``SAMPLE`` anchors; every anchor then goes to the nearest. They bear on the speed only.
+    """
+    def units(vectors: pa.Array) -> np.ndarray:
+        values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-300)
+
+    sample = anchors.select("vector").orderBy(F.xxhash64("number")).limit(SAMPLE).toArrow()
+    if not len(sample):
+        return anchors.withColumn("block", F.struct(F.lit(0).alias("cluster"), F.lit(0).alias("part")))
+    middles = _middles(units(sample.column(0).combine_chunks()), clusters)
+    nearest = F.arrow_udf(lambda vectors: pa.array((units(vectors) @ middles.T).argmax(1)), "long")
+    placed = stored(anchors.withColumn("cluster", nearest("vector")), "anchors")
     parts = placed.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ANCHORS).alias("_parts"))
-    return stored(placed.join(parts, "cluster").withColumn(
-        "block", F.struct("cluster", F.pmod(F.xxhash64("number"), "_parts").alias("part"))).drop("cluster", "_parts"), "anchors")
+    return placed.join(parts, "cluster").withColumn(
+        "block", F.struct("cluster", F.pmod(F.xxhash64("number"), "_parts").alias("part"))).drop("cluster", "_parts")
 
 
 def mine(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10, least_percent: int = 30,
