@@ -68,12 +68,12 @@ def date_confidence(log_date: Column, as_of: dt.date | str) -> Column:
             .otherwise(F.lit(0.5)))
 
 
-def numeric_date(a: Column, b: Column, c: Column, day_first: bool = False) -> Column:
+def numeric_date(a: Column, b: Column, c: Column, day_first: bool | Column = False) -> Column:
     """A date written as three numbers: month A, day B (swapped with ``day_first``), year C (+2000 below 100)."""
     year = c.cast("int")
     year = F.when(year < 100, year + 2000).otherwise(year)
-    month, day = (b, a) if day_first else (a, b)
-    return safe_date(year, month, day)
+    swap = F.lit(day_first)
+    return safe_date(year, F.when(swap, b).otherwise(a), F.when(swap, a).otherwise(b))
 
 
 # A labelled numeric date whose first, or second, number is too large for a month.
@@ -89,7 +89,18 @@ def writes_day_first(text: Column) -> Column:
 FORM_DATE_REGEX = r"(?i)date\s*:?\s*([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})(?![0-9])"
 
 
-def labelled_date(text: Column, day_first: bool = False) -> Column:
+def labelled_date(text: Column, day_first: bool | Column = False) -> Column:
     """The numeric date after the first ``Date`` label followed by one, else null."""
     parts = [F.regexp_extract(text, FORM_DATE_REGEX, g) for g in (1, 2, 3)]
     return F.when(parts[0] != "", numeric_date(*parts, day_first=day_first))
+
+
+# A labelled date that begins with the year.
+YEAR_FIRST_REGEX = r"(?i)date\s*:?\s*([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})(?![0-9])"
+
+
+def written_date(text: Column, day_first: Column, formats: int = 4) -> Column:
+    """The date of a sheet: after its ``Date`` label in numbers, the year last or first, else the first one in the text."""
+    year_first = [F.regexp_extract(text, YEAR_FIRST_REGEX, g) for g in (1, 2, 3)]
+    return F.coalesce(labelled_date(text, day_first), F.when(year_first[0] != "", safe_date(*year_first)),
+                      find_log_date(text, formats=formats))

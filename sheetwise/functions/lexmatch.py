@@ -1,54 +1,85 @@
-"""Lexicon lookups compiled into column expressions.
+"""Searching texts for the strings of a lexicon.
 
-A lexicon is a small, size-checked table, so instead of joining every document with every lexicon row (a
-nested-loop join followed by a shuffle to pick the winner per document), the entries are compiled once into a
-``coalesce`` chain or an array of ``instr`` probes. The work stays in one map-side projection with no shuffle.
+All strings are compiled into one automaton, which reads a text once and reports every string in it, so the time hardly
+depends on the size of the lexicon. Each task builds the automaton once. The results are marked as not deterministic:
+Spark then computes them in one place and never moves a filter on them below it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import ahocorasick
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F
 
+# The search is shipped to Python workers by value, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _fold(col: Column, ignore_case: bool) -> Column:
-    return F.lower(col) if ignore_case else col
 
+class Finder:
+    """Finds strings in texts. Each string may carry several values; an empty string is never found."""
 
-def first_contained(text: Column, entries: Sequence[tuple[str, str, int]], ignore_case: bool) -> Column:
-    """The first ``(alias, value, priority)`` entry, in the given order, whose alias occurs in ``text``.
+    def __init__(self, strings: Iterable[tuple[str, object]]):
+        held: dict[str, list] = {}
+        for string, value in strings:
+            if string:
+                held.setdefault(string, []).append(value)
+        self.automaton = ahocorasick.Automaton() if held else None
+        for string, values in held.items():
+            self.automaton.add_word(string, (len(string), values))
+        if held:
+            self.automaton.make_automaton()
 
-    Returns a struct ``(alias, value, priority)`` or null. ``entries`` must already be in priority order.
-    The entries become one constant array folded by a single ``aggregate``: the (lower-cased) text is computed
-    once as the accumulator's start value, and the expression stays small whatever the size of the lexicon.
-    """
-    rows = [F.struct(F.lit(alias).alias("alias"), _fold(F.lit(alias), ignore_case).alias("probe"),
-                     F.lit(value).alias("value"), F.lit(prio).alias("priority"))
-            for alias, value, prio in entries if alias]
-    if not rows:
-        return F.lit(None).cast("struct<alias:string,value:string,priority:int>")
-    arr = F.array(*rows)
-    start = F.struct(_fold(text, ignore_case).alias("hay"), F.get(arr, -1).alias("hit"))
+    def places(self, text: str | None) -> Iterator[tuple[int, object]]:
+        """Start (from 0) and value of every string in the text, also of overlapping ones."""
+        if text and self.automaton:
+            for last, (length, values) in self.automaton.iter(text):
+                for value in values:
+                    yield last - length + 1, value
+
+
+def computed(make: Callable[[], Callable], kind: tuple[str, pa.DataType], column: Column) -> Column:
+    """A column of ``make()(value)`` for each value; each task calls ``make`` once and keeps what it returns."""
+    ready: list[Callable] = []
+
+    def run(values: pa.Array) -> pa.Array:
+        if not ready:
+            ready.append(make())
+        return pa.array([ready[0](value) for value in values.to_pylist()], kind[1])
+
+    return F.arrow_udf(run, kind[0]).asNondeterministic()(column)
+
+
+STRING = "string", pa.string()
+HIT = ("alias string, value string, priority int",
+       pa.struct([("alias", pa.string()), ("value", pa.string()), ("priority", pa.int32())]))
+MENTIONS = ("array<struct<first_offset:int,priority:int,location:string>>",
+            pa.list_(pa.struct([("first_offset", pa.int32()), ("priority", pa.int32()), ("location", pa.string())])))
 
-    def step(acc: Column, e: Column) -> Column:
-        found = acc["hit"].isNull() & (F.instr(acc["hay"], e["probe"]) > 0)
-        return F.struct(acc["hay"].alias("hay"), F.when(found, e).otherwise(acc["hit"]).alias("hit"))
 
-    hit = F.aggregate(arr, start, step, lambda acc: acc["hit"])
-    return F.when(hit.isNotNull(), F.struct(hit["alias"].alias("alias"), hit["value"].alias("value"),
-                                            hit["priority"].alias("priority")))
+def first_alias(entries: Sequence[tuple[str, str, int]], ignore_case: bool) -> Callable[[str | None], dict | None]:
+    """Finds the first of ``entries`` (alias, value, priority), in their order, whose alias occurs in a text."""
+    finder = Finder((alias.lower() if ignore_case else alias, order) for order, (alias, _, _) in enumerate(entries))
+
+    def find(text: str | None) -> dict | None:
+        text = text.lower() if text and ignore_case else text
+        first = min((order for _, order in finder.places(text)), default=None)
+        return None if first is None else dict(zip(("alias", "value", "priority"), entries[first]))
+
+    return find
+
+
+def first_contained(text: Column, entries: Sequence[tuple[str, str, int]], ignore_case: bool) -> Column:
+    """The first ``(alias, value, priority)`` entry, in the given order, whose alias occurs in ``text``, else null."""
+    return computed(lambda: first_alias(entries, ignore_case), HIT, text)
 
 
 def exact_value(col: Column, mapping: Sequence[tuple[str, str]]) -> Column:
-    """Look ``col`` up in a small ``(key, value)`` list; the first pair with an equal key wins."""
-    seen: dict[str, str] = {}
-    for k, v in mapping:
-        seen.setdefault(k, v)
-    if not seen:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[x for kv in seen.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    return F.try_element_at(m, col)
+    """Look ``col`` up in a ``(key, value)`` list; the first pair with an equal key wins."""
+    return computed(lambda: dict(reversed(mapping)).get, STRING, col)
 
 
 def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) -> Column:
@@ -56,30 +87,23 @@ def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) ->
 
     ``targets`` are ``(location, priority, match_strings)``. An element is a struct
     ``(first_offset, priority, location)``; ``first_offset`` is the smallest 1-based position of any of the
-    location's match strings. Overlapping mentions all count. The match strings form one constant array
-    folded by ``aggregate`` with the lower-cased text computed once as its start value.
+    location's match strings. Overlapping mentions all count.
     """
-    rows = [F.struct(F.lower(F.lit(s)).alias("probe"), F.lit(prio).alias("priority"), F.lit(location).alias("location"))
-            for location, prio, strings in targets for s in strings if s]
-    item = "struct<first_offset:int,priority:int,location:string>"
-    if not rows:
-        return F.array().cast(f"array<{item}>")
-    start = F.struct(F.lower(text).alias("hay"), F.array().cast(f"array<{item}>").alias("hits"))
-
-    def step(acc: Column, e: Column) -> Column:
-        at = F.instr(acc["hay"], e["probe"])
-        hit = F.struct(at.alias("first_offset"), e["priority"].alias("priority"), e["location"].alias("location"))
-        seen = F.exists(acc["hits"], lambda h: h["location"] == e["location"])
-        # A location keeps one element, with the smallest offset of any of its match strings.
-        lowered = F.transform(acc["hits"], lambda h: F.when(
-            h["location"] == e["location"],
-            F.struct(F.least(h["first_offset"], at).alias("first_offset"), h["priority"].alias("priority"),
-                     h["location"].alias("location"))).otherwise(h))
-        hits = (F.when(at <= 0, acc["hits"]).when(seen, lowered)
-                .otherwise(F.concat(acc["hits"], F.array(hit))))
-        return F.struct(acc["hay"].alias("hay"), hits.alias("hits"))
-
-    return F.array_sort(F.aggregate(F.array(*rows), start, step, lambda acc: acc["hits"]))
+    def make() -> Callable[[str | None], list[dict] | None]:
+        finder = Finder((s.lower(), (prio, location)) for location, prio, strings in targets for s in strings)
+
+        def find(text: str | None) -> list[dict] | None:
+            if text is None:
+                return None
+            first: dict[tuple[int, str], int] = {}
+            for start, target in finder.places(text.lower()):
+                first[target] = min(start + 1, first.get(target, start + 1))
+            return [{"first_offset": start, "priority": prio, "location": location}
+                    for start, (prio, location) in sorted((start, target) for target, start in first.items())]
+
+        return find
+
+    return computed(make, MENTIONS, text)
 
 
 def location_targets(lexicon) -> list[tuple[str, int, list[str]]]:

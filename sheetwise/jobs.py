@@ -122,7 +122,7 @@ def pair_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def fuzzy_person_lookup(spark: SparkSession, root: str) -> DataFrame:
     names = read_table(spark, root, "name_submissions").filter(F.col("kind") == "person")
-    return lookups.fuzzy_person_lookup(names, load_lexicon(spark, root))
+    return lookups.fuzzy_person_lookup(names, read_table(spark, root, "lexicon_values"))
 
 
 def route_places(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +130,7 @@ def route_places(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partial_fuzzy_location_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.partial_fuzzy_location_lookup(route_places(spark, root), load_lexicon(spark, root))
+    return lookups.partial_fuzzy_location_lookup(route_places(spark, root), read_table(spark, root, "lexicon_values"))
 
 
 def resolve_locations(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +295,8 @@ def table_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_visits(spark: SparkSession, root: str) -> DataFrame:
-    return visits.visit_method_rows(extract_visits(spark, root), "form")
+    found = visits.extract_visits(form_documents(spark, root), load_lexicon(spark, root), AS_OF)
+    return visits.visit_method_rows(found, "form")
 
 
 def free_text_visits(spark: SparkSession, root: str) -> DataFrame:

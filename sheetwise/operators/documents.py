@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sheetwise.functions import dates, fields, text as tx, times
+from sheetwise.functions import dates, fields, shifts, text as tx, times
 
 DEFAULT_AS_OF = dt.date(2024, 2, 1)
 
@@ -95,8 +95,8 @@ def extract_invoice_fields(docs: DataFrame, specs: list[fields.FieldSpec] | None
 
 # Block boundaries when a document holds no date: lines naming a driver.
 _DRIVER_LINE = r"(?imdU)^(?=[^\n]*\b(?:driver|name)\b)"
-# A driver label at the start of a line.
-_DRIVER_LABEL = r"(?im)^[ \t]*(?:driver|operator|employee|name)(?:[ \t]+name)?[ \t]*:"
+# A line that begins with a driver or date label.
+_SHIFT_LABEL = r"(?im)^[\s\uFEFF]*(?:(?:driver|operator|employee|name)(?:[ \t]+name)?|date)[ \t]*:"
 # A private-use character marks block starts before the text is split.
 _CUT = "\ue000"
 
@@ -119,11 +119,14 @@ def block_array(text):
 def shift_array(text: Column) -> Column:
     """Cut a text into one block per shift, each with its own labels.
 
-    Where two or more lines begin with a driver label, each starts a block, so a shift keeps the driver written above
-    its date. Other texts are cut as by ``block_array``.
+    Labelled lines are read one by one (see ``functions.shifts``). A text without driver and date labels is cut at its
+    written dates.
     """
-    labelled = F.regexp_count(text, F.lit(_DRIVER_LABEL)) >= 2
-    return F.when(labelled, _split_marked(F.regexp_replace(text, _DRIVER_LABEL, _CUT + "$0"))).otherwise(block_array(text))
+    dated = F.coalesce(*[F.when(text.rlike(dates.format_regex(i, ignore_case=False)),
+                                F.regexp_replace(text, dates.format_regex(i, ignore_case=False), _CUT + "$0"))
+                         for i in range(len(dates.DATE_FORMATS))], text)
+    labelled = text.rlike(_SHIFT_LABEL)
+    return F.coalesce(shifts.shift_texts(F.when(labelled, text)), _split_marked(dated))
 
 
 def _split_marked(marked: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Each extractor takes a DataFrame with key columns and a text column and adds typed columns with a confidence.
 Candidate strings are cut out with regular expressions on the JVM. Fuzzy scoring is the only Python step: each
-row's candidate array goes to an Arrow-batched pandas UDF holding the size-checked lexicon, which picks the
+row's candidate array goes to an Arrow-batched function holding the lexicon, which picks the
 best passing candidate and remembers the score of every string it has seen in its task. The extractors are
 therefore map-only: no shuffle to de-duplicate candidates, no join to bring scores back, and a name written on
 a third of all sheets costs one score per task rather than one hot shuffle partition.
@@ -25,7 +25,7 @@ VEHICLE_FALLBACK_CONFIDENCE = 0.4
 RAW_PLACE_CONFIDENCE = 0.3
 
 # A person written after a driver, name, operator or employee label: 2 to 30 letters or spaces on the line.
-DRIVER_LABELLED = r"(?iU)\b(?:driver|name|operator|employee)\b[ \t]*:?[ \t]*([\p{L} ]{2,30})"
+DRIVER_LABELLED = r"(?iU)\b(?:(?:driver|operator|employee)(?:[ \t]+name)?|name)\b[ \t]*:?[ \t]*([\p{L} ]{2,30})"
 # A labourer's name line; it never names the driver.
 LABOURER_LINE = r"(?iU)\blabou?r(?:er)?(?:[ \t]+name)?[ \t]*:[^\n]*"
 # Two adjacent capitalised words of three or more letters each.
@@ -35,8 +35,8 @@ VEHICLE_LABELLED = r"(?iU)\b(?:vehicle|truck|unit|car|van|bus)\b(?:[ \t]+id)?[ \
 # A bare id shaped like a plate: 2-4 letters then 2-4 digits.
 VEHICLE_BARE = r"(?U)\b([A-Za-z]{2,4}[0-9]{2,4})\b"
 # Route places after start/from and end/to labels ("Start Time", "End Time" and "Work Start" are not places).
-ROUTE_START = r"(?iU)(?<!work[ \t])\b(?:start|from)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([A-Za-z0-9 ,.\-]{5,50})"
-ROUTE_END = r"(?iU)(?<!work[ \t])\b(?:end|to)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([A-Za-z0-9 ,.\-]{5,50})"
+ROUTE_START = r"(?iU)(?<!work[ \t])\b(?:start|from)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([\p{L}0-9 ,.\-]{5,50})"
+ROUTE_END = r"(?iU)(?<!work[ \t])\b(?:end|to)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([\p{L}0-9 ,.\-]{5,50})"
 
 
 def best_candidate(df: DataFrame, candidates: Column, choices, threshold: int, partial: bool = False,
@@ -47,9 +47,8 @@ def best_candidate(df: DataFrame, candidates: Column, choices, threshold: int, p
     trimmed and scored inside the row's own task (a string repeated within a task is scored once), so the
     extraction stays a map-only stage.
     """
-    trimmed = F.transform(candidates, tx.strip_whitespace)
-    picked = similarity.best_candidate(trimmed, choices, threshold, partial)
-    return df.withColumn(name, F.when((F.size(candidates) > 0) & picked["value"].isNotNull(), picked))
+    return df.withColumn(name, similarity.best_candidate(F.transform(candidates, tx.strip_whitespace), choices, threshold,
+                                                         partial))
 
 
 def driver_candidates(text: Column) -> Column:

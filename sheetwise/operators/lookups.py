@@ -1,12 +1,12 @@
 """Resolving noisy names against lexicons: known mistakes, exact lookups, fuzzy and partial matches.
 
-Fuzzy scoring is the only Python step. The lookup jobs score distinct strings; the column resolvers
-(``resolved_location``, ``resolved_person``) score inside the row's task with a per-task memo, so parsing
-plans that use them need no shuffle and no join back.
+The lookup jobs join distinct strings with the lexicon tables. The column resolvers (``resolved_location``,
+``resolved_person``) look names up inside the row's task, so parsing plans that use them need no shuffle and no join back.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.functions import lexmatch, similarity, text as tx, times
@@ -27,11 +27,10 @@ def kind_ignores_case(kind: str) -> bool:
 
 def alias_lookup(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """Per document and kind, the first known mistake in lexicon order that occurs in the text."""
-    hits = [F.struct(F.lit(kind).alias("kind"),
-                     lexmatch.first_contained(F.col(text_col), lexicon.mistakes(kind, non_empty=True),
-                                              kind_ignores_case(kind)).alias("hit"))
-            for kind in KINDS]
-    return (docs.select("image_id", F.explode(F.filter(F.array(*hits), lambda h: h["hit"].isNotNull())).alias("h"))
+    found = docs.select("image_id", *[lexmatch.first_contained(
+        F.col(text_col), lexicon.mistakes(kind, non_empty=True), kind_ignores_case(kind)).alias(kind) for kind in KINDS])
+    hits = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("hit")) for kind in KINDS])
+    return (found.select("image_id", F.explode(hits).alias("h")).filter("h.hit is not null")
             .select("image_id", F.col("h.kind").alias("kind"), F.col("h.hit.alias").alias("alias"),
                     F.col("h.hit.value").alias("value"), F.col("h.hit.priority").cast("int").alias("priority")))
 
@@ -66,17 +65,50 @@ def pair_by_position(docs: DataFrame, lexicon: Lexicon, text_col: str = "text")
 # Fuzzy matching on distinct candidates
 
 
-def score_candidates(candidates: DataFrame, col: str, choices, partial: bool, threshold: int) -> DataFrame:
-    """Score the distinct values of ``candidates[col]`` against ``choices``; adds a ``match`` struct."""
-    distinct = candidates.select(col).filter(F.col(col).isNotNull()).distinct()
-    return distinct.withColumn("match", similarity.best_match(F.col(col), choices, partial, threshold))
+# Lexicon rows compared in one task.
+VALUES_PER_TASK = 50_000
 
 
-def fuzzy_person_lookup(names: DataFrame, lexicon: Lexicon, threshold: int = PERSON_THRESHOLD) -> DataFrame:
+def score_candidates(candidates: DataFrame, col: str, values: DataFrame, partial: bool, threshold: int) -> DataFrame:
+    """The closest of the lexicon ``values`` (value, priority) for each distinct ``col``: value, score (0-100).
+
+    ``value`` is null under the threshold. The lexicon may have any size: it is dealt into parts, each group of names
+    meets every part in a task of its own, and the best of all parts counts.
+    """
+    spark = candidates.sparkSession
+    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(1, -(-values.count() // VALUES_PER_TASK))
+    names = (candidates.select(F.col(col).alias("name")).filter("name is not null").distinct()
+             .select("name", F.pmod(F.xxhash64("name"), F.lit(groups)).cast("int").alias("part"),
+                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("piece")))
+    entries = values.select("value", "priority", F.pmod(F.xxhash64("value"), F.lit(parts)).cast("int").alias("piece"),
+                            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+
+    def compare(names: pa.Table, entries: pa.Table) -> pa.Table:
+        choices = zip(entries.column("value").to_pylist(), entries.column("priority").to_pylist())
+        scorer = similarity.Scorer(list(choices), partial, threshold=0)
+        found = [(name, *scorer.best(name)) for name in names.column("name").to_pylist()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 5, kinds)],
+                        names=["name", "value", "score", "ratio", "priority"])
+
+    kinds = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32()]
+    best = (names.groupBy("part", "piece").cogroup(entries.groupBy("part", "piece"))
+            .applyInArrow(compare, "name string, value string, score int, ratio int, priority int")
+            .groupBy("name").agg(F.max_by(F.struct("value", "score"), F.struct(
+                "score", F.when(F.lit(partial), F.col("ratio")), -F.col("priority"))).alias("best")))
+    return best.select(F.col("name").alias(col), F.when(F.col("best.score") >= threshold, F.col("best.value")).alias("value"),
+                       F.coalesce("best.score", F.lit(0)).alias("score"))
+
+
+def known_values(values: DataFrame, kind: str) -> DataFrame:
+    """Each distinct value of a kind with its lowest priority."""
+    return values.filter(F.col("kind") == kind).groupBy("value").agg(F.min("priority").cast("int").alias("priority"))
+
+
+def fuzzy_person_lookup(names: DataFrame, values: DataFrame, threshold: int = PERSON_THRESHOLD) -> DataFrame:
     """Closest known person for each distinct trimmed name by whole-string similarity."""
-    cands = names.select(tx.strip_whitespace(F.col("name")).alias("name")).filter(F.col("name") != "")
-    scored = score_candidates(cands, "name", lexicon.known("person"), partial=False, threshold=threshold)
-    return scored.select("name", F.col("match.value").alias("value"), F.col("match.score").alias("score"))
+    trimmed = names.select(tx.strip_whitespace(F.col("name")).alias("name")).filter(F.col("name") != "")
+    return score_candidates(trimmed, "name", known_values(values, "person"), False, threshold)
 
 
 # A route place written after a From: or To: label, up to the end of the line.
@@ -91,56 +123,38 @@ def labelled_values(docs: DataFrame, pattern: str, text_col: str = "text") -> Da
     return vals.select(tx.strip_whitespace(F.col("raw")).alias("raw")).filter(F.col("raw") != "").distinct()
 
 
-def partial_fuzzy_location_lookup(raws: DataFrame, lexicon: Lexicon,
-                                  threshold: int = LOCATION_THRESHOLD) -> DataFrame:
+def partial_fuzzy_location_lookup(raws: DataFrame, values: DataFrame, threshold: int = LOCATION_THRESHOLD) -> DataFrame:
     """Best known location for each raw place by best-substring similarity."""
-    scored = score_candidates(raws, "raw", lexicon.known("location"), partial=True, threshold=threshold)
-    return scored.select("raw", F.col("match.value").alias("value"), F.col("match.score").alias("score"))
+    return score_candidates(raws, "raw", known_values(values, "location"), True, threshold)
 
 
 def resolved_location(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
-    """Column struct ``(location, method, score)`` resolving a raw place inside its row's task.
-
-    Known mistake first (``alias``), else best partial match at ``threshold`` (``fuzzy``, with its score),
-    else the raw text (``raw``). Strings with a known mistake are not sent to the scorer.
-    """
-    hit = lexmatch.first_contained(raw, lexicon.mistakes("location"), ignore_case=True)
-    m = similarity.best_match(F.when(hit.isNull(), raw), lexicon.known("location"), True, threshold,
-                              report_all=False)
-    fuzzy = F.when(hit.isNull(), m["value"])
-    return F.when(raw.isNotNull(), F.struct(
-        F.coalesce(hit["value"], fuzzy, raw).alias("location"),
-        F.when(hit.isNotNull(), F.lit("alias")).when(fuzzy.isNotNull(), F.lit("fuzzy"))
-        .otherwise(F.lit("raw")).alias("method"),
-        F.when(fuzzy.isNotNull(), m["score"]).cast("int").alias("score")))
+    """The location that a raw place stands for: known mistake, else best partial match, else null (see ``resolve``)."""
+    return similarity.resolve(raw, lexicon.mistakes("location"), lexicon.known("location"), True, threshold)
 
 
 def resolved_person(raw: Column, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> Column:
-    """Column struct ``(person, method)``: known mistake with a correction, else best person at
-    ``threshold``, else title case. Strings with a known mistake are not sent to the scorer."""
-    hit = lexmatch.first_contained(raw, lexicon.mistakes("person", non_empty=True), ignore_case=True)
-    m = similarity.best_match(F.when(hit.isNull(), raw), lexicon.known("person"), False, threshold,
-                              report_all=False)
-    fuzzy = F.when(hit.isNull(), m["value"])
-    return F.when(raw.isNotNull(), F.struct(
-        F.coalesce(hit["value"], fuzzy, tx.title_case(raw)).alias("person"),
-        F.when(hit.isNotNull(), F.lit("alias")).when(fuzzy.isNotNull(), F.lit("fuzzy"))
-        .otherwise(F.lit("title")).alias("method")))
+    """The person that a written name stands for: known mistake with a correction, else best person, else null."""
+    return similarity.resolve(raw, lexicon.mistakes("person", non_empty=True), lexicon.known("person"), False, threshold)
+
+
+def person_name(raw: Column, lexicon: Lexicon) -> Column:
+    """The resolved person, or the written name in title case."""
+    return F.coalesce(resolved_person(raw, lexicon)["value"], tx.title_case(raw))
 
 
 def resolve_locations(raws: DataFrame, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> DataFrame:
     """Each distinct raw place resolved: known mistake, else best partial match, else the raw text."""
-    r = resolved_location(F.col("raw"), lexicon, threshold)
-    return (raws.select("raw").distinct().withColumn("r", r)
-            .select("raw", F.col("r.location").alias("location"), F.col("r.method").alias("method"),
-                    F.col("r.score").alias("score")))
+    return (raws.select("raw").distinct().withColumn("r", resolved_location(F.col("raw"), lexicon, threshold))
+            .select("raw", F.coalesce("r.value", "raw").alias("location"),
+                    F.coalesce("r.method", F.lit("raw")).alias("method"), F.col("r.score").alias("score")))
 
 
 def resolve_persons(raws: DataFrame, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> DataFrame:
     """Each distinct raw person resolved: known mistake, else best person at ``threshold``, else title case."""
-    r = resolved_person(F.col("raw"), lexicon, threshold)
-    return (raws.select("raw").distinct().withColumn("r", r)
-            .select("raw", F.col("r.person").alias("person"), F.col("r.method").alias("method")))
+    return (raws.select("raw").distinct().withColumn("r", resolved_person(F.col("raw"), lexicon, threshold))
+            .select("raw", F.coalesce("r.value", tx.title_case(F.col("raw"))).alias("person"),
+                    F.coalesce("r.method", F.lit("title")).alias("method")))
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -2,8 +2,8 @@
 
 Steps, all on DataFrames:
 
-1. ``blocks``: each document is cut into disjoint blocks, one per shift: at its driver labels if it has several, else
-   at its written dates. The cut happens on the raw text so line structure survives.
+1. ``blocks``: each document is cut into disjoint blocks, one per shift: where a labelled line repeats what the shift
+   already tells, else at its written dates. The cut happens on the raw text so line structure survives.
 2. ``clean``: inside every line whitespace runs become one space, and (scored profile) letters misread
    inside numbers are repaired. Lines are kept, so a labelled value ends at the end of its line.
 3. ``fields``: driver, date, vehicle, shift times, route, distance, fuel, notes and labourer. Fuzzy lookups
@@ -74,7 +74,7 @@ def blocks(docs: DataFrame, profile: Profile = SCORED, keep_empty: bool = False)
 def labourers(blocks_df: DataFrame, lexicon: Lexicon) -> DataFrame:
     """``labor_name`` per block: the value after a labourer label, resolved against the person lexicon."""
     raw = tx.strip_whitespace(F.regexp_extract(F.col("text"), LABOR_VALUE, 1))
-    return blocks_df.withColumn("labor_name", lookups.resolved_person(F.when(raw != "", raw), lexicon)["person"])
+    return blocks_df.withColumn("labor_name", lookups.person_name(F.when(raw != "", raw), lexicon))
 
 
 def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
@@ -84,8 +84,7 @@ def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profi
     out = header.extract_vehicle(out, lexicon)
     out = header.extract_route(out, lexicon)
     out = header.extract_shift_times(out) if profile.scored else _basic_times(out)
-    labelled = F.when(F.col("day_first"), dates.labelled_date(text, day_first=True)).otherwise(dates.labelled_date(text))
-    log_date = F.coalesce(labelled, dates.find_log_date(text, formats=profile.date_formats))
+    log_date = dates.written_date(text, F.col("day_first"), profile.date_formats)
     out = (out.withColumn("log_date", log_date)
            .withColumn("date_confidence", dates.date_confidence(F.col("log_date"), as_of)))
     out = fields.apply_specs(out, "text", [fields.DISTANCE, fields.FUEL])

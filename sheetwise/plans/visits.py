@@ -48,7 +48,9 @@ SHAPE_A = r"(?U)(" + PLACE + r")[ \t]+(" + TIME + r")[ \t]+(" + TIME + r")"
 SHAPE_B = r"(?U)(" + TIME + r")[ \t]+(" + PLACE + r")[ \t]+(" + TIME + r")"
 SHAPE_C = r"(?U)(" + PLACE + r")[ \t]+(" + TIME + r")"
 
-FORM_DRIVER = r"(?iU)\bdriver name[ \t]*:?[ \t]*([^\n]*)"
+# A form's driver, up to the end of the line or the next label on it.
+FORM_DRIVER = [r"(?iU)\bdriver name[ \t]*:?[ \t]*([^\n]*)",
+               r"(?imU)^[ \t]*(?:driver|name)[ \t]*:[ \t]*([^\n]*?)[ \t]*(?=$|\b(?:labou?r|vehicle|plate|date|time)\b)"]
 FORM_VEHICLE = [r"(?iU)vehicle id / plate[ \t]*:?[ \t]*([A-Za-z0-9][A-Za-z0-9 ]{1,11})",
                 r"(?iU)\bvehicle\b[ \t]*:?[ \t]*([A-Za-z0-9][A-Za-z0-9 ]{1,11})",
                 r"(?iU)\bplate\b[ \t]*:?[ \t]*([A-Za-z0-9][A-Za-z0-9 ]{1,11})"]
@@ -170,7 +172,7 @@ def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     is_form = documents.form_marker_count(F.col("text")) >= documents.FORM_MIN_MARKERS
     form = F.when(F.col("is_form"), form_stops(F.col("text")))
     free = F.when(none("_form"), free_text_stops(F.col("text"), lexicon))
-    fb = F.when(none("_form") & none("_free"), fallback_stops(F.col("text"), lexicon))
+    fb = F.when(none("_form") & none("_free"), fallback_stops(F.when(none("_form") & none("_free"), F.col("text")), lexicon))
     method = (F.when(~none("_form"), F.lit("form"))
               .when(~none("_free"), F.lit("free_text"))
               .when(~none("_fb"), F.lit("fallback")))
@@ -184,34 +186,31 @@ def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             .drop("_form", "_free", "_fb"))
 
 
-def _resolved_person(pattern: str, lexicon: Lexicon, only: Column | None = None) -> Column:
-    raw = _nonempty(F.regexp_extract(F.col("text"), pattern, 1))
-    return lookups.resolved_person(raw if only is None else F.when(only, raw), lexicon)["person"]
+def _resolved_person(patterns: list[str], lexicon: Lexicon, only: Column | None = None) -> Column:
+    raw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in patterns])
+    return lookups.person_name(raw if only is None else F.when(only, raw), lexicon)
 
 
 def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
     """Known vehicle ids stay, an exactly equal known mistake is corrected, others pass unchanged."""
-    known = F.array(*[F.lit(v) for v, _ in lexicon.known("vehicle")]) if lexicon.known("vehicle") else None
-    fix = lexmatch.exact_value(raw, [(a, v) for a, v, _ in lexicon.mistakes("vehicle", non_empty=True)])
-    if known is None:
-        return F.coalesce(fix, raw)
-    return F.when(F.array_contains(known, raw), raw).otherwise(F.coalesce(fix, raw))
+    known = [(v, v) for v, _ in lexicon.known("vehicle")]
+    fixes = [(a, v) for a, v, _ in lexicon.mistakes("vehicle", non_empty=True)]
+    return F.coalesce(lexmatch.exact_value(raw, known + fixes), raw)
 
 
-def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False) -> DataFrame:
+def visit_headers(routed: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Header of every routed document, read the way its ``method`` reads it.
 
     Form documents: driver after ``Driver Name`` resolved against the person lexicon (alias, fuzzy at 70,
     title case), else the free-text driver finder; vehicle after ``Vehicle ID / Plate``, ``Vehicle`` or
-    ``Plate``, normalised and corrected by exact lookup, else the free-text vehicle finder; date after the
-    ``Date`` label (month first unless ``day_first``), else the free-text date finder. Other documents use
-    the free-text finders. The labourer is the resolved value after ``Labor Name``/``Labour Name``.
+    ``Plate``, normalised and corrected by exact lookup, else the free-text vehicle finder. Other documents use
+    the free-text finders. The date is read by ``dates.written_date``. The labourer is the resolved value after ``Labor Name``/``Labour Name``.
     All finders run in one pass over all documents.
     """
     extra = [c for c in ("stops",) if c in routed.columns]
     base = (routed.select("image_id", "source_file", "text", "method", *extra)
             .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon, only=F.col("method") == "form"))
-            .withColumn("labor_name", _resolved_person(LABOR_VALUE, lexicon)))
+            .withColumn("labor_name", _resolved_person([LABOR_VALUE], lexicon)))
     is_form = F.col("method") == "form"
     vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
     form_vehicle = _exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon)
@@ -220,19 +219,18 @@ def visit_headers(routed: DataFrame, lexicon: Lexicon, day_first: bool = False)
     free = header.extract_vehicle(
         header.extract_driver(base, lexicon, needed=~is_form | F.col("form_driver").isNull()),
         lexicon, needed=~is_form | F.col("_form_vehicle").isNull())
-    labelled_date = F.when(is_form, dates.labelled_date(F.col("text"), day_first=day_first))
     return (free
             .select("image_id", "source_file", "method", *extra,
                     F.coalesce(F.when(is_form, F.col("form_driver")), F.col("driver_name")).alias("driver_name"),
                     "labor_name",
                     F.coalesce(F.col("_form_vehicle"), F.col("vehicle_id")).alias("vehicle_id"),
-                    F.coalesce(labelled_date, dates.find_log_date(F.col("text"))).alias("log_date")))
+                    dates.written_date(F.col("text"), dates.writes_day_first(F.col("text"))).alias("log_date")))
 
 
-def form_header(forms: DataFrame, lexicon: Lexicon, day_first: bool = False) -> DataFrame:
+def form_header(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Header of each form document: driver, labourer, vehicle and date after their labels, with fallbacks."""
     routed = forms.select("image_id", "source_file", "text", F.lit("form").alias("method"))
-    return visit_headers(routed, lexicon, day_first).drop("method")
+    return visit_headers(routed, lexicon).drop("method")
 
 
 VISIT_COLUMNS = ["source_image", "driver_name", "labor_name", "log_date", "location", "location_category",
@@ -240,7 +238,7 @@ VISIT_COLUMNS = ["source_image", "driver_name", "labor_name", "log_date", "locat
                  "date_imputed", "image_id"]
 
 
-def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first: bool = False) -> DataFrame:
+def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFrame:
     """Flat visits of every document with the method that found them.
 
     Form documents take the form header, others the free-text header. Times are read as written (an
@@ -251,7 +249,7 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
     # size of ``stops`` (which Spark infers for a plain explode) is pushed under the projection computing
     # them and would repeat the whole routing expression. ``posexplode_outer`` infers no such filter.
     routed = route_stops(docs.select("image_id", "source_file", "text"), lexicon)
-    headed = visit_headers(routed, lexicon, day_first)
+    headed = visit_headers(routed, lexicon)
     # Each stop carries its document's method, so a later filter on the method stays above the explode.
     tagged = F.transform(F.col("stops"), lambda x: x.withField("method", F.col("method")))
     stops = (headed.select("*", F.posexplode_outer(tagged).alias("pos", "s")).drop("stops", "method")
@@ -261,7 +259,7 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date, day_first:
             .when(method == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
             .otherwise(F.concat(F.lit("Extracted from "), F.col("source_file"), F.lit(" (fallback method)"))))
     name = tx.title_case(F.col("driver_name"))
-    resolved = stops.withColumn("_loc", lookups.resolved_location(F.col("s.place"), lexicon)["location"])
+    resolved = stops.withColumn("_loc", lookups.resolved_location(F.col("s.place"), lexicon)["value"])
     location = F.coalesce(F.col("_loc"), F.col("s.place"))
     return resolved.select(
         F.col("source_file").alias("source_image"),

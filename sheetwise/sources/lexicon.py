@@ -6,9 +6,9 @@ Lexicons are user data held in three tables:
 * aliases    ``(kind, alias, value, priority)``   a known mistake and its correction (empty: never a name)
 * categories ``(location, category)``
 
-Order decides results (the first alias in lexicon order wins), so priorities are carried explicitly. Lexicons
-are small reference tables: they are de-duplicated, checked against a size bound and collected once to the
-driver, where they are compiled into column expressions or shipped to the tasks of a scoring UDF.
+Order decides results (the first alias in lexicon order wins), so priorities are carried explicitly. Parsing a document
+looks up many short strings in the whole lexicon, so each task holds all of it: about 300 bytes a row, whatever the
+number of documents. Lookups of whole columns of names join the tables instead (``operators.lookups``).
 """
 
 from __future__ import annotations
@@ -19,9 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.tables import read_table
 
-# Upper bound on lexicon rows compiled into expressions or shipped to tasks.
-MAX_LEXICON_ROWS = 20_000
-
 KINDS = ("person", "vehicle", "location")
 
 
@@ -39,29 +36,22 @@ class Lexicon:
         return [r for r in rows if r[1]] if non_empty else rows
 
 
-def _collect_bounded(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LEXICON_ROWS + 1).collect()
-    if len(rows) > MAX_LEXICON_ROWS:
-        raise ValueError(f"{what} has more than {MAX_LEXICON_ROWS} rows; it is not a lexicon-sized table")
-    return rows
-
-
 def lexicon_from_frames(values: DataFrame, aliases: DataFrame, categories: DataFrame | None = None) -> Lexicon:
     """Collect de-duplicated lexicon tables, ordered by priority (ties by text)."""
     vals: dict[str, list[tuple[str, int]]] = {}
-    for r in _collect_bounded(values.select("kind", "value", "priority").distinct(), "lexicon values"):
+    for r in values.select("kind", "value", "priority").distinct().toLocalIterator():
         vals.setdefault(r["kind"], []).append((r["value"], int(r["priority"])))
     for k in vals:
         vals[k].sort(key=lambda x: (x[1], x[0]))
     als: dict[str, list[tuple[str, str, int]]] = {}
-    for r in _collect_bounded(aliases.select("kind", "alias", "value", "priority").distinct(), "lexicon aliases"):
+    for r in aliases.select("kind", "alias", "value", "priority").distinct().toLocalIterator():
         als.setdefault(r["kind"], []).append((r["alias"], r["value"] if r["value"] is not None else "",
                                               int(r["priority"])))
     for k in als:
         als[k].sort(key=lambda x: (x[2], x[0]))
     cats: dict[str, str] = {}
     if categories is not None:
-        for r in _collect_bounded(categories.select("location", "category").distinct(), "location categories"):
+        for r in categories.select("location", "category").distinct().toLocalIterator():
             cats.setdefault(r["location"], r["category"])
     return Lexicon(vals, als, cats)
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,10 +67,10 @@ def start_intake(stream: DataFrame, out_path: str, checkpoint: str,
 
 def intake_table(spark: SparkSession, out_path: str) -> DataFrame:
     """The recognised documents written by the intake: the newest row per ``source_path``."""
-    try:
-        rows = spark.read.parquet(out_path)
-    except AnalysisException:
-        return spark.createDataFrame([], images.RECOGNIZED_SCHEMA)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], images.RECOGNIZED_SCHEMA)  # no batch has come in yet
+    rows = spark.read.parquet(out_path)
     cols = ["source_file", "text", "ocr_confidence", "error"]
     newest = F.max_by(F.struct(*cols), F.col("batch_id")).alias("r")
     return rows.groupBy("source_path").agg(newest).select("source_path", *[F.col("r." + c).alias(c) for c in cols])
