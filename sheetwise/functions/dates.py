@@ -81,8 +81,13 @@ _DAY_FIRST = r"(?i)date[ \t]*:?[ \t]*(?:1[3-9]|[23][0-9])[/-][0-9]{1,2}[/-][0-9]
 _MONTH_FIRST = r"(?i)date[ \t]*:?[ \t]*[0-9]{1,2}[/-](?:1[3-9]|[23][0-9])[/-][0-9]{2}"
 
 
+def _plain_spaces(text: Column) -> Column:
+    return F.translate(text, "\u00a0", " ")
+
+
 def writes_day_first(text: Column) -> Column:
     """Whether a document writes the day before the month: some labelled date needs it and none rules it out."""
+    text = _plain_spaces(text)
     return text.rlike(_DAY_FIRST) & ~text.rlike(_MONTH_FIRST)
 
 
@@ -101,6 +106,7 @@ YEAR_FIRST_REGEX = r"(?i)date\s*:?\s*([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})(
 
 def written_date(text: Column, day_first: Column, formats: int = 4) -> Column:
     """The date of a sheet: after its ``Date`` label in numbers, the year last or first, else the first one in the text."""
+    text = _plain_spaces(text)
     year_first = [F.regexp_extract(text, YEAR_FIRST_REGEX, g) for g in (1, 2, 3)]
     return F.coalesce(labelled_date(text, day_first), F.when(year_first[0] != "", safe_date(*year_first)),
                       find_log_date(text, formats=formats))

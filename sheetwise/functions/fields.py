@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from sheetwise.functions import text as tx
+
 # A plain decimal number; a minus sign (or another digit or dot) right before it prevents a match.
 NUMBER = r"(?<![-0-9.])([0-9]+(?:\.[0-9]+)?)"
 
@@ -31,6 +33,7 @@ class FieldSpec:
     high: float | None = None
     required: bool = False
     remove: str | None = None  # regex of characters dropped before the cast, e.g. thousands separators
+    lexicon: str | None = None  # kind of the lexicon values that the text stands for (see ``resolve_fields``)
     # Confidence for a found value: ``score_high`` up to ``score_limit``, ``score_low`` above it, 0 if none.
     score_limit: float | None = None
     score_high: float = 0.8
@@ -45,6 +48,7 @@ def rule_value(text: Column, spec: FieldSpec, rule: FieldRule) -> Column:
     if spec.remove:
         raw = F.regexp_replace(raw, spec.remove, "")
     if spec.dtype == "string":
+        raw = tx.collapse_whitespace(raw) if spec.lexicon else raw
         value = F.when(raw != "", raw)
     else:
         value = raw.try_cast(spec.dtype)
@@ -89,6 +93,38 @@ def apply_specs(df: DataFrame, text_col: str, specs: list[FieldSpec], prefix: st
     return out
 
 
+def lexicon_names(values: DataFrame, aliases: DataFrame, kind: str) -> DataFrame:
+    """What each written name of a kind stands for, ignoring case: _written, _value, _known (whether that is a value).
+
+    A value stands for itself; a known mistake stands for its correction, unless that is empty. The lowest priority wins.
+    """
+    known = values.filter(F.col("kind") == kind).select("value", "priority")
+    fixes = aliases.filter((F.col("kind") == kind) & (F.col("value") != ""))
+    fixes = fixes.join(known.select("value").distinct().withColumn("known", F.lit(True)), "value", "left")
+    names = known.select(F.lower("value").alias("_written"), F.struct(F.lit(0).alias("by"), "priority", "value").alias("rank"),
+                         F.lit(True).alias("known"))
+    names = names.unionAll(fixes.select(F.lower("alias"), F.struct(F.lit(1), "priority", "value"),
+                                        F.coalesce("known", F.lit(False))))
+    best = F.min_by(F.struct("rank.value", "known"), "rank").alias("best")
+    return names.groupBy("_written").agg(best).select("_written", F.col("best.value").alias("_value"),
+                                                      F.col("best.known").alias("_known"))
+
+
+def resolve_fields(df: DataFrame, specs: list[FieldSpec], values: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Replace the fields that name a lexicon by what they stand for there, and add ``<name>_in_lexicon`` for each.
+
+    Texts that the lexicon does not know stay as they are.
+    """
+    for spec in specs:
+        if spec.lexicon:
+            names = lexicon_names(values, aliases, spec.lexicon)
+            joined = df.join(names, F.lower(F.col(spec.name)) == F.col("_written"), "left")
+            df = (joined.withColumn(spec.name, F.coalesce("_value", spec.name))
+                  .withColumn(spec.name + "_in_lexicon", F.coalesce("_known", F.lit(False)))
+                  .drop("_written", "_value", "_known"))
+    return df
+
+
 # Distance driven: the label and unit shapes written on sheets, in the order they are tried.
 DISTANCE = FieldSpec(
     name="distance",
@@ -134,3 +170,5 @@ INVOICE_AMOUNT = FieldSpec(
     dtype="double", low=0.0, remove=",",
 )
 INVOICE_SPECS = [INVOICE_NUMBER, INVOICE_AMOUNT]
+INVOICE_CUSTOMER = FieldSpec(name="customer", rules=(FieldRule(r"(?i)Bill To:?[ \t]*([^\n]*)"),), required=True,
+                             lexicon="location")

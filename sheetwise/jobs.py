@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.operators import documents, exports, header, lexicon_jobs, lookups, recognitions
-from sheetwise.plans import entries, run, visits
+from sheetwise.plans import entries, reports, run, visits
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources import images
 from sheetwise.sources.lexicon import load_lexicon
@@ -106,6 +106,11 @@ def extract_invoice_fields(spark: SparkSession, root: str) -> DataFrame:
     return documents.extract_invoice_fields(current_documents(spark, root))
 
 
+def invoice_totals_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    return documents.invoice_totals_by_customer(current_documents(spark, root), read_table(spark, root, "lexicon_values"),
+                                                read_table(spark, root, "lexicon_aliases"))
+
+
 # --- lookups ------------------------------------------------------------------------------------------------
 
 def alias_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -214,6 +219,30 @@ def build_visit_report(spark: SparkSession, root: str) -> DataFrame:
     return exports.build_visit_report(export_files(spark, root))
 
 
+def report_folder(spark: SparkSession, name: str) -> str:
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def convert_exports_by_name(spark: SparkSession, root: str, name: str | None = None, latest: bool = False,
+                            pattern: str | None = None) -> DataFrame:
+    """Convert one export, the newest, or all that hold ``pattern`` in their names (by default ``driver_logs``)."""
+    by_default = "driver_logs" if name is None and not latest else None
+    chosen = reports.choose_exports(export_files(spark, root), name, latest, pattern or by_default)
+    return reports.convert_exports(chosen, report_folder(spark, "converted"))
+
+
+def write_entries_csv(spark: SparkSession, root: str) -> DataFrame:
+    return reports.write_entries_csv(convert_result_exports(spark, root), report_folder(spark, "entries-csv"))
+
+
+def write_entry_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.write_entry_report(export_files(spark, root), report_folder(spark, "entry-report"))
+
+
+def write_visit_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.write_visit_report(export_files(spark, root), report_folder(spark, "visit-report"))
+
+
 def audit_driver_names(spark: SparkSession, root: str) -> DataFrame:
     return exports.audit_driver_names(convert_result_exports(spark, root))
 

@@ -93,6 +93,14 @@ def extract_invoice_fields(docs: DataFrame, specs: list[fields.FieldSpec] | None
     return out.select("image_id", *[s.name for s in specs])
 
 
+def invoice_totals_by_customer(docs: DataFrame, values: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Number and total amount of the invoices of each customer, with customers resolved through the lexicon tables."""
+    specs = [*fields.INVOICE_SPECS, fields.INVOICE_CUSTOMER]
+    read = fields.resolve_fields(extract_invoice_fields(docs, specs), specs, values, aliases)
+    return read.groupBy("customer").agg(F.max("customer_in_lexicon").alias("in_lexicon"), F.count(F.lit(1)).alias("invoices"),
+                                        F.sum("amount").alias("amount"))
+
+
 # Block boundaries when a document holds no date: lines naming a driver.
 _DRIVER_LINE = r"(?imdU)^(?=[^\n]*\b(?:driver|name)\b)"
 # A line that begins with a driver or date label.

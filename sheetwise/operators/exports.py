@@ -140,20 +140,21 @@ def accepted_results(files: DataFrame) -> DataFrame:
     return _parsed_results(files).filter(F.col("reason").isNull()).select("export_name", "path", "env")
 
 
-def flat_entries(files: DataFrame, with_positions: bool = False) -> DataFrame:
+def flat_entries(files: DataFrame, with_positions: bool = False, with_path: bool = False) -> DataFrame:
     """One row per entry of every accepted results file, with the document's fields repeated.
 
     A missing entry field is null; a missing status is ``success``; a log date that is not ISO is null.
-    Placeholder entries are kept. ``with_positions`` adds ``result_no`` and ``entry_no`` (1-based).
+    Placeholder entries are kept. ``with_positions`` adds ``result_no`` and ``entry_no`` (1-based), ``with_path`` the
+    file's ``path``.
     """
     # Rejected files are dropped by exploding a null list and filtering above the explode: a filter on the
     # reason, or the size filter Spark infers for a plain explode, would be pushed under the JSON parse and
     # parse every file twice.
     results = F.when(F.col("reason").isNull(), F.col("env.results"))
     docs = (_parsed_results(files)
-            .select("export_name", F.posexplode_outer(results).alias("result_pos", "r"))
+            .select("path", "export_name", F.posexplode_outer(results).alias("result_pos", "r"))
             .filter(F.col("result_pos").isNotNull()))
-    rows = (docs.select("export_name", "result_pos", "r", F.posexplode_outer("r.entries").alias("entry_pos", "e"))
+    rows = (docs.select("path", "export_name", "result_pos", "r", F.posexplode_outer("r.entries").alias("entry_pos", "e"))
             .filter(F.col("entry_pos").isNotNull()))
     cols = {
         "source_file": F.col("r.source_file"),
@@ -177,7 +178,7 @@ def flat_entries(files: DataFrame, with_positions: bool = False) -> DataFrame:
     if with_positions:
         out += [(F.col("result_pos") + 1).cast("int").alias("result_no"),
                 (F.col("entry_pos") + 1).cast("int").alias("entry_no")]
-    return rows.select(*out)
+    return rows.select(*out, "path") if with_path else rows.select(*out)
 
 
 def convert_result_exports(files: DataFrame) -> DataFrame:
@@ -185,8 +186,8 @@ def convert_result_exports(files: DataFrame) -> DataFrame:
     return flat_entries(files)
 
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "escape": '"', "emptyValue": "",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "lineSep": "\n", "quote": '"', "escape": '"', "emptyValue": "",
+               "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_converted_exports(files: DataFrame, out_dir: str) -> None:
@@ -330,7 +331,7 @@ def build_visit_report(files: DataFrame) -> DataFrame:
     return head.unionByName(counts)
 
 
-def write_visit_report(files: DataFrame, out_dir: str) -> None:
+def write_visit_report_csv(files: DataFrame, out_dir: str) -> None:
     """Write the newest visits file's flat detail (11 columns) and its summary report side by side."""
     newest = latest_export(files).filter(F.col("kind") == "visits").select("path")
     detail = read_visits_json(files.join(newest, "path", "left_semi")).select(*FLAT_VISIT_COLUMNS)

@@ -37,7 +37,7 @@ def test_visit_report_round_trip(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     files = read_table(spark, root, "export_files")
     out = fresh_dir()
-    exports.write_visit_report(files, out)
+    exports.write_visit_report_csv(files, out)
     detail = spark.read.option("header", True).csv(f"{out}/detail")
     assert detail.columns == exports.FLAT_VISIT_COLUMNS
     newest = [r["path"] for r in jobs.latest_export(spark, root).collect() if r["kind"] == "visits"]
