@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import Column, functions as F
 
+from sheetwise.functions import text as tx
+
 # English month names; a month may be written as its three-letter abbreviation or in full.
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
                "October", "November", "December"]
@@ -44,11 +46,12 @@ def safe_date(year: Column, month: Column, day: Column) -> Column:
 def _format_date(text: Column, index: int, ignore_case: bool) -> Column:
     pattern = format_regex(index, ignore_case)
     yi, mi, di = DATE_FORMATS[index][2]
-    year = F.regexp_extract(text, pattern, yi)
-    month_raw = F.regexp_extract(text, pattern, mi)
-    month = month_number(month_raw) if index >= 2 else month_raw
-    day = F.regexp_extract(text, pattern, di)
-    return F.when(F.regexp_extract(text, pattern, 0) != "", safe_date(year, month, day))
+
+    def date(found: Column) -> Column:
+        year, month, day = [F.regexp_extract(found, pattern, g) for g in (yi, mi, di)]
+        return F.when(found != "", safe_date(year, month_number(month) if index >= 2 else month, day))
+
+    return tx.once(F.regexp_extract(text, pattern, 0), date)
 
 
 def find_log_date(text: Column, formats: int = 4, ignore_case: bool = True) -> Column:
@@ -96,8 +99,11 @@ FORM_DATE_REGEX = r"(?i)date\s*:?\s*([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})
 
 def labelled_date(text: Column, day_first: bool | Column = False) -> Column:
     """The numeric date after the first ``Date`` label followed by one, else null."""
-    parts = [F.regexp_extract(text, FORM_DATE_REGEX, g) for g in (1, 2, 3)]
-    return F.when(parts[0] != "", numeric_date(*parts, day_first=day_first))
+    def date(found: Column) -> Column:
+        parts = [F.regexp_extract(found, FORM_DATE_REGEX, g) for g in (1, 2, 3)]
+        return F.when(found != "", numeric_date(*parts, day_first=day_first))
+
+    return tx.once(F.regexp_extract(text, FORM_DATE_REGEX, 0), date)
 
 
 # A labelled date that begins with the year.

@@ -42,32 +42,31 @@ class FieldSpec:
 
 
 def rule_value(text: Column, spec: FieldSpec, rule: FieldRule) -> Column:
-    """The value read by one rule: its first match, cast and range-checked, else null."""
-    matched = F.regexp_extract(text, rule.pattern, 0) != ""
+    """What one rule reads: struct of ``value`` (its first match, cast) and ``unit``, null if it is missing or out of range."""
     raw = F.regexp_extract(text, rule.pattern, 1)
     if spec.remove:
         raw = F.regexp_replace(raw, spec.remove, "")
-    if spec.dtype == "string":
-        raw = tx.collapse_whitespace(raw) if spec.lexicon else raw
-        value = F.when(raw != "", raw)
-    else:
-        value = raw.try_cast(spec.dtype)
-    ok = matched & value.isNotNull()
-    if spec.low is not None:
-        ok = ok & (value >= F.lit(spec.low))
-    if spec.high is not None:
-        ok = ok & (value <= F.lit(spec.high))
-    return F.when(ok, value)
+    if spec.lexicon:
+        raw = tx.collapse_whitespace(raw)
 
+    def checked(value: Column) -> Column:
+        ok = value != "" if spec.dtype == "string" else value.isNotNull()
+        if spec.low is not None:
+            ok = ok & (value >= F.lit(spec.low))
+        if spec.high is not None:
+            ok = ok & (value <= F.lit(spec.high))
+        return F.when(ok, F.struct(value.alias("value"), F.lit(rule.unit).cast("string").alias("unit")))
 
-def field_value(text: Column, spec: FieldSpec) -> Column:
-    """The first in-range value over the spec's rules, in rule order."""
+    return tx.once(raw if spec.dtype == "string" else raw.try_cast(spec.dtype), checked)
+
+
+def field_match(text: Column, spec: FieldSpec) -> Column:
+    """The first in-range value over the spec's rules, in rule order, with the unit of the rule that supplied it."""
     return F.coalesce(*[rule_value(text, spec, r) for r in spec.rules])
 
 
-def field_unit(text: Column, spec: FieldSpec) -> Column:
-    """The unit of the rule that supplied the value, null when there is no value."""
-    return F.coalesce(*[F.when(rule_value(text, spec, r).isNotNull(), F.lit(r.unit)) for r in spec.rules])
+def field_value(text: Column, spec: FieldSpec) -> Column:
+    return field_match(text, spec)["value"]
 
 
 def field_confidence(value: Column, spec: FieldSpec) -> Column:
@@ -84,9 +83,10 @@ def apply_specs(df: DataFrame, text_col: str, specs: list[FieldSpec], prefix: st
     text = F.col(text_col)
     out = df
     for spec in specs:
-        out = out.withColumn(prefix + spec.name, field_value(text, spec))
+        out = out.withColumn("_match", field_match(text, spec)).withColumn(prefix + spec.name, F.col("_match.value"))
         if spec.unit_field:
-            out = out.withColumn(prefix + spec.name + "_unit", field_unit(text, spec))
+            out = out.withColumn(prefix + spec.name + "_unit", F.col("_match.unit"))
+        out = out.drop("_match")
     required = [F.col(prefix + s.name).isNotNull() for s in specs if s.required]
     for cond in required:
         out = out.filter(cond)

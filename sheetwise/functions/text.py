@@ -6,6 +6,8 @@ whole-stage code generation and never call Python per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, functions as F
 
 # Any Unicode whitespace character (tab, CR, LF, no-break space, ...). A byte-order mark is not whitespace.
@@ -56,3 +58,8 @@ def lines_of(col: Column) -> Column:
 
 def null_if_empty(col: Column) -> Column:
     return F.when(col != "", col)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

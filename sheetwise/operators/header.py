@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from sheetwise.functions import lexmatch, similarity, text as tx, times
+from sheetwise.functions import similarity, text as tx, times
 from sheetwise.sources.lexicon import Lexicon
 
 PERSON_THRESHOLD = 80
@@ -39,18 +39,6 @@ ROUTE_START = r"(?iU)(?<!work[ \t])\b(?:start|from)\b(?![ \t]*time)(?:[ \t]+loca
 ROUTE_END = r"(?iU)(?<!work[ \t])\b(?:end|to)\b(?![ \t]*time)(?:[ \t]+location)?[ \t]*:?[ \t]*([\p{L}0-9 ,.\-]{5,50})"
 
 
-def best_candidate(df: DataFrame, candidates: Column, choices, threshold: int, partial: bool = False,
-                   name: str = "best") -> DataFrame:
-    """Add struct ``name`` = (value, score, pos, cand): the candidate with the highest passing score.
-
-    Ties go to the earliest candidate. Rows with no passing candidate get a null struct. Candidates are
-    trimmed and scored inside the row's own task (a string repeated within a task is scored once), so the
-    extraction stays a map-only stage.
-    """
-    return df.withColumn(name, similarity.best_candidate(F.transform(candidates, tx.strip_whitespace), choices, threshold,
-                                                         partial))
-
-
 def driver_candidates(text: Column) -> Column:
     labelled = F.filter(F.transform(F.regexp_extract_all(text, F.lit(DRIVER_LABELLED), 1), tx.strip_whitespace),
                         lambda c: F.size(F.split(c, " +")) >= 2)
@@ -58,33 +46,50 @@ def driver_candidates(text: Column) -> Column:
     return F.concat(labelled, pairs)
 
 
-def extract_driver(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
-                   threshold: int = PERSON_THRESHOLD, needed: Column | None = None) -> DataFrame:
+def _trimmed(candidates: Column) -> Column:
+    return F.transform(candidates, tx.strip_whitespace)
+
+
+def driver_text(text: Column) -> Column:
+    """The text in which a driver is searched: without the labourer's line."""
+    return F.regexp_replace(text, LABOURER_LINE, "")
+
+
+def driver_search(text: Column, lexicon: Lexicon, threshold: int = PERSON_THRESHOLD) -> Column:
+    """The known driver that a block names, if any (see ``similarity.find_name``)."""
+    text = driver_text(text)
+    return similarity.find_name(text, _trimmed(driver_candidates(text)), lexicon.mistakes("person", non_empty=True), True,
+                                lexicon.known("person"), threshold)
+
+
+def driver_columns(df: DataFrame, found: str, text: Column) -> DataFrame:
+    """``driver_name``, ``driver_confidence`` and ``driver_method`` from the result ``found`` of ``driver_search``."""
+    fallback = F.get(F.filter(_trimmed(F.regexp_extract_all(driver_text(text), F.lit(DRIVER_LABELLED), 1)),
+                              lambda c: F.length(c).between(5, 30) & c.rlike(r"^[\p{L} ]+$")), 0)
+    return _named(df.withColumn("_raw", F.when(F.col(found).isNull(), tx.title_case(fallback))), found, "driver_name",
+                  "driver", DRIVER_FALLBACK_CONFIDENCE)
+
+
+def _named(df: DataFrame, found: str, name: str, prefix: str, fallback: float) -> DataFrame:
+    """Value, confidence and method of a name: as found, else ``_raw``, which is dropped."""
+    method = F.col(f"{found}.method")
+    return df.withColumns({
+        name: F.coalesce(f"{found}.value", "_raw"),
+        f"{prefix}_confidence": F.when(method == "alias", F.lit(ALIAS_CONFIDENCE))
+        .when(method == "fuzzy", F.col(f"{found}.score") / 100.0)
+        .when(F.col("_raw").isNotNull(), F.lit(fallback)).otherwise(F.lit(0.0)),
+        f"{prefix}_method": F.coalesce(method, F.when(F.col("_raw").isNotNull(), F.lit("fallback")))}).drop("_raw", found)
+
+
+def extract_driver(df: DataFrame, lexicon: Lexicon, text_col: str = "text", threshold: int = PERSON_THRESHOLD) -> DataFrame:
     """Driver of a block: known mistake (0.95), else best candidate at ``threshold`` (score / 100), else the
     first letters-only labelled candidate of 5 to 30 characters, title-cased (0.3).
 
-    Adds ``driver_name``, ``driver_confidence`` and ``driver_method`` (alias, fuzzy, fallback or null).
-    Rows where ``needed`` is not true are not searched and get no driver. A labourer's line is left out.
+    Adds ``driver_name``, ``driver_confidence`` and ``driver_method`` (alias, fuzzy, fallback or null). A labourer's
+    line is left out.
     """
-    text = F.regexp_replace(F.col(text_col) if needed is None else F.when(needed, F.col(text_col)), LABOURER_LINE, "")
-    alias = lexmatch.first_contained(text, lexicon.mistakes("person", non_empty=True), ignore_case=True)
-    base = df.withColumn("_dcands", driver_candidates(text)).withColumn("_dalias", alias["value"])
-    scored = best_candidate(base, F.when(F.col("_dalias").isNull(), F.col("_dcands")),
-                            lexicon.known("person"), threshold, name="_dbest")
-    fallback = F.get(F.filter(F.transform(F.regexp_extract_all(text, F.lit(DRIVER_LABELLED), 1), tx.strip_whitespace),
-                              lambda c: F.length(c).between(5, 30) & c.rlike(r"^[\p{L} ]+$")), 0)
-    return (scored
-            .withColumn("driver_name", F.coalesce(F.col("_dalias"), F.col("_dbest.value"), tx.title_case(fallback)))
-            .withColumn("driver_confidence",
-                        F.when(F.col("_dalias").isNotNull(), F.lit(ALIAS_CONFIDENCE))
-                        .when(F.col("_dbest").isNotNull(), F.col("_dbest.score") / 100.0)
-                        .when(fallback.isNotNull(), F.lit(DRIVER_FALLBACK_CONFIDENCE))
-                        .otherwise(F.lit(0.0)))
-            .withColumn("driver_method",
-                        F.when(F.col("_dalias").isNotNull(), F.lit("alias"))
-                        .when(F.col("_dbest").isNotNull(), F.lit("fuzzy"))
-                        .when(fallback.isNotNull(), F.lit("fallback")))
-            .drop("_dcands", "_dalias", "_dbest"))
+    text = F.col(text_col)
+    return driver_columns(df.withColumn("_driver", driver_search(text, lexicon, threshold)), "_driver", text)
 
 
 def vehicle_candidates(text: Column) -> Column:
@@ -93,29 +98,51 @@ def vehicle_candidates(text: Column) -> Column:
     return F.transform(F.concat(labelled, bare), lambda c: F.upper(c))
 
 
+def vehicle_search(text: Column, lexicon: Lexicon, threshold: int = VEHICLE_THRESHOLD) -> Column:
+    """The known vehicle that a block names, if any; known mistakes respect case."""
+    return similarity.find_name(text, vehicle_candidates(text), lexicon.mistakes("vehicle", non_empty=True), False,
+                                lexicon.known("vehicle"), threshold)
+
+
+def vehicle_columns(df: DataFrame, found: str, text: Column) -> DataFrame:
+    """``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method`` from the result ``found`` of ``vehicle_search``."""
+    first = F.get(vehicle_candidates(text), 0)
+    return _named(df.withColumn("_raw", F.when(F.col(found).isNull(), first)), found, "vehicle_id", "vehicle",
+                  VEHICLE_FALLBACK_CONFIDENCE)
+
+
 def extract_vehicle(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
-                    threshold: int = VEHICLE_THRESHOLD, needed: Column | None = None) -> DataFrame:
+                    threshold: int = VEHICLE_THRESHOLD) -> DataFrame:
     """Vehicle id of a block: known mistake, exact case (0.95), else best candidate at ``threshold``, else the
-    first candidate (0.4). Adds ``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method``. Rows where
-    ``needed`` is not true are not searched and get no vehicle."""
-    text = F.col(text_col) if needed is None else F.when(needed, F.col(text_col))
-    alias = lexmatch.first_contained(text, lexicon.mistakes("vehicle", non_empty=True), ignore_case=False)
-    base = df.withColumn("_vcands", vehicle_candidates(text)).withColumn("_valias", alias["value"])
-    scored = best_candidate(base, F.when(F.col("_valias").isNull(), F.col("_vcands")),
-                            lexicon.known("vehicle"), threshold, name="_vbest")
-    first = F.get(F.col("_vcands"), 0)
-    return (scored
-            .withColumn("vehicle_id", F.coalesce(F.col("_valias"), F.col("_vbest.value"), first))
-            .withColumn("vehicle_confidence",
-                        F.when(F.col("_valias").isNotNull(), F.lit(ALIAS_CONFIDENCE))
-                        .when(F.col("_vbest").isNotNull(), F.col("_vbest.score") / 100.0)
-                        .when(first.isNotNull(), F.lit(VEHICLE_FALLBACK_CONFIDENCE))
-                        .otherwise(F.lit(0.0)))
-            .withColumn("vehicle_method",
-                        F.when(F.col("_valias").isNotNull(), F.lit("alias"))
-                        .when(F.col("_vbest").isNotNull(), F.lit("fuzzy"))
-                        .when(first.isNotNull(), F.lit("fallback")))
-            .drop("_vcands", "_valias", "_vbest"))
+    first candidate (0.4). Adds ``vehicle_id``, ``vehicle_confidence`` and ``vehicle_method``."""
+    text = F.col(text_col)
+    return vehicle_columns(df.withColumn("_vehicle", vehicle_search(text, lexicon, threshold)), "_vehicle", text)
+
+
+def route_place(text: Column, label: str) -> Column:
+    """The place written after a route label, or null."""
+    return tx.once(tx.strip_whitespace(F.regexp_extract(text, label, 1)), lambda p: F.when(p != "", p))
+
+
+def place_search(text: Column, label: str, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
+    """The known location that is closest to the place after a route label."""
+    return similarity.best_match(route_place(text, label), lexicon.known("location"), True, threshold, report_all=False)
+
+
+def route_columns(df: DataFrame, start: str, end: str, text: Column) -> DataFrame:
+    """``start_location``, ``end_location`` and ``route_confidence`` from two results of ``place_search``."""
+    df = df.withColumns({"_rstart": route_place(text, ROUTE_START), "_rend": route_place(text, ROUTE_END)})
+
+    def confidence(raw: str, found: str) -> Column:
+        return (F.when(F.col(f"{found}.value").isNotNull(), F.col(f"{found}.score") / 100.0)
+                .when(F.col(raw).isNotNull(), F.lit(RAW_PLACE_CONFIDENCE)))
+
+    both = F.array_compact(F.array(confidence("_rstart", start), confidence("_rend", end)))
+    mean = tx.once(both, lambda c: F.when(F.size(c) > 0, F.aggregate(c, F.lit(0.0), lambda a, x: a + x) / F.size(c))
+                   .otherwise(F.lit(0.0)))
+    return df.withColumns({"start_location": F.coalesce(f"{start}.value", "_rstart"),
+                           "end_location": F.coalesce(f"{end}.value", "_rend"),
+                           "route_confidence": mean}).drop("_rstart", "_rend", start, end)
 
 
 def extract_route(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
@@ -124,30 +151,9 @@ def extract_route(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
     best-substring similarity (confidence score / 100) or kept raw (0.3). ``route_confidence`` is the mean of
     the places found, 0 with none."""
     text = F.col(text_col)
-    start = tx.strip_whitespace(F.regexp_extract(text, ROUTE_START, 1))
-    end = tx.strip_whitespace(F.regexp_extract(text, ROUTE_END, 1))
-    base = (df.withColumn("_rstart", F.when(start != "", start))
-            .withColumn("_rend", F.when(end != "", end)))
-    choices = lexicon.known("location")
-    start_m = similarity.best_match(F.col("_rstart"), choices, True, threshold, report_all=False)
-    end_m = similarity.best_match(F.col("_rend"), choices, True, threshold, report_all=False)
-    out = (base.withColumn("_sm", F.when(F.col("_rstart").isNotNull(), start_m))
-           .withColumn("_em", F.when(F.col("_rend").isNotNull(), end_m))
-           .withColumn("_sv", F.col("_sm.value")).withColumn("_ss", F.col("_sm.score"))
-           .withColumn("_ev", F.col("_em.value")).withColumn("_es", F.col("_em.score"))
-           .drop("_sm", "_em"))
-
-    def conf(raw: str, value: str, score: str) -> Column:
-        return (F.when(F.col(value).isNotNull(), F.col(score) / 100.0)
-                .when(F.col(raw).isNotNull(), F.lit(RAW_PLACE_CONFIDENCE)))
-
-    sc, ec = conf("_rstart", "_sv", "_ss"), conf("_rend", "_ev", "_es")
-    n = sc.isNotNull().cast("int") + ec.isNotNull().cast("int")
-    return (out.withColumn("start_location", F.coalesce(F.col("_sv"), F.col("_rstart")))
-            .withColumn("end_location", F.coalesce(F.col("_ev"), F.col("_rend")))
-            .withColumn("route_confidence", F.when(n > 0, (F.coalesce(sc, F.lit(0.0)) + F.coalesce(ec, F.lit(0.0))) / n)
-                        .otherwise(F.lit(0.0)))
-            .drop("_rstart", "_rend", "_sv", "_ss", "_ev", "_es"))
+    found = df.withColumns({"_start": place_search(text, ROUTE_START, lexicon, threshold),
+                            "_end": place_search(text, ROUTE_END, lexicon, threshold)})
+    return route_columns(found, "_start", "_end", text)
 
 
 def extract_shift_times(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -65,6 +65,8 @@ def pair_by_position(docs: DataFrame, lexicon: Lexicon, text_col: str = "text")
 # Fuzzy matching on distinct candidates
 
 
+PLACED = "location string, category string", pa.struct([("location", pa.string()), ("category", pa.string())])
+
 # Lexicon rows compared in one task.
 VALUES_PER_TASK = 50_000
 
@@ -133,6 +135,23 @@ def resolved_location(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_T
     return similarity.resolve(raw, lexicon.mistakes("location"), lexicon.known("location"), True, threshold)
 
 
+def placed(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
+    """Struct of ``location``, the raw place resolved or as written, and its ``category``, ``Other`` if it has none."""
+    aliases, choices, categories = lexicon.mistakes("location"), lexicon.known("location"), lexicon.categories
+
+    def make():
+        find = similarity.resolver(aliases, choices, True, threshold)
+
+        def place(text: str | None) -> dict | None:
+            found = find(text)
+            location = found["value"] if found else text
+            return {"location": location, "category": categories.get(location, "Other")}
+
+        return place
+
+    return lexmatch.computed(make, PLACED, raw)
+
+
 def resolved_person(raw: Column, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> Column:
     """The person that a written name stands for: known mistake with a correction, else best person, else null."""
     return similarity.resolve(raw, lexicon.mistakes("person", non_empty=True), lexicon.known("person"), False, threshold)
@@ -185,8 +204,3 @@ def categorize_locations(locations: DataFrame, categories: DataFrame) -> DataFra
     base = locations.select("location").filter(F.col("location").isNotNull()).distinct()
     return (base.join(broadcast_if_small(cats), "location", "left")
             .select("location", F.coalesce(F.col("category"), F.lit("Other")).alias("category")))
-
-
-def category_of(location, lexicon: Lexicon):
-    """Column expression for the category of a location using the collected lexicon, ``Other`` if none."""
-    return F.coalesce(lexmatch.exact_value(location, list(lexicon.categories.items())), F.lit("Other"))

@@ -11,16 +11,18 @@ def latest_recognitions(attempts: DataFrame) -> DataFrame:
     """One current row per image: the attempt with the latest ``recognized_at``, ties to the higher attempt.
 
     Failed attempts are candidates too, so a later failure replaces an earlier success. Identical repeated
-    deliveries collapse. ``max_by`` is a declarative aggregate, so each task reduces its rows before the
-    shuffle on ``image_id`` (a retried image never holds more than a handful of rows). Re-running the job on
-    its own output, or on input with repeated rows, gives the same rows.
+    deliveries collapse. A retried image never holds more than a handful of rows, so they are dealt out by image first.
+    The number of partitions is set because parsing texts takes long for their size, and adaptive execution, which goes by
+    size, would leave it to a few tasks. Re-running the job on its own output, or on input with repeated rows, gives the
+    same rows.
     """
+    partitions = int(attempts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [c for c in RECOGNITION_COLUMNS if c != "image_id"]
     order = F.struct(F.col("recognized_at"), F.coalesce(F.col("attempt"), F.lit(0)).alias("attempt"))
     if "attempt" not in attempts.columns:
         order = F.struct(F.col("recognized_at"), F.lit(0).alias("attempt"))
     best = F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("best")
-    return (attempts.groupBy("image_id").agg(best)
+    return (attempts.repartition(partitions, "image_id").groupBy("image_id").agg(best)
             .select("image_id", *[F.col("best." + c).alias(c) for c in cols]))
 
 

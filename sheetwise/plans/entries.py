@@ -71,29 +71,34 @@ def blocks(docs: DataFrame, profile: Profile = SCORED, keep_empty: bool = False)
                       clean_lines(F.col("raw"), profile.repair_digits).alias("text"))
 
 
-def labourers(blocks_df: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``labor_name`` per block: the value after a labourer label, resolved against the person lexicon."""
-    raw = tx.strip_whitespace(F.regexp_extract(F.col("text"), LABOR_VALUE, 1))
-    return blocks_df.withColumn("labor_name", lookups.person_name(F.when(raw != "", raw), lexicon))
+def labourer_text(text: Column) -> Column:
+    """What is written after a labourer label, or null."""
+    return tx.once(tx.strip_whitespace(F.regexp_extract(text, LABOR_VALUE, 1)), lambda raw: F.when(raw != "", raw))
 
 
 def extract_fields(blocks_df: DataFrame, lexicon: Lexicon, as_of: dt.date, profile: Profile = SCORED) -> DataFrame:
     """All entry fields of each block with their confidences."""
     text = F.col("text")
-    out = header.extract_driver(blocks_df, lexicon, threshold=profile.person_threshold)
-    out = header.extract_vehicle(out, lexicon)
-    out = header.extract_route(out, lexicon)
+    # All names are looked up in one step, so each block goes to Python once.
+    out = blocks_df.withColumns({
+        "_driver": header.driver_search(text, lexicon, profile.person_threshold),
+        "_vehicle": header.vehicle_search(text, lexicon),
+        "_start": header.place_search(text, header.ROUTE_START, lexicon),
+        "_end": header.place_search(text, header.ROUTE_END, lexicon),
+        "labor_name": lookups.person_name(labourer_text(text), lexicon)})
+    out = header.driver_columns(out, "_driver", text)
+    out = header.vehicle_columns(out, "_vehicle", text)
+    out = header.route_columns(out, "_start", "_end", text)
     out = header.extract_shift_times(out) if profile.scored else _basic_times(out)
     log_date = dates.written_date(text, F.col("day_first"), profile.date_formats)
     out = (out.withColumn("log_date", log_date)
            .withColumn("date_confidence", dates.date_confidence(F.col("log_date"), as_of)))
     out = fields.apply_specs(out, "text", [fields.DISTANCE, fields.FUEL])
-    out = (out.withColumnRenamed("distance", "miles_driven")
+    return (out.withColumnRenamed("distance", "miles_driven")
            .withColumnRenamed("fuel", "fuel_used")
            .withColumn("distance_confidence", fields.field_confidence(F.col("miles_driven"), fields.DISTANCE))
            .withColumn("fuel_confidence", fields.field_confidence(F.col("fuel_used"), fields.FUEL))
            .withColumn("notes", tx.strip_whitespace(fields.field_value(text, fields.NOTES))))
-    return labourers(out, lexicon)
 
 
 def _basic_times(df: DataFrame) -> DataFrame:

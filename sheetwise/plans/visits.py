@@ -208,23 +208,21 @@ def visit_headers(routed: DataFrame, lexicon: Lexicon) -> DataFrame:
     All finders run in one pass over all documents.
     """
     extra = [c for c in ("stops",) if c in routed.columns]
-    base = (routed.select("image_id", "source_file", "text", "method", *extra)
-            .withColumn("form_driver", _resolved_person(FORM_DRIVER, lexicon, only=F.col("method") == "form"))
-            .withColumn("labor_name", _resolved_person([LABOR_VALUE], lexicon)))
-    is_form = F.col("method") == "form"
-    vraw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in FORM_VEHICLE])
-    form_vehicle = _exact_vehicle(tx.normalize_vehicle_id(vraw), lexicon)
+    is_form, text = F.col("method") == "form", F.col("text")
+    vehicle = F.when(is_form, F.coalesce(*[_nonempty(F.regexp_extract(text, p, 1)) for p in FORM_VEHICLE]))
+    base = routed.select("image_id", "source_file", "text", "method", *extra).withColumns({
+        "_form_driver": _resolved_person(FORM_DRIVER, lexicon, only=is_form),
+        "labor_name": _resolved_person([LABOR_VALUE], lexicon),
+        "_form_vehicle": _exact_vehicle(tx.normalize_vehicle_id(vehicle), lexicon)})
     # The free-text finders run only where the form header leaves the field open.
-    base = base.withColumn("_form_vehicle", F.when(is_form, form_vehicle))
-    free = header.extract_vehicle(
-        header.extract_driver(base, lexicon, needed=~is_form | F.col("form_driver").isNull()),
-        lexicon, needed=~is_form | F.col("_form_vehicle").isNull())
-    return (free
-            .select("image_id", "source_file", "method", *extra,
-                    F.coalesce(F.when(is_form, F.col("form_driver")), F.col("driver_name")).alias("driver_name"),
-                    "labor_name",
-                    F.coalesce(F.col("_form_vehicle"), F.col("vehicle_id")).alias("vehicle_id"),
-                    dates.written_date(F.col("text"), dates.writes_day_first(F.col("text"))).alias("log_date")))
+    driver_text, vehicle_text = F.when(F.col("_form_driver").isNull(), text), F.when(F.col("_form_vehicle").isNull(), text)
+    free = base.withColumns({"_driver": header.driver_search(driver_text, lexicon),
+                             "_vehicle": header.vehicle_search(vehicle_text, lexicon)})
+    free = header.vehicle_columns(header.driver_columns(free, "_driver", driver_text), "_vehicle", vehicle_text)
+    return free.select("image_id", "source_file", "method", *extra,
+                       F.coalesce("_form_driver", "driver_name").alias("driver_name"), "labor_name",
+                       F.coalesce("_form_vehicle", "vehicle_id").alias("vehicle_id"),
+                       dates.written_date(text, dates.writes_day_first(text)).alias("log_date"))
 
 
 def form_header(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -259,15 +257,13 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFra
             .when(method == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
             .otherwise(F.concat(F.lit("Extracted from "), F.col("source_file"), F.lit(" (fallback method)"))))
     name = tx.title_case(F.col("driver_name"))
-    resolved = stops.withColumn("_loc", lookups.resolved_location(F.col("s.place"), lexicon)["value"])
-    location = F.coalesce(F.col("_loc"), F.col("s.place"))
+    resolved = stops.withColumn("_place", lookups.placed(F.col("s.place"), lexicon))
     return resolved.select(
         F.col("source_file").alias("source_image"),
         F.coalesce(F.when(name != "", name), F.lit(UNKNOWN_DRIVER)).alias("driver_name"),
         "labor_name",
         F.coalesce(F.col("log_date"), F.lit(as_of).cast("date")).alias("log_date"),
-        location.alias("location"),
-        lookups.category_of(location, lexicon).alias("location_category"),
+        "_place.location", F.col("_place.category").alias("location_category"),
         times.parse_time(F.col("s.arrival")).alias("arrival_time"),
         times.parse_time(F.col("s.departure")).alias("departure_time"),
         tx.normalize_vehicle_id(F.col("vehicle_id")).alias("vehicle_id"),
