@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sheetwise.session import path_exists
 from sheetwise.sources import images
 
 
@@ -67,8 +68,7 @@ def start_intake(stream: DataFrame, out_path: str, checkpoint: str,
 
 def intake_table(spark: SparkSession, out_path: str) -> DataFrame:
     """The recognised documents written by the intake: the newest row per ``source_path``."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_path)
-    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if not path_exists(spark, out_path):
         return spark.createDataFrame([], images.RECOGNIZED_SCHEMA)  # no batch has come in yet
     rows = spark.read.parquet(out_path)
     cols = ["source_file", "text", "ocr_confidence", "error"]
