@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SYMBOLS = 64
-SPACE, OTHER, END = 0, 1, SYMBOLS - 1
+SPACE, END = 0, SYMBOLS - 1
+#: Letters beyond the commonest are written as two of so many symbols kept for them.
+PAIRED = 16
+NONE = 255
 PIECE = 512
 BATCH_CHARS = 8 << 20
 NEW = np.int32(1 << 30)
 
 
 class Model(NamedTuple):
-    """``codes`` maps code points to symbols; ``moves[i]`` is the automaton of ``langs[i]``, ``bits[i]`` a phrase's cost."""
+    """``codes`` maps code points to pairs of symbols; ``moves[i]`` is the automaton of ``langs[i]``, ``bits[i]`` a phrase's cost."""
 
     langs: list[str]
     codes: np.ndarray
@@ -37,16 +40,28 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _alphabet(texts: list[str]) -> np.ndarray:
-    """A symbol for each of the commonest letters in either case; one for other letters, one for all the rest."""
-    codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000) * np.uint8(OTHER)
-    common = Counter(c for text in texts for c in text.lower() if c.isalpha()).most_common(END - 2)
-    for code, (letter, _) in enumerate(common, start=2):
-        codes[ord(letter)] = code
-        if len(letter.upper()) == 1:
-            codes[ord(letter.upper())] = code
+    """Two symbols for each code point. The commonest letters have one of their own, in either case, and no second.
+
+    All other letters have a pair, chosen by their code point, so that rarer scripts are told apart too. What is no letter
+    is a space.
+    """
+    letters = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+    points = np.arange(0x110000)
+    codes = np.stack([np.where(letters, 1 + points // PAIRED % PAIRED, SPACE), np.where(letters, 1 + points % PAIRED, NONE)],
+                     axis=1).astype(np.uint8)
+    common = Counter(c for text in texts for c in text.lower() if c.isalpha()).most_common(END - 1 - PAIRED)
+    for code, (letter, _) in enumerate(common, start=1 + PAIRED):
+        for form in (letter, letter.upper()):
+            if len(form) == 1:
+                codes[ord(form)] = code, NONE
     return codes
 
 
+def _symbols(codes: np.ndarray, text: str) -> np.ndarray:
+    pairs = codes[_code_points(text)].ravel()
+    return pairs[pairs != NONE]
+
+
 def _automaton(symbols: list[int]) -> np.ndarray:
     """Moves of the suffix automaton. A missing move starts a new phrase: it is marked and goes on from the root."""
     moves, link, length, last = [{}], [-1], [0], 0
@@ -87,21 +102,24 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
         texts_per_lang: int = 64, reference_chars: int = 50_000) -> Model:
     """Learn from a bounded sample: up to ``texts_per_lang`` texts of each language, ``reference_chars`` characters in all.
 
-    Each text gives an equal share at most. Rows without text or language are left out.
+    Each text gives a stretch of an equal share at most, taken from anywhere in it. Rows without text or language are
+    left out.
     """
     share = -(-4 * reference_chars // texts_per_lang)
     labelled = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rank = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
     chosen = (labelled.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
               .withColumn("_rank", rank).filter(F.col("_rank") <= texts_per_lang).select("_id").distinct())
+    spare = F.greatest(F.char_length(text_col) - share, F.lit(0))
+    stretch = F.substring(F.col(text_col), (F.pmod(F.xxhash64(id_col), spare + 1) + 1).cast("int"), F.lit(share))
     rows = (labelled.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"), "left_semi")
-            .select(F.col(lang_col), F.substring(F.col(text_col), 1, share), F.xxhash64(id_col)).collect())
+            .select(F.col(lang_col), stretch, F.xxhash64(id_col)).collect())
     texts: dict[str, str] = {}
     for lang, text, _ in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
         texts[lang] = (texts.get(lang, "") + " " + text)[:reference_chars]
     langs = sorted(texts)
     codes = _alphabet([texts[lang] for lang in langs])
-    return Model(langs, codes, [_automaton(codes[_code_points(texts[lang])].tolist()) for lang in langs],
+    return Model(langs, codes, [_automaton(_symbols(codes, texts[lang]).tolist()) for lang in langs],
                  np.array([np.log2(len(texts[lang]) + 1) for lang in langs]))
 
 
@@ -110,7 +128,7 @@ def phrase_counts(model: Model, texts: list[str]) -> tuple[np.ndarray, np.ndarra
 
     Texts are cut into pieces of ``PIECE`` characters that are parsed on their own; this adds at most one phrase each.
     """
-    symbols = [model.codes[_code_points(t)] for t in texts]
+    symbols = [_symbols(model.codes, t) for t in texts]
     pieces = np.array([max(1, -(-len(s) // PIECE)) for s in symbols])
     first = np.concatenate([[0], np.cumsum(pieces)[:-1]])
     grid = np.full(pieces.sum() * PIECE, END, np.uint8)

@@ -1,10 +1,12 @@
 """Repeated passages, removed wherever they stand.
 
-A passage is a long line, or several lines in a row that have a few words together. From each line the shortest passage
-that begins there is keyed, and the shortest that ends there. Both depend on nothing outside them, so two texts that
-share a run of lines share the keys of passages that cover all of it, whatever stands around it. A passage that occurs
-more than once in the whole collection stays at its first place and goes from all others, once its bytes have been
-compared with the first.
+A text is cut into chunks of lines where a rolling hash over the hashes of the last lines says so. The cuts depend on the
+lines around them only, so texts that share lines are cut alike there, wherever the shared lines stand.
+
+A shared run of lines rarely begins and ends at cuts. So the shortest passages that begin and end at each line are keyed
+too: long lines, or several lines in a row that have a few words together. They cover whatever of a shared run lies
+outside whole chunks. A chunk or passage that occurs more than once in the whole collection stays at its first place and
+goes from all others, once its bytes have been compared with the first.
 """
 
 from __future__ import annotations
@@ -21,12 +23,32 @@ from sheetwise.llm.common import stored
 LONG_LINE = 50
 LEAST_WORDS = 10
 
+#: A chunk ends after a line if the rolling hash over the last ``ROLLED`` lines is divisible by ``CHUNK_LINES``.
+ROLLED = 2
+CHUNK_LINES = 8
+FACTOR = 0x9E3779B97F4A7C15
+
 #: The end of a line and the blank lines after it.
 LINE_END = re.compile(r"\s*(?:\n|\Z)")
 
 
+def chunks(text: str, lines: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the chunks of several lines, with ``LEAST_WORDS`` words, that a text's ``lines`` are cut into."""
+    out, first, words, rolling = [], 0, 0, 0
+    hashes = [xxhash.xxh64_intdigest(text[start:end].encode("utf-8", "surrogatepass")) for start, end, _ in lines]
+    gone = pow(FACTOR, ROLLED, 1 << 64)
+    for at, (_, end, count) in enumerate(lines):
+        rolling = (rolling * FACTOR + hashes[at] - (hashes[at - ROLLED] * gone if at >= ROLLED else 0)) % (1 << 64)
+        words += count
+        if (rolling >> 32) % CHUNK_LINES == 0 or at == len(lines) - 1:
+            if at > first and words >= LEAST_WORDS:
+                out.append((lines[first][0], end))
+            first, words = at + 1, 0
+    return out
+
+
 def passages(text: str) -> list[tuple[int, int]]:
-    """Start and end of the shortest passages of a text, the last line end left out.
+    """Start and end of the chunks and shortest passages of a text, the last line end left out.
 
     A passage is a line of ``LONG_LINE`` words, or several lines that have ``LEAST_WORDS`` words together. Blank lines
     count only between others. Any run of lines that is a passage is covered by the ones listed here that lie in it.
@@ -36,7 +58,7 @@ def passages(text: str) -> list[tuple[int, int]]:
         if count := len(line.split()):
             lines.append((at, at + len(line), count))
         at += len(line) + 1
-    out = []
+    out = chunks(text, lines)
     # All lines before ``first`` begin a passage that has ended; ``words`` counts from ``first`` on.
     first = words = 0
     for last, (_, end, count) in enumerate(lines):
@@ -48,7 +70,7 @@ def passages(text: str) -> list[tuple[int, int]]:
             first += 1
         if 0 < first == before:
             out.append((lines[first - 1][0], end))
-    return out
+    return list(dict.fromkeys(out))
 
 
 def _list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     .filter("_first != _last").select("_key", "_first"), "first-places")
     apart = ((F.struct("_id", "_copy") != F.struct("_first._id", "_first._copy"))
              | (F.col("_start") >= F.col("_first._start") + F.col("_first._length")))
-    repeated = places.join(firsts, "_key").filter(apart).select("_key", "_id", "_copy", "_start")
+    # Written, so that the next join deals the keys anew and can split those that occur everywhere.
+    repeated = stored(places.join(firsts, "_key").filter(apart).select("_key", "_id", "_copy", "_start"), "repeated-places")
     wanted = (firsts.select("_key", "_first.*").groupBy("_id", "_copy")
               .agg(F.collect_list(F.struct("_start", "_length", "_key")).alias("_places")))
     found = stored(texts.join(wanted, ["_id", "_copy"]).select("_text", "_places")

@@ -27,7 +27,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
-    return secret_scan.scan_secrets(_documents(spark, folder))
+    return secret_scan.scan_with_ledger(_documents(spark, folder), scratch_path(spark, f"secret-ledger-{uuid.uuid4().hex}"))
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

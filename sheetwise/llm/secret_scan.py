@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.llm.common import stored
+from sheetwise.session import path_exists
 
 
 class Rule(NamedTuple):
@@ -125,3 +126,16 @@ def scan_secrets(versions: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: s
                  text_col: str = "text") -> DataFrame:
     """Scan a table that no ledger covers yet; one row per input row, as ``findings_by_path`` describes."""
     return findings_by_path(versions, scan_unseen(versions, None, rules, text_col), rules, BASE_RULES, id_col, text_col)
+
+
+def scan_with_ledger(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """Scan what the ledger stored at ``ledger_path`` has not seen, add it there, and sum up the findings of every row.
+
+    The first call starts the ledger. A later one, over the same or more rows, reads only new contents, or all of them for
+    rules that are new; earlier findings come from the ledger. One row per input row, as ``findings_by_path`` describes.
+    """
+    spark = versions.sparkSession
+    ledger = spark.read.parquet(ledger_path) if path_exists(spark, ledger_path) else None
+    scan_unseen(versions, ledger, rules, text_col).write.mode("append").parquet(ledger_path)
+    return findings_by_path(versions, spark.read.parquet(ledger_path), rules, BASE_RULES, id_col, text_col)

@@ -64,22 +64,23 @@ def compare_texts(rows: DataFrame, text_col: str, others: list[str], id_col: str
                   one_in: int = 8) -> DataFrame:
     """Fingerprints of a text and of others in the same row, and how much of the smaller each pair shares.
 
-    Columns: id, fingerprint, and for each of ``others``: <name>_fingerprint and <name>_containment (0 to 1). A
+    Columns: id, fingerprint, sketch (as ``add_sketches`` gives it), and for each of ``others``: <name>_fingerprint and <name>_containment (0 to 1). A
     fingerprint names a sketch by 32 hex digits; equal texts have equal ones. Null counts as the empty text.
     """
     kinds = [f"{name}_fingerprint string, {name}_containment double" for name in others]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, kept = [], []
             for i in range(batch.num_rows):
                 own, *rest = [sketch(column[i].as_py(), one_in) for column in batch.columns[1:]]
+                kept.append(own.view(np.int64))
                 out.append([_name(own), *[x for other in rest for x in (_name(other), containment(own, other))]])
             columns = [pa.array(c) for c in zip(*out)] if out else []
             if columns:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.list_(pa.int64())), *columns], names=names)
 
-    names = ["_id", "fingerprint", *[f"{n}_{x}" for n in others for x in ("fingerprint", "containment")]]
+    names = ["_id", "sketch", "fingerprint", *[f"{n}_{x}" for n in others for x in ("fingerprint", "containment")]]
     kind = rows.schema[id_col].dataType.simpleString()
     return (rows.select(F.col(id_col).alias("_id"), text_col, *others)
-            .mapInArrow(scan, ", ".join([f"_id {kind}, fingerprint string", *kinds])).withColumnRenamed("_id", id_col))
+            .mapInArrow(scan, ", ".join([f"_id {kind}, sketch array<long>, fingerprint string", *kinds])).withColumnRenamed("_id", id_col))

@@ -133,7 +133,7 @@ def test_languages_are_told_apart(spark):
 
 def test_phrase_count_is_greedy():
     moves = language._automaton([2, 3, 2, 4])
-    model = language.Model(["x"], np.array([0] * 97 + [2, 3, 4], np.uint8), [moves], np.ones(1))
+    model = language.Model(["x"], np.array([[c, language.NONE] for c in [0] * 97 + [2, 3, 4]], np.uint8), [moves], np.ones(1))
     # "aba" and "ac" are the longest stretches of "abaac" that occur in "abac".
     assert language.phrase_counts(model, ["abaac"])[0][0, 0] == 1
 
@@ -273,3 +273,55 @@ def test_sketches_estimate_containment(spark):
 def test_folds_use_the_id_as_text(spark):
     rows = spark.range(20).withColumn("f", language.fold(F.col("id"), 4))
     assert all(r["f"] == zlib.crc32(str(r["id"]).encode()) % 4 for r in rows.collect())
+
+
+def test_languages_in_rare_scripts_are_told_apart(spark):
+    rng = random.Random(4)
+    scripts = {"latin": 0x61, "greek": 0x3B1, "cyrillic": 0x430, "armenian": 0x561, "georgian": 0x10D0, "thai": 0xE01}
+    vocabularies = {lang: ["".join(chr(first + rng.randrange(24)) for _ in range(rng.randrange(2, 7))) for _ in range(60)]
+                    for lang, first in scripts.items()}
+    # Two languages that share one of the rarer scripts.
+    vocabularies["thai 2"] = ["".join(chr(0xE01 + rng.randrange(24)) for _ in range(rng.randrange(2, 7))) for _ in range(60)]
+    write = lambda lang: " ".join(rng.choices(vocabularies[lang], k=80))
+    rows = [(i, "  " * 3000 * (i % 2) + write(lang), lang) for i, lang in enumerate([*vocabularies] * 12)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), texts_per_lang=12)
+    held_out = [*vocabularies] * 3
+    got = by_id(language.identify(table(spark, [write(lang) for lang in held_out]), model))
+    assert [got[i]["lang_pred"] for i in range(1, len(held_out) + 1)] == held_out
+
+
+def test_chunks_end_at_the_same_lines_wherever_a_run_stands():
+    rng = random.Random(5)
+    shared = [f"{rng.random()} shared line number {i}" for i in range(200)]
+
+    def cut(before):
+        text = "\n".join(before + shared)
+        spans, at = [], 0
+        for line in text.split("\n"):
+            spans.append((at, at + len(line), len(line.split())))
+            at += len(line) + 1
+        return {text[a:b] for a, b in lines.chunks(text, spans)}
+
+    one, other = cut([]), cut([f"{rng.random()} only here {i}" for i in range(37)])
+    assert len(one) > 10 and len(one - other) <= 1
+
+
+def test_a_second_scan_reads_only_what_the_ledger_lacks(spark, tmp_path):
+    # Invented credentials.
+    docs = table(spark, ["password = abcdefgh1", None, "token: zyxwvuts9", "password = abcdefgh1"])
+    path = str(tmp_path / "ledger")
+    first = sorted(secret_scan.scan_with_ledger(docs.limit(2), path).collect())
+    assert first == sorted(secret_scan.scan_secrets(docs.limit(2)).collect())
+    assert sorted(secret_scan.scan_with_ledger(docs, path).collect()) == sorted(secret_scan.scan_secrets(docs).collect())
+    ledger = spark.read.parquet(path)
+    assert ledger.count() == ledger.select("blob_id").distinct().count() == 3
+
+
+def test_compared_texts_return_sketches_that_can_be_compared_again(spark):
+    rng = random.Random(6)
+    long = " ".join(str(rng.random()) for _ in range(400))
+    rows = table(spark, [long, "", None]).withColumn("other", F.lit(long[:3000]))
+    got = by_id(sketches.compare_texts(rows, "text", ["other"]))
+    assert np.array_equal(np.array(got[1]["sketch"], np.int64).view(np.uint64), sketches.sketch(long))
+    assert got[1]["other_containment"] == sketches.containment(sketches.sketch(long), sketches.sketch(long[:3000])) > 0.9
+    assert got[2]["fingerprint"] == got[3]["fingerprint"] and got[2]["sketch"] == got[3]["sketch"]
