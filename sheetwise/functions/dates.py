@@ -110,9 +110,9 @@ def labelled_date(text: Column, day_first: bool | Column = False) -> Column:
 YEAR_FIRST_REGEX = r"(?i)date\s*:?\s*([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})(?![0-9])"
 
 
-def written_date(text: Column, day_first: Column, formats: int = 4) -> Column:
+def written_date(text: Column, day_first: Column, formats: int = 4, ignore_case: bool = True) -> Column:
     """The date of a sheet: after its ``Date`` label in numbers, the year last or first, else the first one in the text."""
     text = _plain_spaces(text)
     year_first = [F.regexp_extract(text, YEAR_FIRST_REGEX, g) for g in (1, 2, 3)]
     return F.coalesce(labelled_date(text, day_first), F.when(year_first[0] != "", safe_date(*year_first)),
-                      find_log_date(text, formats=formats))
+                      find_log_date(text, formats, ignore_case))

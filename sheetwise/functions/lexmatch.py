@@ -82,6 +82,15 @@ def exact_value(col: Column, mapping: Sequence[tuple[str, str]]) -> Column:
     return computed(lambda: dict(reversed(mapping)).get, STRING, col)
 
 
+def first_known(candidates: Column, values: Sequence[tuple[str, int]]) -> Column:
+    """The first string of an array that is exactly one of the ``(value, priority)`` entries, else null."""
+    def make() -> Callable[[list[str] | None], str | None]:
+        known = {value for value, _ in values}
+        return lambda found: next((c for c in found or [] if c in known), None)
+
+    return computed(make, STRING, candidates)
+
+
 def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) -> Column:
     """Known places mentioned in ``text`` ignoring case, as an array sorted by first offset then priority.
 

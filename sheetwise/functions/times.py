@@ -44,6 +44,7 @@ def find_ampm_times(text: Column) -> Column:
 # Tokens of the shift-time finder. Colon times and hour-only AM/PM times come first in text order; times
 # written with a dot (which also look like decimals) rank after them.
 _COLON_OR_HOUR = (r"(?U)(?<![0-9:.])([0-9]{1,2})(?::([0-9]{2}))?(?![0-9])(?:\s*(AM|PM|am|pm)\b)?")
+_COLON = r"(?U)(?<![0-9:.])([0-9]{1,2}):([0-9]{2})(?![0-9])(?:\s*(AM|PM|am|pm)\b)?"
 _DOTTED = r"(?U)(?<![0-9:.])([0-9]{1,2})\.([0-9]{2})(?![0-9])(?:\s*(AM|PM|am|pm)\b)?"
 
 
@@ -71,6 +72,11 @@ def shift_times(text: Column) -> Column:
     return F.concat(_token_times(text, _COLON_OR_HOUR, True), _token_times(text, _DOTTED, True))
 
 
+def minute_times(text: Column) -> Column:
+    """Every clock time that is written with minutes: those with a colon, then those with a dot."""
+    return F.concat(_token_times(text, _COLON, True), _token_times(text, _DOTTED, True))
+
+
 def shift_time_confidence(times: Column) -> Column:
     n = F.size(times)
     return F.when(n >= 2, F.lit(0.8)).when(n == 1, F.lit(0.6)).otherwise(F.lit(0.0))

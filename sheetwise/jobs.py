@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetwise.operators import documents, exports, header, lexicon_jobs, lookups, recognitions
-from sheetwise.plans import entries, reports, run, visits
+from sheetwise.plans import entries, plain_entries, reports, run, visits
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources import images
 from sheetwise.sources.lexicon import load_lexicon
@@ -302,7 +302,7 @@ def parse_entries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_entries_basic(spark: SparkSession, root: str) -> DataFrame:
-    return entries.parse_entries(current_documents(spark, root), load_lexicon(spark, root), AS_OF, entries.BASIC)
+    return plain_entries.parse_entries(current_documents(spark, root), load_lexicon(spark, root), AS_OF)
 
 
 def document_notes(spark: SparkSession, root: str) -> DataFrame:
