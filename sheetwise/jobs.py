@@ -24,6 +24,11 @@ AS_OF = documents.DEFAULT_AS_OF
 INTAKE_FOLDER = "/intake/north/2023-12"
 
 
+def report_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for the tables that a job writes."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
 def current_recognitions(spark: SparkSession, root: str) -> DataFrame:
     return recognitions.latest_recognitions(read_table(spark, root, "ocr_results"))
 
@@ -41,7 +46,7 @@ def form_documents(spark: SparkSession, root: str) -> DataFrame:
 # --- recognitions -------------------------------------------------------------------------------------------
 
 def latest_recognitions(spark: SparkSession, root: str) -> DataFrame:
-    return current_recognitions(spark, root)
+    return reports.store_recognitions(read_table(spark, root, "ocr_results"), report_folder(spark, "recognitions"))
 
 
 def capture_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -148,7 +153,7 @@ def resolve_form_persons(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exact_vehicle_lookup(spark: SparkSession, root: str) -> DataFrame:
-    raws = convert_result_exports(spark, root).select(F.col("vehicle_id").alias("raw"))
+    raws = exported_entries(spark, root).select(F.col("vehicle_id").alias("raw"))
     return lookups.exact_vehicle_lookup(raws, read_table(spark, root, "lexicon_values"),
                                         read_table(spark, root, "lexicon_aliases"))
 
@@ -169,8 +174,8 @@ def normalize_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extend_lexicon_from_submissions(spark: SparkSession, root: str) -> DataFrame:
-    return lexicon_jobs.extend_lexicon(read_table(spark, root, "lexicon_values"),
-                                       read_table(spark, root, "name_submissions"))
+    return reports.store_lexicon(read_table(spark, root, "lexicon_values"), read_table(spark, root, "name_submissions"),
+                                 report_folder(spark, "lexicon"))
 
 
 # --- exports ------------------------------------------------------------------------------------------------
@@ -179,10 +184,15 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_files")
 
 
-def convert_result_exports(spark: SparkSession, root: str) -> DataFrame:
+def exported_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The flat entries of all results exports, read from the exports and not stored."""
     return exports.convert_result_exports(export_files(spark, root))
 
 
+def convert_result_exports(spark: SparkSession, root: str) -> DataFrame:
+    return reports.convert_all_exports(export_files(spark, root), report_folder(spark, "entries"))
+
+
 def numbered_entries(spark: SparkSession, root: str) -> DataFrame:
     return exports.flat_entries(export_files(spark, root), with_positions=True)
 
@@ -216,11 +226,7 @@ def visit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_visit_report(spark: SparkSession, root: str) -> DataFrame:
-    return exports.build_visit_report(export_files(spark, root))
-
-
-def report_folder(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
+    return write_visit_report(spark, root).filter("dataset = 'summary'").select("section", "rank", "metric", "value")
 
 
 def convert_exports_by_name(spark: SparkSession, root: str, name: str | None = None, latest: bool = False,
@@ -232,7 +238,7 @@ def convert_exports_by_name(spark: SparkSession, root: str, name: str | None = N
 
 
 def write_entries_csv(spark: SparkSession, root: str) -> DataFrame:
-    return reports.write_entries_csv(convert_result_exports(spark, root), report_folder(spark, "entries-csv"))
+    return reports.write_entries_csv(exported_entries(spark, root), report_folder(spark, "entries-csv"))
 
 
 def write_entry_report(spark: SparkSession, root: str) -> DataFrame:
@@ -244,15 +250,15 @@ def write_visit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_driver_names(spark: SparkSession, root: str) -> DataFrame:
-    return exports.audit_driver_names(convert_result_exports(spark, root))
+    return exports.audit_driver_names(exported_entries(spark, root))
 
 
 def distinct_people(spark: SparkSession, root: str) -> DataFrame:
-    return exports.distinct_people(convert_result_exports(spark, root))
+    return exports.distinct_people(exported_entries(spark, root))
 
 
 def validate_entries(spark: SparkSession, root: str) -> DataFrame:
-    return exports.validate_entries(numbered_entries(spark, root))
+    return reports.store_validated(numbered_entries(spark, root), report_folder(spark, "validated"))
 
 
 def null_implausible(spark: SparkSession, root: str) -> DataFrame:
@@ -260,7 +266,7 @@ def null_implausible(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_vehicle_ids(spark: SparkSession, root: str) -> DataFrame:
-    return exports.normalize_vehicle_ids(convert_result_exports(spark, root))
+    return exports.normalize_vehicle_ids(exported_entries(spark, root))
 
 
 def discover_exports(spark: SparkSession, root: str) -> DataFrame:

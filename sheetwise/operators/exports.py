@@ -190,23 +190,6 @@ CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "lineSep": "\n", "quote":
                "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_converted_exports(files: DataFrame, out_dir: str) -> None:
-    """Write one CSV folder per export (``entries/export_name=<stem>``), the rejects and the summaries.
-
-    Rows are rebalanced by export name, so a small export is written as one file while adaptive execution
-    splits an export holding a large share of all rows across several writers instead of one.
-    """
-    entries = convert_result_exports(files).persist()
-    try:
-        (entries.hint("rebalance", "export_name").write.mode("overwrite").options(**CSV_OPTIONS)
-         .partitionBy("export_name").csv(f"{out_dir}/entries"))
-        export_rejects(files).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/rejects")
-        (entry_summary_of(entries).write.mode("overwrite").options(**CSV_OPTIONS)
-         .partitionBy("export_name").csv(f"{out_dir}/summary"))
-    finally:
-        entries.unpersist()
-
-
 # Names of the eight entry summary metrics, in report order.
 SUMMARY_METRICS = ["Total Records", "Successful Extractions", "Failed Extractions", "Unique Drivers",
                    "Unique Vehicles", "Total Miles", "Total Fuel (gallons)", "Average OCR Confidence"]
@@ -331,14 +314,6 @@ def build_visit_report(files: DataFrame) -> DataFrame:
     return head.unionByName(counts)
 
 
-def write_visit_report_csv(files: DataFrame, out_dir: str) -> None:
-    """Write the newest visits file's flat detail (11 columns) and its summary report side by side."""
-    newest = latest_export(files).filter(F.col("kind") == "visits").select("path")
-    detail = read_visits_json(files.join(newest, "path", "left_semi")).select(*FLAT_VISIT_COLUMNS)
-    detail.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/detail")
-    build_visit_report(files).write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/summary")
-
-
 def audit_driver_names(entries: DataFrame) -> DataFrame:
     """Sorted distinct extracted driver names for lexicon curation; failed rows and placeholders left out."""
     name = F.col("driver_name")
@@ -372,16 +347,6 @@ def validate_entries(entries: DataFrame) -> DataFrame:
     return with_violations(entries).select("export_name", "source_file", "entry_no", "valid", "violations")
 
 
-def write_validated_entries(entries: DataFrame, out_dir: str) -> None:
-    """Write valid entries and rejected entries (with their violations) to two tables from one pass."""
-    checked = with_violations(entries).persist()
-    try:
-        checked.filter("valid").drop("valid", "violations").write.mode("overwrite").parquet(f"{out_dir}/valid")
-        checked.filter("not valid").drop("valid").write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    finally:
-        checked.unpersist()
-
-
 def null_implausible(entries: DataFrame, miles: tuple[float, float] = (0.0, 1000.0),
                      fuel: tuple[float, float] = (0.0, 100.0)) -> DataFrame:
     """Distances outside ``miles`` and fuel amounts outside ``fuel`` (inclusive bounds) become null."""

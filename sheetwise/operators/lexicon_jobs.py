@@ -52,11 +52,6 @@ def extend_lexicon(values: DataFrame, submissions: DataFrame, min_length: int =
     return existing.unionByName(added)
 
 
-def write_lexicon(lexicon_values: DataFrame, path: str) -> None:
-    """Write a lexicon table (use a new path, then switch readers to it)."""
-    lexicon_values.orderBy("kind", "priority").write.mode("overwrite").parquet(path)
-
-
 # Reference SQL (DuckDB dialect) of name_variants over a table named lexicon_values.
 NAME_VARIANTS_SQL = """
 WITH p AS (SELECT DISTINCT value, regexp_split_to_array(trim(value), '\\s+') AS w

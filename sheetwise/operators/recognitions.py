@@ -33,12 +33,6 @@ def upsert_recognitions(current: DataFrame, new_attempts: DataFrame) -> DataFram
     return latest_recognitions(keep.unionByName(incoming))
 
 
-def write_recognitions(docs: DataFrame, path: str, buckets: int | None = None) -> None:
-    """Store the merged table clustered by ``image_id`` (hash-partitioned, sorted inside files)."""
-    out = docs.repartition(buckets, "image_id") if buckets else docs.repartition("image_id")
-    out.sortWithinPartitions("image_id").write.mode("overwrite").parquet(path)
-
-
 def recognised_documents(docs: DataFrame) -> DataFrame:
     """Current recognitions that carry text."""
     return docs.filter(F.col("text").isNotNull())

@@ -12,26 +12,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sheetwise.operators import exports
+from sheetwise.operators import exports, lexicon_jobs, recognitions
+from sheetwise.session import materialize, path_exists
 
 VERSIONS = "version string, written_at timestamp"
 
 
-def write_together(out_dir: str, parts: dict[str, DataFrame], by: dict[str, list[str]] | None = None) -> None:
+def write_together(out_dir: str, parts: dict[str, DataFrame], by: dict[str, list[str]] | None = None,
+                   csv: bool = False) -> None:
     """Write ``parts`` as the newest version of the report in ``out_dir``; ``by`` names partition columns of a part."""
     version = uuid.uuid4().hex
     for name, rows in parts.items():
         keys = (by or {}).get(name, [])
         rows = rows.hint("rebalance", *keys) if keys else rows
-        rows.write.partitionBy(*keys).parquet(f"{out_dir}/{version}/{name}")
+        out = rows.write.partitionBy(*keys)
+        out = out.format("csv").options(**exports.CSV_OPTIONS) if csv else out.format("parquet")
+        out.save(f"{out_dir}/{version}/{name}")
     spark = next(iter(parts.values())).sparkSession
     spark.createDataFrame([(version, dt.datetime.now())], VERSIONS).write.mode("append").parquet(f"{out_dir}/versions")
 
 
+def newest_version(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the report's newest version."""
+    versions = spark.read.schema(VERSIONS).parquet(f"{out_dir}/versions")
+    return f"{out_dir}/{versions.agg(F.max_by('version', 'written_at')).first()[0]}"
+
+
 def read_part(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """A dataset of the report's newest version."""
-    version = spark.read.schema(VERSIONS).parquet(f"{out_dir}/versions").agg(F.max_by("version", "written_at")).first()[0]
-    return spark.read.schema(schema).parquet(f"{out_dir}/{version}/{name}")
+    return spark.read.schema(schema).parquet(f"{newest_version(spark, out_dir)}/{name}")
 
 
 def _written(out_dir: str, parts: dict[str, DataFrame], by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
@@ -48,6 +57,44 @@ def _stacked(parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def store_recognitions(attempts: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the stored table of current recognitions up to date with new attempts, and return it.
+
+    An attempt replaces a stored row only if it is at least as late. The same attempts again change nothing.
+    """
+    merged = recognitions.latest_recognitions(attempts)
+    if path_exists(attempts.sparkSession, f"{out_dir}/versions"):
+        stored = read_part(attempts.sparkSession, out_dir, "recognitions", merged.schema)
+        merged = recognitions.upsert_recognitions(stored, attempts)
+    return _written(out_dir, {"recognitions": merged})["recognitions"]
+
+
+def store_lexicon(values: DataFrame, submissions: DataFrame, out_dir: str) -> DataFrame:
+    """Write the lexicon with the proposed names that it lacks, and return it."""
+    return _written(out_dir, {"lexicon_values": lexicon_jobs.extend_lexicon(values, submissions)})["lexicon_values"]
+
+
+def store_validated(entries: DataFrame, out_dir: str) -> DataFrame:
+    """Write valid entries and rejected ones, these with their violations, as two tables; returns the verdict on each."""
+    checked = materialize(exports.with_violations(entries))
+    parts = _written(out_dir, {"valid": checked.filter("valid").drop("valid", "violations"),
+                               "rejected": checked.filter("not valid").drop("valid")})
+    verdict = parts["valid"].withColumn("violations", F.array().cast("array<string>")).unionByName(parts["rejected"])
+    return verdict.select("export_name", "source_file", "entry_no", (F.size("violations") == 0).alias("valid"), "violations")
+
+
+def convert_all_exports(files: DataFrame, out_dir: str) -> DataFrame:
+    """Write all results exports as one table of flat entries, which is returned, with the rejected files beside it.
+
+    From that table each export also gets a CSV folder named by its stem, and another for its summary (``csv`` in
+    ``out_dir``). Rows are rebalanced by export, so a large one is written by several tasks.
+    """
+    entries = _written(out_dir, {"entries": exports.convert_result_exports(files), "rejects": exports.export_rejects(files)})["entries"]
+    write_together(f"{out_dir}/csv", {"entries": entries, "summary": exports.entry_summary_of(entries)},
+                   {"entries": ["export_name"], "summary": ["export_name"]}, csv=True)
+    return entries
+
+
 def write_entry_report(files: DataFrame, out_dir: str) -> DataFrame:
     """Write all results exports as flat entries with the eight-metric summary beside them; returns both as read back."""
     parts = _written(out_dir, {"entries": exports.convert_result_exports(files), "summary": exports.entry_summary(files)})

@@ -126,9 +126,9 @@ def visits_envelopes(visits: DataFrame, exported_at: dt.datetime, per_shard: int
 
 
 def write_envelopes(envelopes: DataFrame, out_dir: str) -> None:
-    """Write each envelope as its own text file under ``<out_dir>/file_name=<name>/``."""
+    """Write each envelope as its own text file under ``<out_dir>/file_name=<name>/``; ``out_dir`` must be new."""
     (envelopes.select("file_name", "content").repartition("file_name")
-     .write.mode("overwrite").partitionBy("file_name").text(out_dir))
+     .write.partitionBy("file_name").text(out_dir))
 
 
 def run_summary(results: DataFrame, visits: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def test_results_export_round_trip(spark, lexicon):
     docs = docs_of(spark, [SHIFTS, "nothing to read"])
     parsed = entries.parse_entries(docs, lexicon, AS_OF)
     envelopes = run.results_envelopes(parsed, dt.datetime(2024, 2, 1, 12, 0, 0))
-    out = tempfile.mkdtemp(prefix="sheetwise-export-")
+    out = tempfile.mkdtemp(prefix="sheetwise-export-") + "/results"
     run.write_envelopes(envelopes, out)
     files = []
     for root, _, names in os.walk(out):

@@ -79,7 +79,8 @@ def test_visit_report_holds_detail_and_summary(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     report = jobs.write_visit_report(spark, root).cache()
     summary = report.filter("dataset = 'summary'").select("section", "rank", "metric", "value")
-    assert counted(summary) == counted(jobs.build_visit_report(spark, root))
+    expected = exports.build_visit_report(read_table(spark, root, "export_files"))
+    assert counted(summary) == counted(expected) == counted(jobs.build_visit_report(spark, root))
     newest = jobs.latest_export(spark, root).filter("kind = 'visits'").select("path")
     visits = jobs.read_visits_json(spark, root).join(newest, "path", "left_semi").select(*exports.FLAT_VISIT_COLUMNS)
     assert counted(report.filter("dataset = 'visits'").select(*exports.FLAT_VISIT_COLUMNS)) == counted(visits)

@@ -1,13 +1,15 @@
-"""Writers read back: per-export CSVs, the visit report, the merged lexicon, validated entries, recognitions."""
+"""Writers read back: per-export CSVs, the merged lexicon, validated entries, recognitions."""
 
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from sheetwise import jobs
 from sheetwise.operators import exports, lexicon_jobs, recognitions
+from sheetwise.plans import reports
 from sheetwise.tables import read_table
 
 
@@ -15,82 +17,59 @@ def fresh_dir():
     return tempfile.mkdtemp(prefix="sheetwise-sink-")
 
 
+def rows(df):
+    return Counter(map(repr, df.select(*sorted(df.columns)).collect()))
+
+
 def test_converted_exports_round_trip(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
-    files = read_table(spark, root, "export_files")
+    files = read_table(spark, os.path.join(data_root, "sf0.01"), "export_files")
     out = fresh_dir()
-    exports.write_converted_exports(files, out)
-    flat = jobs.convert_result_exports(spark, root)
-    back = spark.read.option("header", True).option("encoding", "UTF-8").csv(f"{out}/entries")
-    assert set(back.columns) == set(flat.columns)
-    per_export = {r[0]: r[1] for r in flat.groupBy("export_name").count().collect()}
-    assert {r[0]: r[1] for r in back.groupBy("export_name").count().collect()} == per_export
-    folders = {d.split("=", 1)[1] for d in os.listdir(f"{out}/entries") if d.startswith("export_name=")}
-    assert folders == set(per_export)
-    rejects = spark.read.option("header", True).csv(f"{out}/rejects")
-    assert rejects.count() == jobs.export_rejects(spark, root).count()
-    summary = spark.read.option("header", True).csv(f"{out}/summary")
-    assert summary.count() == 8 * len(per_export)
-
-
-def test_visit_report_round_trip(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
-    files = read_table(spark, root, "export_files")
-    out = fresh_dir()
-    exports.write_visit_report_csv(files, out)
-    detail = spark.read.option("header", True).csv(f"{out}/detail")
-    assert detail.columns == exports.FLAT_VISIT_COLUMNS
-    newest = [r["path"] for r in jobs.latest_export(spark, root).collect() if r["kind"] == "visits"]
-    expected = jobs.read_visits_json(spark, root).filter(F.col("path").isin(newest)).count()
-    assert detail.count() == expected
-    summary = spark.read.option("header", True).csv(f"{out}/summary")
-    report = jobs.build_visit_report(spark, root)
-    assert sorted((r["section"], int(r["rank"]), r["metric"], r["value"]) for r in summary.collect()) == \
-        sorted(tuple(r) for r in report.collect())
+    flat = exports.convert_result_exports(files)
+    assert rows(reports.convert_all_exports(files, out)) == rows(flat)
+    assert rows(reports.read_part(spark, out, "rejects", exports.export_rejects(files).schema)) == rows(exports.export_rejects(files))
+    folder = reports.newest_version(spark, f"{out}/csv")
+    back = spark.read.options(**exports.CSV_OPTIONS, multiLine="true").schema(flat.schema).csv(f"{folder}/entries")
+    assert rows(back) == rows(flat.select(*[F.when(F.col(c).cast("string") != "", F.col(c)).alias(c) for c in flat.columns]))
+    stems = {r[0] for r in flat.select("export_name").distinct().collect()}
+    assert {d.split("=", 1)[1] for d in os.listdir(f"{folder}/entries") if d.startswith("export_name=")} == stems
+    summary = exports.entry_summary(files)
+    assert rows(spark.read.options(**exports.CSV_OPTIONS).schema(summary.schema).csv(f"{folder}/summary")) == rows(summary)
 
 
 def test_merged_lexicon_written_and_idempotent(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
-    values = read_table(spark, root, "lexicon_values")
-    subs = read_table(spark, root, "name_submissions")
+    values, subs = read_table(spark, root, "lexicon_values"), read_table(spark, root, "name_submissions")
     out = fresh_dir()
-    merged = lexicon_jobs.extend_lexicon(values, subs)
-    lexicon_jobs.write_lexicon(merged, f"{out}/v1")
-    stored = spark.read.parquet(f"{out}/v1")
-    again = lexicon_jobs.extend_lexicon(stored, subs)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in stored.collect())
+    stored = reports.store_lexicon(values, subs, out)
+    assert rows(stored) == rows(lexicon_jobs.extend_lexicon(values, subs)) == rows(reports.store_lexicon(stored, subs, out))
     assert stored.count() > values.select("kind", "value").distinct().count()
 
 
 def test_validated_entries_split(spark, data_root):
-    root = os.path.join(data_root, "odd")
-    entries = jobs.numbered_entries(spark, root)
+    entries = jobs.numbered_entries(spark, os.path.join(data_root, "odd"))
     out = fresh_dir()
-    exports.write_validated_entries(entries, out)
-    valid = spark.read.parquet(f"{out}/valid")
-    rejected = spark.read.parquet(f"{out}/rejected")
-    assert valid.count() + rejected.count() == entries.count()
-    assert rejected.filter(F.size("violations") == 0).count() == 0
+    assert rows(reports.store_validated(entries, out)) == rows(exports.validate_entries(entries))
+    checked = exports.with_violations(entries)
+    for name, part in {"valid": checked.filter("valid").drop("valid", "violations"),
+                       "rejected": checked.filter("not valid").drop("valid")}.items():
+        assert rows(reports.read_part(spark, out, name, part.schema)) == rows(part)
 
 
 def test_recognition_upsert_replaces_only_older_rows(spark, data_root):
-    root = os.path.join(data_root, "sf0.01")
-    current = jobs.latest_recognitions(spark, root)
+    attempts = read_table(spark, os.path.join(data_root, "sf0.01"), "ocr_results")
     out = fresh_dir()
-    recognitions.write_recognitions(current, f"{out}/v1", buckets=4)
-    stored = spark.read.parquet(f"{out}/v1")
+    stored = reports.store_recognitions(attempts, out).cache()
+    assert rows(stored) == rows(recognitions.latest_recognitions(attempts)) == rows(reports.store_recognitions(attempts, out))
     some = stored.orderBy("image_id").limit(3).collect()
-    # A made-up newer attempt for three stored images.
-    later = [(r["image_id"], 3, r["source_file"], "re-read text", 0.5, None,
-              r["recognized_at"] + dt.timedelta(days=1)) for r in some]
-    new = spark.createDataFrame(later, "image_id bigint, attempt int, source_file string, text string, "
-                                       "ocr_confidence double, error string, recognized_at timestamp")
-    merged = recognitions.upsert_recognitions(stored, new)
-    assert merged.count() == stored.count()
-    changed = {r["image_id"] for r in merged.filter(F.col("text") == "re-read text").collect()}
-    assert changed == {r["image_id"] for r in some}
-    before = {r["image_id"]: r["text"] for r in stored.collect()}
-    assert all(before[r["image_id"]] == r["text"] for r in merged.collect() if r["image_id"] not in changed)
+    # Made-up later attempts for two stored images, an earlier one for a third and the first of a new image.
+    days = [1, 2, -1000]
+    new = [(r["image_id"], 3, r["source_file"], "re-read text", 0.5, None, r["recognized_at"] + dt.timedelta(days=d))
+           for r, d in zip(some, days)] + [(-5, 1, "new.jpg", "re-read text", 0.5, None, dt.datetime(2024, 1, 1))]
+    merged = reports.store_recognitions(spark.createDataFrame(new, attempts.select(
+        "image_id", "attempt", *recognitions.RECOGNITION_COLUMNS[1:]).schema), out)
+    changed = {some[0]["image_id"], some[1]["image_id"], -5}
+    assert {r["image_id"] for r in merged.filter("text = 're-read text'").collect()} == changed
+    assert rows(merged.filter(~F.col("image_id").isin(changed))) == rows(stored.filter(~F.col("image_id").isin(changed)))
 
 
 def test_incremental_intake_survives_restart(spark):
