@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetwise.operators import documents, exports, header, lexicon_jobs, lookups, recognitions
+from sheetwise.operators import archive, documents, exports, header, lexicon_jobs, lookups, recognitions
 from sheetwise.plans import entries, plain_entries, reports, run, visits
 from sheetwise.session import materialize, scratch_path
 from sheetwise.sources import images
@@ -277,6 +277,36 @@ def latest_export(spark: SparkSession, root: str) -> DataFrame:
     return exports.latest_export(export_files(spark, root))
 
 
+def driver_hours(spark: SparkSession, root: str) -> DataFrame:
+    return archive.driver_hours(exported_entries(spark, root))
+
+
+# --- archived visits ----------------------------------------------------------------------------------------
+
+def archived_visits(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "archived_visits")
+
+
+def resubmitted_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return archive.resubmitted_sheets(archived_visits(spark, root))
+
+
+def deduplicate_archive(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_archive(archived_visits(spark, root), report_folder(spark, "archive"))
+
+
+def vehicle_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return archive.vehicle_conflicts(archived_visits(spark, root))
+
+
+def leg_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    return archive.leg_travel_times(archived_visits(spark, root))
+
+
+def visit_durations(spark: SparkSession, root: str) -> DataFrame:
+    return reports.store_durations(archived_visits(spark, root), report_folder(spark, "durations"))
+
+
 # --- shift entries ------------------------------------------------------------------------------------------
 
 def entry_blocks(spark: SparkSession, root: str) -> DataFrame:

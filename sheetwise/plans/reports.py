@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from sheetwise.operators import exports, lexicon_jobs, recognitions
+from sheetwise.operators import archive, exports, lexicon_jobs, recognitions
 from sheetwise.session import materialize, path_exists
 
 VERSIONS = "version string, written_at timestamp"
@@ -83,6 +83,18 @@ def store_validated(entries: DataFrame, out_dir: str) -> DataFrame:
     return verdict.select("export_name", "source_file", "entry_no", (F.size("violations") == 0).alias("valid"), "violations")
 
 
+def store_archive(visits: DataFrame, out_dir: str) -> DataFrame:
+    """Write the archive with one copy of each sheet, which is returned, and the removed visits with their ``kept_image``."""
+    marked = materialize(archive.mark_repeated_sheets(visits))
+    parts = {"visits": marked.filter("kept_image IS NULL").drop("kept_image"), "removed": marked.filter("kept_image IS NOT NULL")}
+    return _written(out_dir, parts)["visits"]
+
+
+def store_durations(visits: DataFrame, out_dir: str) -> DataFrame:
+    """Write all visits with their minutes, and return the totals per driver and day."""
+    return archive.visit_durations(_written(out_dir, {"visits": archive.timed_visits(visits)})["visits"])
+
+
 def convert_all_exports(files: DataFrame, out_dir: str) -> DataFrame:
     """Write all results exports as one table of flat entries, which is returned, with the rejected files beside it.
 

@@ -4,7 +4,7 @@ import math
 import duckdb
 
 TABLES = ["ocr_results", "ocr_annotations", "export_files", "lexicon_values", "lexicon_aliases",
-          "location_categories", "name_submissions", "sheet_images"]
+          "location_categories", "name_submissions", "sheet_images", "archived_visits"]
 
 
 def _norm(v):
