@@ -277,6 +277,10 @@ def latest_export(spark: SparkSession, root: str) -> DataFrame:
     return exports.latest_export(export_files(spark, root))
 
 
+def vehicle_fuel_economy(spark: SparkSession, root: str) -> DataFrame:
+    return exports.vehicle_fuel_economy(exported_entries(spark, root))
+
+
 def driver_hours(spark: SparkSession, root: str) -> DataFrame:
     return archive.driver_hours(exported_entries(spark, root))
 
@@ -295,6 +299,10 @@ def deduplicate_archive(spark: SparkSession, root: str) -> DataFrame:
     return reports.store_archive(archived_visits(spark, root), report_folder(spark, "archive"))
 
 
+def merge_exports_into_archive(spark: SparkSession, root: str) -> DataFrame:
+    return reports.merge_exports(archived_visits(spark, root), export_files(spark, root), report_folder(spark, "merged"))
+
+
 def vehicle_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return archive.vehicle_conflicts(archived_visits(spark, root))
 
@@ -390,6 +398,16 @@ def scan_images(spark: SparkSession, root: str) -> DataFrame:
 SCAN_IMAGES_SQL = images.scan_images_sql(INTAKE_FOLDER)
 
 
+def recognition_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return recognitions.recognition_backlog(sheet_images(spark, root), read_table(spark, root, "ocr_results"))
+
+
+def recognition_usage(spark: SparkSession, root: str) -> DataFrame:
+    work = report_folder(spark, "usage")
+    calls = intake.collect_calls(intake.table_stream(spark, root, "ocr_results"), f"{work}/calls", f"{work}/checkpoint")
+    return recognitions.recognition_usage(calls)
+
+
 def recognize_text(spark: SparkSession, root: str) -> DataFrame:
     return images.recognize_once(sheet_images(spark, root))
 

@@ -104,7 +104,7 @@ def classify_exports(files: DataFrame) -> DataFrame:
     is_object = valid & F.col("content").rlike(r"^\s*\{")
     kind = (F.when(is_object & lists["results"].isNotNull(), F.lit("results"))
             .when(is_object & lists["visits"].isNotNull(), F.lit("visits")))
-    return files.select("path", "modification_time", "content", valid.alias("valid"), kind.alias("kind"))
+    return files.withColumns({"valid": valid, "kind": kind})
 
 
 def read_results_json(files: DataFrame) -> DataFrame:
@@ -228,14 +228,14 @@ def result_totals(files: DataFrame) -> DataFrame:
         env["metadata"]["pipeline_version"].alias("pipeline_version"))
 
 
-def read_visits_json(files: DataFrame) -> DataFrame:
-    """Every visit of every valid visits envelope as a flat row with its file's path."""
+def read_visits_json(files: DataFrame, *more: str) -> DataFrame:
+    """Every visit of every valid visits envelope as a flat row with its file's path, and ``more`` columns of the file."""
     tagged = classify_exports(files).filter(F.col("valid"))
     visits = F.from_json(F.col("content"), VISITS_SCHEMA)["visits"]
-    rows = tagged.select("path", F.explode(visits).alias("v"))
+    rows = tagged.select("path", *more, F.explode(visits).alias("v"))
     cols = [F.col("v." + c).alias(c) for c in FLAT_VISIT_COLUMNS]
     cols[3] = iso_date(F.col("v.log_date")).alias("log_date")
-    return rows.select("path", *cols)
+    return rows.select("path", *more, *cols)
 
 
 def visit_totals(visits: DataFrame) -> DataFrame:
@@ -347,8 +347,24 @@ def validate_entries(entries: DataFrame) -> DataFrame:
     return with_violations(entries).select("export_name", "source_file", "entry_no", "valid", "violations")
 
 
-def null_implausible(entries: DataFrame, miles: tuple[float, float] = (0.0, 1000.0),
-                     fuel: tuple[float, float] = (0.0, 100.0)) -> DataFrame:
+PLAUSIBLE_MILES = (0.0, 1000.0)
+PLAUSIBLE_FUEL = (0.0, 100.0)
+
+
+def vehicle_fuel_economy(entries: DataFrame) -> DataFrame:
+    """Per vehicle and month: entries, plausible miles and fuel, and the miles per gallon of entries that have both."""
+    miles, fuel = [F.when(F.col(c).between(*limits), F.col(c))
+                   for c, limits in (("miles_driven", PLAUSIBLE_MILES), ("fuel_used", PLAUSIBLE_FUEL))]
+    both_miles, both_fuel = F.sum(F.when(fuel.isNotNull(), miles)), F.sum(F.when(miles.isNotNull(), fuel))
+    return (entries.dropna(subset=["vehicle_id", "log_date"])
+            .groupBy("vehicle_id", F.trunc("log_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum(miles), F.lit(0.0)).alias("miles"),
+                 F.coalesce(F.sum(fuel), F.lit(0.0)).alias("fuel"),
+                 F.when(both_fuel > 0, both_miles / both_fuel).alias("miles_per_gallon")))
+
+
+def null_implausible(entries: DataFrame, miles: tuple[float, float] = PLAUSIBLE_MILES,
+                     fuel: tuple[float, float] = PLAUSIBLE_FUEL) -> DataFrame:
     """Distances outside ``miles`` and fuel amounts outside ``fuel`` (inclusive bounds) become null."""
     m, f = F.col("miles_driven"), F.col("fuel_used")
     return entries.select("export_name", "source_file", "entry_no",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from sheetwise.sources import images
+
 RECOGNITION_COLUMNS = ["image_id", "source_file", "text", "ocr_confidence", "error", "recognized_at"]
 
 
@@ -33,6 +35,37 @@ def upsert_recognitions(current: DataFrame, new_attempts: DataFrame) -> DataFram
     return latest_recognitions(keep.unionByName(incoming))
 
 
+def recognition_backlog(image_files: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Image files without a recognition (``never_tried``) or whose latest one has an error (``failed``)."""
+    tried = attempts.groupBy("image_id").agg(
+        F.count_distinct("attempt").alias("attempts"),
+        F.max_by("error", F.struct("recognized_at", "attempt")).alias("error"))
+    files = image_files.filter(images.is_image_path(F.col("path"))).select("image_id", "path", "depot").distinct()
+    return (files.join(tried, "image_id", "left").filter("attempts IS NULL OR error IS NOT NULL")
+            .select("image_id", "path", "depot", F.when(F.col("attempts").isNull(), "never_tried").otherwise("failed").alias("status"),
+                    F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "error"))
+
+
+# Reference SQL (DuckDB dialect) of recognition_backlog over tables named sheet_images and ocr_results.
+RECOGNITION_BACKLOG_SQL = """
+WITH last AS (SELECT DISTINCT ON (image_id) image_id, error FROM ocr_results ORDER BY image_id, recognized_at DESC, attempt DESC),
+n AS (SELECT image_id, count(DISTINCT attempt) AS attempts FROM ocr_results GROUP BY ALL)
+SELECT DISTINCT i.image_id, path, depot, CASE WHEN n.image_id IS NULL THEN 'never_tried' ELSE 'failed' END AS status,
+       coalesce(attempts, 0) AS attempts, error
+FROM sheet_images i LEFT JOIN n ON n.image_id = i.image_id LEFT JOIN last ON last.image_id = i.image_id
+WHERE regexp_matches(path, '(^|/)[^/._][^/]*\\.(jpg|jpeg|png|gif|bmp|tiff|webp)$', 'i')
+  AND (n.image_id IS NULL OR error IS NOT NULL)
+"""
+
+
+def recognition_usage(calls: DataFrame) -> DataFrame:
+    """Recogniser calls and retries per UTC day and outcome: ``ok``, or what an error says before its first colon."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("recognized_at") / 86_400_000_000).cast("int"))
+    outcome = F.when(F.col("error").isNull(), "ok").otherwise(F.substring_index("error", ":", 1))
+    return calls.groupBy(day.alias("day"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(F.col("attempt") > 1).alias("retries"))
+
+
 def recognised_documents(docs: DataFrame) -> DataFrame:
     """Current recognitions that carry text."""
     return docs.filter(F.col("text").isNotNull())

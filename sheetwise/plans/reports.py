@@ -90,6 +90,22 @@ def store_archive(visits: DataFrame, out_dir: str) -> DataFrame:
     return _written(out_dir, parts)["visits"]
 
 
+def merge_exports(archived: DataFrame, files: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the archive up to date with all visits exports, write it and return it.
+
+    The newest export that has visits of an image replaces all other visits of it. Exported visits without an image are
+    written beside the archive (``without_image``).
+    """
+    columns = exports.FLAT_VISIT_COLUMNS
+    exported = materialize(exports.read_visits_json(files, "modification_time", "file_id")
+                           .withColumn("place", F.struct("modification_time", "path", "file_id")))
+    newest = exported.dropna(subset=["source_image"]).groupBy("source_image").agg(F.max("place").alias("newest"))
+    fresh = exported.join(newest, "source_image").filter(F.col("place") == F.col("newest")).select("path", *columns)
+    old = archived.join(newest, "source_image", "left_anti").select(F.lit(None).cast("string").alias("path"), *columns)
+    lost = exported.filter("source_image IS NULL").select("path", *columns)
+    return _written(out_dir, {"visits": fresh.unionByName(old), "without_image": lost})["visits"]
+
+
 def store_durations(visits: DataFrame, out_dir: str) -> DataFrame:
     """Write all visits with their minutes, and return the totals per driver and day."""
     return archive.visit_durations(_written(out_dir, {"visits": archive.timed_visits(visits)})["visits"])

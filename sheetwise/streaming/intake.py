@@ -76,6 +76,18 @@ def intake_table(spark: SparkSession, out_path: str) -> DataFrame:
     return rows.groupBy("source_path").agg(newest).select("source_path", *[F.col("r." + c).alias(c) for c in cols])
 
 
+def collect_calls(stream: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """Add the recogniser calls that have arrived in ``stream`` to those in ``out_path``, and return them all.
+
+    A call is one attempt on an image. Deliveries of a call count once, however late they come, so the state holds the two
+    numbers of every call. The sink commits each batch as a whole: a run after a failure neither loses nor repeats calls.
+    """
+    calls = stream.select("image_id", "attempt", "recognized_at", "error").dropDuplicates(["image_id", "attempt"])
+    (calls.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .format("parquet").start(out_path).awaitTermination())
+    return stream.sparkSession.read.schema(calls.schema).parquet(out_path)
+
+
 def run_intake(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str,
                recognizer_factory: Callable[[], images.Recognizer] = images.text_recognizer_factory) -> DataFrame:
     """Process every file available now (continuing from ``checkpoint``) and return the intake table."""

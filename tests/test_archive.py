@@ -1,6 +1,7 @@
 """Jobs over archived visits against SQL and against plain loops. Drivers, sheets and places are made up for the tests."""
 
 import datetime as dt
+import json
 import random
 import tempfile
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from helpers import duck_rows, rows_of
 from pyspark.sql import functions as F
 
 from sheetwise import jobs
-from sheetwise.operators import archive
+from sheetwise.operators import archive, exports
 from sheetwise.plans import groups, reports
 
 
@@ -23,6 +24,34 @@ def test_jobs_match_their_sql(spark, data_root, job, sql, folder):
     assert got and got == duck_rows(f"{data_root}/{folder}", sql)
 
 
+def test_newest_export_of_a_sheet_replaces_it(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    archived, files = jobs.archived_visits(spark, root), jobs.export_files(spark, root)
+    # Made up: an export of two archived sheets and a visit without an image, and an older one of the first sheet.
+    first, second = [r[0] for r in archived.select("source_image").distinct().orderBy("source_image").limit(2).collect()]
+    made = [(-1, "/x/driver_logs_visits_b.json", [first, second, second, None], dt.datetime(2030, 1, 2)),
+            (-2, "/x/driver_logs_visits_a.json", [first, first], dt.datetime(2030, 1, 1))]
+    rows = [(i, path, at, json.dumps({"metadata": {}, "visits": [{"source_image": s, "location": "Pier"} for s in images]}))
+            for i, path, images, at in made]
+    files = files.select("file_id", "path", "modification_time", "content")
+    files = files.union(spark.createDataFrame(rows, files.schema))
+    out = tempfile.mkdtemp(prefix="sheetwise-merge-")
+    merged = reports.merge_exports(archived, files, out).cache()
+    places = {}
+    exported = exports.read_visits_json(files, "modification_time", "file_id").collect()
+    for r in exported:
+        place = r["modification_time"], r["path"], r["file_id"]
+        places[r["source_image"]] = max(place, places.get(r["source_image"], place))
+    columns = ["path", *exports.FLAT_VISIT_COLUMNS]
+    expected = [tuple(r[c] for c in columns) for r in exported if r["source_image"] is not None
+                and (r["modification_time"], r["path"], r["file_id"]) == places[r["source_image"]]]
+    expected += [(None, *[r[c] for c in columns[1:]]) for r in archived.collect() if r["source_image"] not in places]
+    assert Counter(map(tuple, merged.collect())) == Counter(expected)
+    assert merged.filter("location = 'Pier'").count() == 3
+    again = reports.merge_exports(merged.drop("path"), files, out)
+    assert Counter(map(tuple, again.collect())) == Counter(expected)
+
+
 def lowest(pairs):
     group = {n: n for pair in pairs for n in pair}
     for _ in group:
