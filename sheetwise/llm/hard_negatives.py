@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from sheetwise.llm.common import stored
@@ -43,18 +44,19 @@ def _bounds(rows: np.ndarray, members: np.ndarray) -> np.ndarray:
     return size * np.cos(np.maximum(angles - widest, 0)) + 1e-6 * (size + 1)
 
 
-def _walk(rows: pa.StructArray, seekers: pa.StructArray, most: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seeker, row and score of each seeker's ``most`` best rows within its limits."""
+def _walk(rows: pa.StructArray, anchors: pa.StructArray, most: int, same: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeker, row and score of the ``most`` best rows within its limits, for each of the anchors' seekers in a row."""
     def column(of: pa.StructArray, name: str) -> np.ndarray:
         return of.field(name).to_numpy(zero_copy_only=False)
 
-    _, first, member = np.unique(column(seekers, "number"), return_index=True, return_inverse=True)
-    members, vectors = _vectors(seekers)[first], _vectors(rows)
+    seekers = anchors.field("seekers").flatten()
+    member = np.repeat(np.arange(len(anchors)), pc.list_value_length(anchors.field("seekers")).to_numpy())
+    members, vectors = _vectors(anchors), _vectors(rows)
     bounds = _bounds(vectors, members)
     listed = np.argsort(-bounds, kind="stable")
     bounds, vectors = np.append(bounds[listed], -np.inf), vectors[listed]
     numbers, labels = column(rows, "number")[listed], column(rows, "label")[listed]
-    own, label = column(seekers, "number"), column(seekers, "label")
+    own, label = column(anchors, "number")[member], column(anchors, "label")[member]
     low, high = column(seekers, "low"), column(seekers, "high")
     length = np.linalg.norm(members, axis=1)[member]
     bar, active, at, step = low.astype(float), np.arange(len(own)), 0, 64
@@ -80,7 +82,11 @@ def _walk(rows: pa.StructArray, seekers: pa.StructArray, most: int, same: bool)
 
 
 def _best_rows(shards: DataFrame, number: int, seekers: DataFrame, most: int, same: bool) -> DataFrame:
-    """about, number, id, score and rank of each seeker's best rows in ``number`` shards. ``about`` tells seekers apart."""
+    """about, number, id, score and rank of each seeker's best rows in ``number`` shards. ``about`` tells seekers apart.
+
+    An anchor's vector travels once for all its seekers. Both sides are shuffled at every size: the planner doesn't see how
+    large packed vectors are in memory, nor that the blocks are repeated for each shard, and would broadcast them.
+    """
     kinds = seekers.schema["about"].dataType.simpleString(), shards.schema["rows"].dataType.elementType["id"].dataType.simpleString()
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,16 +94,18 @@ def _best_rows(shards: DataFrame, number: int, seekers: DataFrame, most: int, sa
             for at in range(batch.num_rows):
                 rows, own = batch.column(0)[at].values, batch.column(1)[at].values
                 seeker, row, scores = _walk(rows, own, most, same)
-                rows = rows.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([own.field("about").take(pa.array(seeker)), rows.field("number"),
+                rows, about = rows.take(pa.array(row)), own.field("seekers").flatten().field("about")
+                yield pa.RecordBatch.from_arrays([about.take(pa.array(seeker)), rows.field("number"),
                                                   rows.field("id"), pa.array(scores)], names=["about", "number", "id", "score"])
 
-    blocks = (seekers.groupBy("block")
-              .agg(F.collect_list(F.struct("about", "number", "label", "vector", "low", "high")).alias("seekers"))
+    blocks = (seekers.groupBy("block", "number")
+              .agg(F.first("label").alias("label"), F.first("vector").alias("vector"),
+                   F.collect_list(F.struct("about", "low", "high")).alias("seekers"))
+              .groupBy("block").agg(F.collect_list(F.struct("number", "label", "vector", "seekers")).alias("anchors"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(number - 1)))))
     # A set number of partitions: adaptive execution would join small ones, but walking them takes long.
     dealt = shards.repartition(int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
-    best = (dealt.join(blocks, "shard").select("rows", "seekers")
+    best = (dealt.hint("merge").join(blocks, "shard").select("rows", "anchors")
             .mapInArrow(walk, f"about {kinds[0]}, number long, id {kinds[1]}, score long"))
     rank = F.row_number().over(Window.partitionBy("about").orderBy(F.desc("score"), "number"))
     return best.withColumn("rank", rank).filter(F.col("rank") <= most)

@@ -158,3 +158,10 @@ def test_hard_negatives_match_scoring_every_pair(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == want and len(want) > 100
     assert hard_negatives.mine(frame.limit(0), F.col("id") % 20 == 0).count() == 0
     assert hard_negatives.mine(frame, F.col("id") < 0).count() == 0
+
+
+def test_hard_negatives_never_broadcast_packed_vectors(spark):
+    rows = [(i, i % 2, [float(i % 7), 1.0]) for i in range(60)]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    plan = hard_negatives.mine(frame, F.col("id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
