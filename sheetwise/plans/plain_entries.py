@@ -41,32 +41,41 @@ def _all(text: Column, *patterns: str) -> Column:
     return F.filter(F.transform(found, tx.strip_whitespace), lambda value: value != "")
 
 
-def extract_driver(df: DataFrame, lexicon: Lexicon) -> DataFrame:
+def look_up(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add what the lexicon knows of each text. All lookups stand in one step, so each block goes to Python once for them."""
+    text = F.col("text")
+    written = blocks.withColumns({"_names": _all(text, PERSON_LABELLED, CAPITALISED_WORDS),
+                                  "_ids": F.transform(_all(text, VEHICLE_LABELLED, VEHICLE_NUMBER), F.upper),
+                                  "_labourer": F.get(_all(text, LABOURER), 0)})
+    return written.withColumns({
+        "_driver": similarity.find_name(text, F.col("_names"), lexicon.mistakes("person", non_empty=True), True,
+                                        lexicon.known("person"), PERSON_THRESHOLD),
+        "_vehicle": lexmatch.first_contained(text, lexicon.mistakes("vehicle", non_empty=True), False),
+        "_known_id": lexmatch.first_known(F.col("_ids"), lexicon.known("vehicle")),
+        "_mistake": lexmatch.first_contained(text, lexicon.mistakes("location", non_empty=True), True),
+        "_mentions": lexmatch.mentions(text, lexmatch.location_targets(lexicon)),
+        "labor_name": lookups.person_name(F.col("_labourer"), lexicon)}).drop("_labourer")
+
+
+def extract_driver(df: DataFrame) -> DataFrame:
     """Add ``driver_name``: a known mistake's correction, the closest known person, else the first name as written."""
-    df = df.withColumn("_names", _all(F.col("text"), PERSON_LABELLED, CAPITALISED_WORDS))
-    found = similarity.find_name(F.col("text"), F.col("_names"), lexicon.mistakes("person", non_empty=True), True,
-                                 lexicon.known("person"), PERSON_THRESHOLD)
     written = F.get(F.filter("_names", lambda name: F.length(name).between(2, 30)), 0)
-    return df.withColumn("driver_name", F.coalesce(found["value"], tx.title_case(written))).drop("_names")
+    return df.withColumn("driver_name", F.coalesce("_driver.value", tx.title_case(written))).drop("_names", "_driver")
 
 
-def extract_vehicle(df: DataFrame, lexicon: Lexicon) -> DataFrame:
+def extract_vehicle(df: DataFrame) -> DataFrame:
     """Add ``vehicle_id``: a known mistake's correction, the first known id, else the first number of 5 or 6 digits."""
-    text = F.col("text")
-    df = df.withColumn("_ids", F.transform(_all(text, VEHICLE_LABELLED, VEHICLE_NUMBER), F.upper))
-    return df.withColumn("vehicle_id", F.coalesce(
-        lexmatch.first_contained(text, lexicon.mistakes("vehicle", non_empty=True), False)["value"],
-        lexmatch.first_known(F.col("_ids"), lexicon.known("vehicle")),
-        F.get(F.filter("_ids", lambda i: i.rlike("^[0-9]{5,6}$")), 0))).drop("_ids")
+    number = F.get(F.filter("_ids", lambda i: i.rlike("^[0-9]{5,6}$")), 0)
+    return df.withColumn("vehicle_id", F.coalesce("_vehicle.value", "_known_id", number)).drop("_ids", "_vehicle", "_known_id")
 
 
-def route_places(text: Column, lexicon: Lexicon) -> Column:
-    """The places of a text with the ``role`` that their label gives them: start, end, or null for all others."""
+def route_places(text: Column, mentions: Column) -> Column:
+    """The places of a text and the known ones it mentions, with the ``role`` that their label gives them: start, end, or null for all others."""
     def tagged(places: Column, role: str | None) -> Column:
         return F.transform(places, lambda p: F.struct(F.lit(role).cast("string").alias("role"),
                                                       F.regexp_replace(p, r"[,.\-\s]+$", "").alias("place")))
 
-    known = F.transform(lexmatch.mentions(text, lexmatch.location_targets(lexicon)), lambda m: m["location"])
+    known = F.transform(mentions, lambda m: m["location"])
     places = F.concat(tagged(_all(text, header.ROUTE_START), "start"), tagged(_all(text, header.ROUTE_END), "end"),
                       tagged(F.concat(_all(text, PLACE_LABELLED), known), None))
     return F.filter(places, lambda p: p["place"] != "")
@@ -94,8 +103,7 @@ def extract_route(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     A known mistake in the text gives the start alone. Otherwise the places that resemble known ones are folded into a route
     (see ``fold_route``), or all places as written if none does.
     """
-    mistake = lexmatch.first_contained(F.col("text"), lexicon.mistakes("location", non_empty=True), True)["value"]
-    df = df.withColumns({"_mistake": mistake, "_places": route_places(F.col("text"), lexicon)})
+    df = df.withColumns({"_mistake": F.col("_mistake.value"), "_places": route_places(F.col("text"), F.col("_mentions"))})
     df = df.withColumn("_known", similarity.best_values(F.col("_places.place"), lexicon.known("location"), True,
                                                         header.LOCATION_THRESHOLD))
     known = F.filter(F.zip_with("_places", "_known", lambda p, value: F.struct(p["role"].alias("role"), value.alias("place"))),
@@ -104,18 +112,18 @@ def extract_route(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     df = df.withColumn("_route", route)
     return df.withColumns({
         "start_location": F.coalesce("_mistake", "_route.start"),
-        "end_location": F.when(F.col("_mistake").isNull(), F.col("_route.end"))}).drop("_mistake", "_places", "_known", "_route")
+        "end_location": F.when(F.col("_mistake").isNull(), F.col("_route.end"))}).drop(
+            "_mistake", "_mentions", "_places", "_known", "_route")
 
 
 def extract_fields(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
     """All entry fields of each block."""
     text = F.col("text")
-    out = extract_route(extract_vehicle(extract_driver(blocks, lexicon), lexicon), lexicon)
+    out = extract_route(extract_vehicle(extract_driver(look_up(blocks, lexicon))), lexicon)
     clock = times.minute_times(text)
     out = out.withColumns({
         "log_date": dates.written_date(text, F.col("day_first"), formats=3, ignore_case=False),
         "start_time": F.get(clock, 0), "end_time": F.get(clock, 1),
-        "labor_name": lookups.person_name(F.get(_all(text, LABOURER), 0), lexicon),
         "notes": tx.strip_whitespace(fields.field_value(text, fields.NOTES))})
     return (fields.apply_specs(out, "text", [DISTANCE, FUEL])
             .withColumnsRenamed({"distance": "miles_driven", "fuel": "fuel_used"}))
