@@ -49,7 +49,8 @@ def _format_date(text: Column, index: int, ignore_case: bool) -> Column:
 
     def date(found: Column) -> Column:
         year, month, day = [F.regexp_extract(found, pattern, g) for g in (yi, mi, di)]
-        return F.when(found != "", safe_date(year, month_number(month) if index >= 2 else month, day))
+        parts = F.array(year.cast("int"), month_number(month) if index >= 2 else month.cast("int"), day.cast("int"))
+        return F.when(found != "", tx.once(parts, lambda p: safe_date(p[0], p[1], p[2])))
 
     return tx.once(F.regexp_extract(text, pattern, 0), date)
 
@@ -85,13 +86,12 @@ _MONTH_FIRST = r"(?i)date[ \t]*:?[ \t]*[0-9]{1,2}[/-](?:1[3-9]|[23][0-9])[/-][0-
 
 
 def _plain_spaces(text: Column) -> Column:
-    return F.translate(text, "\u00a0", " ")
+    return F.replace(text, F.lit("\u00a0"), F.lit(" "))
 
 
 def writes_day_first(text: Column) -> Column:
     """Whether a document writes the day before the month: some labelled date needs it and none rules it out."""
-    text = _plain_spaces(text)
-    return text.rlike(_DAY_FIRST) & ~text.rlike(_MONTH_FIRST)
+    return tx.once(_plain_spaces(text), lambda plain: plain.rlike(_DAY_FIRST) & ~plain.rlike(_MONTH_FIRST))
 
 
 FORM_DATE_REGEX = r"(?i)date\s*:?\s*([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})(?![0-9])"
@@ -100,8 +100,8 @@ FORM_DATE_REGEX = r"(?i)date\s*:?\s*([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{2,4})
 def labelled_date(text: Column, day_first: bool | Column = False) -> Column:
     """The numeric date after the first ``Date`` label followed by one, else null."""
     def date(found: Column) -> Column:
-        parts = [F.regexp_extract(found, FORM_DATE_REGEX, g) for g in (1, 2, 3)]
-        return F.when(found != "", numeric_date(*parts, day_first=day_first))
+        parts = F.array(*[F.regexp_extract(found, FORM_DATE_REGEX, g).cast("int") for g in (1, 2, 3)])
+        return F.when(found != "", tx.once(parts, lambda p: numeric_date(p[0], p[1], p[2], day_first=day_first)))
 
     return tx.once(F.regexp_extract(text, FORM_DATE_REGEX, 0), date)
 
@@ -112,7 +112,10 @@ YEAR_FIRST_REGEX = r"(?i)date\s*:?\s*([0-9]{4})[/-]([0-9]{1,2})[/-]([0-9]{1,2})(
 
 def written_date(text: Column, day_first: Column, formats: int = 4, ignore_case: bool = True) -> Column:
     """The date of a sheet: after its ``Date`` label in numbers, the year last or first, else the first one in the text."""
-    text = _plain_spaces(text)
-    year_first = [F.regexp_extract(text, YEAR_FIRST_REGEX, g) for g in (1, 2, 3)]
-    return F.coalesce(labelled_date(text, day_first), F.when(year_first[0] != "", safe_date(*year_first)),
-                      find_log_date(text, formats, ignore_case))
+    def year_first(found: Column) -> Column:
+        parts = F.array(*[F.regexp_extract(found, YEAR_FIRST_REGEX, g).cast("int") for g in (1, 2, 3)])
+        return F.when(found != "", tx.once(parts, lambda p: safe_date(p[0], p[1], p[2])))
+
+    return tx.once(_plain_spaces(text), lambda plain: F.coalesce(
+        labelled_date(plain, day_first), tx.once(F.regexp_extract(plain, YEAR_FIRST_REGEX, 0), year_first),
+        find_log_date(plain, formats, ignore_case)))

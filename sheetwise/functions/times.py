@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+from sheetwise.functions import text as tx
+
 # An hour, optional minutes, then AM or PM written all upper or all lower case. A token may not start right
 # after a digit or colon, and it owns its marker, so "10:05 AM" is one time and never also "05 AM".
 AMPM_TOKEN = r"(?U)(?<![0-9:])([0-9]{1,2})(?::([0-9]{2}))?\s*(AM|PM|am|pm)"
@@ -51,17 +53,18 @@ _DOTTED = r"(?U)(?<![0-9:.])([0-9]{1,2})\.([0-9]{2})(?![0-9])(?:\s*(AM|PM|am|pm)
 def _token_times(text: Column, pattern: str, require_minutes_or_marker: bool) -> Column:
     tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    def one(tok: Column) -> Column:
-        hour = F.regexp_extract(tok, pattern, 1).cast("int")
-        mraw = F.regexp_extract(tok, pattern, 2)
-        marker = F.regexp_extract(tok, pattern, 3)
+    def parts(tok: Column) -> Column:
+        return tx.once(F.array(*[F.regexp_extract(tok, pattern, g) for g in (1, 2, 3)]), one)
+
+    def one(found: Column) -> Column:
+        hour, mraw, marker = found[0].cast("int"), found[1], found[2]
         minute = F.when(mraw == "", F.lit(0)).otherwise(mraw.cast("int"))
         has_marker = marker != ""
         shaped = (mraw != "") | has_marker if require_minutes_or_marker else F.lit(True)
         hour_ok = F.when(has_marker, hour.between(1, 12)).otherwise(hour.between(0, 23))
         return F.when(shaped & hour_ok & minute.between(0, 59), hhmmss(to_24h(hour, marker), minute))
 
-    return F.filter(F.transform(tokens, one), lambda t: t.isNotNull())
+    return F.filter(F.transform(tokens, parts), lambda t: t.isNotNull())
 
 
 def shift_times(text: Column) -> Column:
@@ -95,25 +98,27 @@ def parse_time(token: Column, afternoon_guess: bool = True) -> Column:
     dot). A form whose result is not a valid time falls through to the next, so ``13:30 PM`` is 13:30. With
     ``afternoon_guess``, a time with no marker and hour 1-7 is taken as afternoon.
     """
-    tok = F.regexp_replace(token, r"(?U)^\s+|\s+$", "")
+    return tx.once(tx.strip_whitespace(token), lambda tok: _stop_time(tok, afternoon_guess))
+
 
+def _stop_time(tok: Column, afternoon_guess: bool) -> Column:
     def valid(h: Column, m: Column) -> Column:
         return h.isNotNull() & m.isNotNull() & h.between(0, 23) & m.between(0, 59)
 
-    h1 = F.regexp_extract(tok, _PT_HM_MARK, 1).cast("int")
-    m1 = F.regexp_extract(tok, _PT_HM_MARK, 2).cast("int")
-    k1 = F.regexp_extract(tok, _PT_HM_MARK, 3)
-    hh1 = to_24h(h1, k1)
-    h2 = F.regexp_extract(tok, _PT_H_MARK, 1).cast("int")
-    k2 = F.regexp_extract(tok, _PT_H_MARK, 2)
-    hh2 = to_24h(h2, k2)
-    h3 = F.regexp_extract(tok, _PT_HM, 1).cast("int")
-    m3 = F.regexp_extract(tok, _PT_HM, 2).cast("int")
-    hh3 = F.when(F.lit(afternoon_guess) & h3.between(1, 7), h3 + 12).otherwise(h3)
-    first = F.when(F.regexp_extract(tok, _PT_HM_MARK, 0) != "", F.when(valid(hh1, m1), hhmmss(hh1, m1)))
-    second = F.when(F.regexp_extract(tok, _PT_H_MARK, 0) != "", F.when(valid(hh2, F.lit(0)), hhmmss(hh2, F.lit(0))))
-    third = F.when(F.regexp_extract(tok, _PT_HM, 0) != "", F.when(valid(hh3, m3), hhmmss(hh3, m3)))
-    return F.coalesce(first, second, third)
+    def form(pattern: str, hour: Column, minute: Column) -> Column:
+        time = tx.once(F.array(hour, minute), lambda t: F.when(valid(t[0], t[1]), hhmmss(t[0], t[1])))
+        return F.when(tok.rlike(pattern), time)
+
+    def number(pattern: str, group: int) -> Column:
+        return F.regexp_extract(tok, pattern, group).cast("int")
+
+    def marked(pattern: str, marker: int) -> Column:
+        read = F.struct(number(pattern, 1).alias("hour"), F.regexp_extract(tok, pattern, marker).alias("marker"))
+        return tx.once(read, lambda r: to_24h(r["hour"], r["marker"]))
+
+    unmarked = tx.once(number(_PT_HM, 1), lambda h: F.when(F.lit(afternoon_guess) & h.between(1, 7), h + 12).otherwise(h))
+    return F.coalesce(form(_PT_HM_MARK, marked(_PT_HM_MARK, 3), number(_PT_HM_MARK, 2)),
+                      form(_PT_H_MARK, marked(_PT_H_MARK, 2), F.lit(0)), form(_PT_HM, unmarked, number(_PT_HM, 2)))
 
 
 # A time token on a table row: hour and minutes (colon or dot) with an optional marker, or an hour with a

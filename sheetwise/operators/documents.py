@@ -139,10 +139,12 @@ def shift_array(text: Column) -> Column:
 
 def _split_marked(marked: Column) -> Column:
     """Trimmed, non-empty parts between block marks; what precedes the first mark joins the first block."""
-    parts = F.split(marked, _CUT, -1)
-    n = F.size(parts)
-    joined = F.when(n > 1, F.concat(F.array(F.concat(F.get(parts, 0), F.get(parts, 1))),
-                                    F.slice(parts, 3, F.greatest(n - 2, F.lit(0))))).otherwise(parts)
+    def join(parts: Column) -> Column:
+        n = F.size(parts)
+        return F.when(n > 1, F.concat(F.array(F.concat(F.get(parts, 0), F.get(parts, 1))),
+                                      F.slice(parts, 3, F.greatest(n - 2, F.lit(0))))).otherwise(parts)
+
+    joined = tx.once(F.split(marked, _CUT, -1), join)
     return F.filter(F.transform(joined, tx.strip_whitespace), lambda b: b != "")
 
 

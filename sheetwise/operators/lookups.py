@@ -49,11 +49,10 @@ def find_mentions(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
 
 def paired_stops(text, lexicon: Lexicon):
     """Mentions in order paired with AM/PM times two by two: array of (seq, location, arrival, departure)."""
-    ms = mention_array(text, lexicon)
-    ts = times.find_ampm_times(text)
-    return F.transform(ms, lambda m, i: F.struct(
+    found = F.struct(mention_array(text, lexicon).alias("places"), times.find_ampm_times(text).alias("times"))
+    return tx.once(found, lambda f: F.transform(f["places"], lambda m, i: F.struct(
         (i + 1).cast("int").alias("visit_sequence"), m["location"].alias("location"),
-        F.get(ts, 2 * i).alias("arrival_time"), F.get(ts, 2 * i + 1).alias("departure_time")))
+        F.get(f["times"], 2 * i).alias("arrival_time"), F.get(f["times"], 2 * i + 1).alias("departure_time"))))
 
 
 def pair_by_position(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:

@@ -132,12 +132,12 @@ def scored_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFra
             .withColumn("note", F.when(F.col("block_no").isNotNull(), block_note())))
 
 
-def nest_entries(scored: DataFrame, as_of: dt.date) -> DataFrame:
+def nest_entries(scored: DataFrame, as_of: dt.date, with_blocks: bool = False) -> DataFrame:
     """Per document: accepted entries in block order, notes joined by ``; `` and the document confidence.
 
     ``scored`` holds every block row plus one row with a null ``block_no`` for a document without blocks, so
     one aggregation by ``image_id`` gives every document (no join back to the documents). Without
-    accepted entries that have a confidence, the recogniser's stays.
+    accepted entries that have a confidence, the recogniser's stays. ``with_blocks`` adds the number of ``blocks``.
     """
     entry = F.struct(*[F.col(c) for c in ["block_no"] + ENTRY_STRUCT_FIELDS])
     per_doc = scored.groupBy("image_id").agg(
@@ -154,7 +154,8 @@ def nest_entries(scored: DataFrame, as_of: dt.date) -> DataFrame:
         "image_id", "source_file", F.lit(as_of).cast("date").alias("extraction_date"),
         F.coalesce(mean, F.col("recognizer_confidence")).alias("ocr_confidence"), "recognizer_confidence",
         F.array_join(F.transform(F.col("notes"), lambda n: n["note"]), "; ").alias("processing_notes"),
-        F.transform(F.col("entries"), lambda e: e.dropFields("block_no")).alias("entries"))
+        F.transform(F.col("entries"), lambda e: e.dropFields("block_no")).alias("entries"),
+        *[F.size("notes").cast("long").alias("blocks")] * with_blocks)
 
 
 def parse_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFrame:
@@ -164,9 +165,6 @@ def parse_entries(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFram
 
 def document_notes(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFrame:
     """Per document: its processing notes, document confidence and the counts of blocks and accepted entries."""
-    scored = scored_entries(docs, lexicon, as_of)
-    counts = scored.groupBy("image_id").agg(F.count("block_no").alias("blocks"),
-                                            F.count_if(F.col("accepted")).alias("accepted_entries"))
-    return (nest_entries(scored, as_of)
-            .select("image_id", "processing_notes", F.col("ocr_confidence").alias("document_confidence"))
-            .join(counts, "image_id", "left"))
+    return nest_entries(scored_entries(docs, lexicon, as_of), as_of, with_blocks=True).select(
+        "image_id", "processing_notes", F.col("ocr_confidence").alias("document_confidence"), "blocks",
+        F.size("entries").cast("long").alias("accepted_entries"))

@@ -59,13 +59,11 @@ STOP_TYPE = "struct<place:string,arrival:string,departure:string,notes:string>"
 
 
 def _nonempty(c: Column) -> Column:
-    t = tx.strip_whitespace(c)
-    return F.when(t != "", t)
+    return tx.once(tx.strip_whitespace(c), tx.null_if_empty)
 
 
 def _place_in(segment: Column) -> Column:
-    p = tx.strip_whitespace(F.regexp_extract(segment, FORM_PLACE, 0))
-    return F.when(F.length(p) >= 3, p)
+    return tx.once(tx.strip_whitespace(F.regexp_extract(segment, FORM_PLACE, 0)), lambda p: F.when(F.length(p) >= 3, p))
 
 
 def table_row(line: Column) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise import jobs
-from sheetwise.plans import plain_entries
+from sheetwise.plans import entries, plain_entries
 from sheetwise.sources.lexicon import Lexicon
 
 AS_OF = dt.date(2024, 2, 1)
@@ -74,3 +74,18 @@ def test_every_recognised_document_has_a_row(spark, data_root):
     got = jobs.parse_entries_basic(spark, folder)
     assert got.count() == jobs.current_documents(spark, folder).count() == got.select("image_id").distinct().count()
     assert got.filter(F.size("entries") > 0).count() > 0
+
+
+def test_names_are_looked_up_in_few_python_steps(spark):
+    docs = spark.createDataFrame([("a", "a.jpg", "Driver: Jo Doe", 0.9)], "image_id string, source_file string, text string, ocr_confidence double")
+    plan = plain_entries.parse_entries(docs, LEXICON, AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    # Cutting the shifts, all lookups in the text, and the route's places: every further step holds a worker more per core.
+    assert plan.count("ArrowEvalPython") == 3
+
+
+def test_notes_and_counts_come_from_one_parse(spark):
+    docs = spark.createDataFrame([("a", "a.jpg", "Driver: Jo Doe", 0.9), ("b", "b.jpg", "", 0.5)],
+                                 "image_id string, source_file string, text string, ocr_confidence double")
+    notes = entries.document_notes(docs, LEXICON, AS_OF)
+    assert notes._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
+    assert [(r["image_id"], r["blocks"], r["accepted_entries"]) for r in notes.orderBy("image_id").collect()] == [("a", 1, 1), ("b", 0, 0)]
