@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from sheetwise.operators import recognitions
 from sheetwise.plans import entries as entry_plan, visits as visit_plan
+from sheetwise.session import materialize
 from sheetwise.sources import images
 from sheetwise.sources.lexicon import Lexicon
 
@@ -151,8 +152,9 @@ def run_log_sheet_ingest(image_files: DataFrame, lexicon: Lexicon, as_of: dt.dat
     recognized = images.as_documents(images.recognize_once(image_files, recognizer_factory))
     texts = recognized.filter(F.col("error").isNull())
     parsed = entry_plan.parse_entries(texts, lexicon, as_of)
-    found = visit_plan.extract_visits(texts, lexicon, as_of)
-    results = results_with_failures(parsed, recognized, as_of)
+    # The exports and the summary read the same rows, so each sheet is parsed once.
+    found = materialize(visit_plan.extract_visits(texts, lexicon, as_of))
+    results = materialize(results_with_failures(parsed, recognized, as_of))
     shards = shard_count(recognized.count())
     write_envelopes(results_envelopes(results, exported_at, shards=shards), f"{out_dir}/results")
     write_envelopes(visits_envelopes(found, exported_at, shards=shards), f"{out_dir}/visits")

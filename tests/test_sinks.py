@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sheetwise import jobs
 from sheetwise.operators import exports, lexicon_jobs, recognitions
-from sheetwise.plans import reports
+from sheetwise.plans import reports, run
+from sheetwise.sources.lexicon import Lexicon
 from sheetwise.tables import read_table
 
 
@@ -127,3 +128,13 @@ def test_whole_run_summary_matches_written_exports(spark, data_root):
     assert sum(len(e["visits"]) for e in visits) == summary["visits"]
     drivers = {v["driver_name"] for e in visits for v in e["visits"]}
     assert len(drivers) == summary["visit_drivers"]
+
+
+def test_whole_run_parses_each_sheet_once(spark):
+    # A sheet made up for the test.
+    sheet = b"Driver: Ana Lopez\nDate: 01/15/2024\nCanal Plaza 8:00 AM 9:30 AM"
+    files = spark.createDataFrame([("/in/a.jpg", sheet), ("/in/b.jpg", b"")], "path string, content binary")
+    summary = run.run_log_sheet_ingest(files, Lexicon(), dt.date(2024, 2, 1), f"{fresh_dir()}/run")
+    assert "ArrowEvalPython" not in summary._jdf.queryExecution().optimizedPlan().toString()
+    assert summary.first().asDict() == {"images": 2, "images_with_entries": 1, "entries": 1, "visits": 1,
+                                        "visit_drivers": 1, "visit_locations": 1}
