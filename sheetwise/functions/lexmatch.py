@@ -41,6 +41,17 @@ class Finder:
                     yield last - length + 1, value
 
 
+# Values turned into Python objects at a time. Spark hands over thousands of texts at once.
+SLICE_ROWS = 500
+
+
+def apply_sliced(function: Callable, values: pa.Array, kind: pa.DataType) -> pa.Array:
+    """``function`` of each value. Only a slice of the values exists as Python objects at any time."""
+    parts = [pa.array([function(value) for value in values.slice(at, SLICE_ROWS).to_pylist()], kind)
+             for at in range(0, len(values), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def computed(make: Callable[[], Callable], kind: tuple[str, pa.DataType], column: Column) -> Column:
     """A column of ``make()(value)`` for each value; each task calls ``make`` once and keeps what it returns."""
     ready: list[Callable] = []
@@ -48,7 +59,7 @@ def computed(make: Callable[[], Callable], kind: tuple[str, pa.DataType], column
     def run(values: pa.Array) -> pa.Array:
         if not ready:
             ready.append(make())
-        return pa.array([ready[0](value) for value in values.to_pylist()], kind[1])
+        return apply_sliced(ready[0], values, kind[1])
 
     return F.arrow_udf(run, kind[0]).asNondeterministic()(column)
 

@@ -1,8 +1,9 @@
 """The fuzzy scorer against a plain dynamic-programming definition."""
 
+import pyarrow as pa
 from hypothesis import given, settings, strategies as st
 
-from sheetwise.functions import similarity
+from sheetwise.functions import lexmatch, similarity
 
 ALPHABET = st.text(alphabet="abcde XY-", max_size=14)
 
@@ -93,3 +94,42 @@ def test_best_candidate_takes_highest_then_earliest(candidates, choices, thresho
     else:
         s, _, pos, c, v = max(passing)
         assert got == (v, s, pos, c)
+
+
+def test_texts_become_python_objects_a_slice_at_a_time():
+    alive = most = 0
+
+    class Seen(str):
+        def __del__(self):
+            nonlocal alive
+            alive -= 1
+
+    class Texts:  # stands for an Arrow array and counts the strings that exist at once
+        def __init__(self, rows):
+            self.rows = rows
+
+        def __len__(self):
+            return len(self.rows)
+
+        def slice(self, at, length):
+            return Texts(self.rows[at:at + length])
+
+        def to_pylist(self):
+            nonlocal alive, most
+            out = [Seen(row) for row in self.rows]
+            alive += len(out)
+            most = max(most, alive)
+            return out
+
+    rows = range(10_000)
+    assert lexmatch.apply_sliced(lambda text: text + "!", Texts(rows), pa.string()).to_pylist() == [f"{row}!" for row in rows]
+    assert most <= 2 * lexmatch.SLICE_ROWS
+    assert lexmatch.apply_sliced(str, pa.array([], pa.string()), pa.string()).to_pylist() == []
+
+
+def test_a_scorer_remembers_a_bounded_number_of_strings():
+    scorer = similarity.Scorer([("Ada Lovelace", 1)], partial=False, threshold=80)
+    for number in range(2 * similarity.MEMO_SIZE):
+        scorer.best(f"{number}")
+    assert scorer.remembered.cache_info().currsize <= 10_000
+    assert scorer.best("ada lovelacc")[0] == "Ada Lovelace"
