@@ -102,6 +102,22 @@ def first_known(candidates: Column, values: Sequence[tuple[str, int]]) -> Column
     return computed(make, STRING, candidates)
 
 
+def mention_finder(targets: Sequence[tuple[str, int, Sequence[str]]]) -> Callable[[str | None], list[dict] | None]:
+    """Finds the known places that a text mentions (see ``mentions``)."""
+    finder = Finder((s.lower(), (prio, location)) for location, prio, strings in targets for s in strings)
+
+    def find(text: str | None) -> list[dict] | None:
+        if text is None:
+            return None
+        first: dict[tuple[int, str], int] = {}
+        for start, target in finder.places(text.lower()):
+            first[target] = min(start + 1, first.get(target, start + 1))
+        return [{"first_offset": start, "priority": prio, "location": location}
+                for start, (prio, location) in sorted((start, target) for target, start in first.items())]
+
+    return find
+
+
 def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) -> Column:
     """Known places mentioned in ``text`` ignoring case, as an array sorted by first offset then priority.
 
@@ -109,21 +125,7 @@ def mentions(text: Column, targets: Sequence[tuple[str, int, Sequence[str]]]) ->
     ``(first_offset, priority, location)``; ``first_offset`` is the smallest 1-based position of any of the
     location's match strings. Overlapping mentions all count.
     """
-    def make() -> Callable[[str | None], list[dict] | None]:
-        finder = Finder((s.lower(), (prio, location)) for location, prio, strings in targets for s in strings)
-
-        def find(text: str | None) -> list[dict] | None:
-            if text is None:
-                return None
-            first: dict[tuple[int, str], int] = {}
-            for start, target in finder.places(text.lower()):
-                first[target] = min(start + 1, first.get(target, start + 1))
-            return [{"first_offset": start, "priority": prio, "location": location}
-                    for start, (prio, location) in sorted((start, target) for target, start in first.items())]
-
-        return find
-
-    return computed(make, MENTIONS, text)
+    return computed(lambda: mention_finder(targets), MENTIONS, text)
 
 
 def location_targets(lexicon) -> list[tuple[str, int, list[str]]]:

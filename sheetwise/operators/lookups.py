@@ -64,7 +64,8 @@ def pair_by_position(docs: DataFrame, lexicon: Lexicon, text_col: str = "text")
 # Fuzzy matching on distinct candidates
 
 
-PLACED = "location string, category string", pa.struct([("location", pa.string()), ("category", pa.string())])
+PLACED = ("array<struct<location:string,category:string>>",
+          pa.list_(pa.struct([("location", pa.string()), ("category", pa.string())])))
 
 # Lexicon rows compared in one task.
 VALUES_PER_TASK = 50_000
@@ -134,21 +135,31 @@ def resolved_location(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_T
     return similarity.resolve(raw, lexicon.mistakes("location"), lexicon.known("location"), True, threshold)
 
 
-def placed(raw: Column, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
-    """Struct of ``location``, the raw place resolved or as written, and its ``category``, ``Other`` if it has none."""
+def placed(places: Column, text: Column, lexicon: Lexicon, threshold: int = LOCATION_THRESHOLD) -> Column:
+    """Array with the ``location`` of each raw place, resolved or as written, and its ``category``, ``Other`` if it has none.
+
+    Where ``places`` is null, the known locations that ``text`` mentions take their place, in order of appearance.
+    """
     aliases, choices, categories = lexicon.mistakes("location"), lexicon.known("location"), lexicon.categories
+    targets = lexmatch.location_targets(lexicon)
 
     def make():
-        find = similarity.resolver(aliases, choices, True, threshold)
+        resolve, mentioned = similarity.resolver(aliases, choices, True, threshold), lexmatch.mention_finder(targets)
 
-        def place(text: str | None) -> dict | None:
-            found = find(text)
+        def place(text: str | None) -> dict:
+            found = resolve(text)
             location = found["value"] if found else text
             return {"location": location, "category": categories.get(location, "Other")}
 
-        return place
+        def find(row: dict) -> list[dict]:
+            written = row["places"]
+            if written is None:
+                written = [m["location"] for m in mentioned(row["text"]) or []]
+            return [place(text) for text in written]
+
+        return find
 
-    return lexmatch.computed(make, PLACED, raw)
+    return lexmatch.computed(make, PLACED, F.struct(places.alias("places"), text.alias("text")))
 
 
 def resolved_person(raw: Column, lexicon: Lexicon, threshold: int = FORM_PERSON_THRESHOLD) -> Column:

@@ -9,7 +9,7 @@ Each document is routed to one method, and the first that yields stops wins:
 * ``fallback``: known-location mentions in order of first appearance paired with AM/PM times two by two.
 
 Stops are built as arrays inside the document row and exploded once, so sequence numbers come from array
-positions and no shuffle is needed for numbering. Header names and place names are resolved inside the same
+positions and no shuffle is needed for numbering. Header names and place names are resolved in one Python step of the same
 task (known mistake, else fuzzy match against the size-checked lexicon, else the raw text), with each task
 remembering the strings it has scored, so the whole branch from recognised text to flat visits is one
 map-only stage: it scales with the number of input partitions and a hot driver or place never piles up in
@@ -151,42 +151,29 @@ def free_text_stops(text: Column, lexicon: Lexicon) -> Column:
     return F.filter(rows, lambda r: r.isNotNull() & (F.length(r["place"]) > 2))
 
 
-def fallback_stops(text: Column, lexicon: Lexicon) -> Column:
-    """Known-location mentions in order of first appearance, paired with AM/PM times two by two."""
-    pairs = lookups.paired_stops(text, lexicon)
-    return F.transform(pairs, lambda p: F.struct(p["location"].alias("place"), p["arrival_time"].alias("arrival"),
-                                                 p["departure_time"].alias("departure"),
-                                                 F.lit(None).cast("string").alias("notes")))
+def written_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per document: the raw ``stops`` that it writes with their places, null if none, and the ``method`` that read them.
 
-
-def route_stops(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per document: ``method`` and the raw ``stops`` of the first method that yields any.
-
-    Each later method is computed only for documents the earlier ones left without stops.
+    A document without such stops has its AM/PM ``times``, for pairing with the known locations that it mentions. Each
+    later method is computed only for documents the earlier ones left without stops.
     """
     def none(c: str) -> Column:
         return F.coalesce(F.size(F.col(c)), F.lit(0)) <= 0
 
-    is_form = documents.form_marker_count(F.col("text")) >= documents.FORM_MIN_MARKERS
-    form = F.when(F.col("is_form"), form_stops(F.col("text")))
-    free = F.when(none("_form"), free_text_stops(F.col("text"), lexicon))
-    fb = F.when(none("_form") & none("_free"), fallback_stops(F.when(none("_form") & none("_free"), F.col("text")), lexicon))
-    method = (F.when(~none("_form"), F.lit("form"))
-              .when(~none("_free"), F.lit("free_text"))
-              .when(~none("_fb"), F.lit("fallback")))
-    stops = (F.when(F.col("method") == "form", F.col("_form"))
-             .when(F.col("method") == "free_text", F.col("_free"))
-             .when(F.col("method") == "fallback", F.col("_fb")))
-    return (docs.withColumn("is_form", is_form)
-            .withColumn("_form", form).withColumn("_free", free).withColumn("_fb", fb)
-            .withColumn("method", method)
-            .withColumn("stops", stops)
-            .drop("_form", "_free", "_fb"))
+    text = F.col("text")
+    is_form = documents.form_marker_count(text) >= documents.FORM_MIN_MARKERS
+    return (docs.withColumn("_form", F.when(is_form, form_stops(text)))
+            .withColumn("_free", F.when(none("_form"), free_text_stops(text, lexicon)))
+            .withColumn("method", F.when(~none("_form"), F.lit("form")).when(~none("_free"), F.lit("free_text")))
+            .withColumns({"stops": F.when(F.col("method") == "form", F.col("_form"))
+                          .when(F.col("method") == "free_text", F.col("_free")),
+                          "times": F.when(F.col("method").isNull(), times.find_ampm_times(text))})
+            .drop("_form", "_free"))
 
 
-def _resolved_person(patterns: list[str], lexicon: Lexicon, only: Column | None = None) -> Column:
-    raw = F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in patterns])
-    return lookups.person_name(raw if only is None else F.when(only, raw), lexicon)
+def _written(patterns: list[str]) -> Column:
+    """What the first of the patterns that finds anything reads in the text, or null."""
+    return F.coalesce(*[_nonempty(F.regexp_extract(F.col("text"), p, 1)) for p in patterns])
 
 
 def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
@@ -196,28 +183,29 @@ def _exact_vehicle(raw: Column, lexicon: Lexicon) -> Column:
     return F.coalesce(lexmatch.exact_value(raw, known + fixes), raw)
 
 
-def visit_headers(routed: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Header of every routed document, read the way its ``method`` reads it.
+def visit_headers(routed: DataFrame, lexicon: Lexicon, **searches: Column) -> DataFrame:
+    """Header of every routed document, read the way its ``method`` reads it; other columns stay.
 
     Form documents: driver after ``Driver Name`` resolved against the person lexicon (alias, fuzzy at 70,
     title case), else the free-text driver finder; vehicle after ``Vehicle ID / Plate``, ``Vehicle`` or
     ``Plate``, normalised and corrected by exact lookup, else the free-text vehicle finder. Other documents use
     the free-text finders. The date is read by ``dates.written_date``. The labourer is the resolved value after ``Labor Name``/``Labour Name``.
-    All finders run in one pass over all documents.
+    All finders run in one pass over all documents, together with further lexicon ``searches``.
     """
-    extra = [c for c in ("stops",) if c in routed.columns]
     is_form, text = F.col("method") == "form", F.col("text")
-    vehicle = F.when(is_form, F.coalesce(*[_nonempty(F.regexp_extract(text, p, 1)) for p in FORM_VEHICLE]))
-    base = routed.select("image_id", "source_file", "text", "method", *extra).withColumns({
-        "_form_driver": _resolved_person(FORM_DRIVER, lexicon, only=is_form),
-        "labor_name": _resolved_person([LABOR_VALUE], lexicon),
-        "_form_vehicle": _exact_vehicle(tx.normalize_vehicle_id(vehicle), lexicon)})
+    base = routed.withColumns({"_raw_driver": F.when(is_form, _written(FORM_DRIVER)),
+                               "_raw_vehicle": F.when(is_form, tx.normalize_vehicle_id(_written(FORM_VEHICLE)))})
     # The free-text finders run only where the form header leaves the field open.
-    driver_text, vehicle_text = F.when(F.col("_form_driver").isNull(), text), F.when(F.col("_form_vehicle").isNull(), text)
-    free = base.withColumns({"_driver": header.driver_search(driver_text, lexicon),
-                             "_vehicle": header.vehicle_search(vehicle_text, lexicon)})
+    driver_text, vehicle_text = F.when(F.col("_raw_driver").isNull(), text), F.when(F.col("_raw_vehicle").isNull(), text)
+    # All names are looked up in one step, so each document goes to Python once.
+    free = base.withColumns({"_form_driver": lookups.person_name(F.col("_raw_driver"), lexicon),
+                             "labor_name": lookups.person_name(_written([LABOR_VALUE]), lexicon),
+                             "_form_vehicle": _exact_vehicle(F.col("_raw_vehicle"), lexicon),
+                             "_driver": header.driver_search(driver_text, lexicon),
+                             "_vehicle": header.vehicle_search(vehicle_text, lexicon), **searches})
     free = header.vehicle_columns(header.driver_columns(free, "_driver", driver_text), "_vehicle", vehicle_text)
-    return free.select("image_id", "source_file", "method", *extra,
+    kept = [c for c in routed.columns if c not in ("image_id", "source_file", "text")]
+    return free.select("image_id", "source_file", *kept, *searches,
                        F.coalesce("_form_driver", "driver_name").alias("driver_name"), "labor_name",
                        F.coalesce("_form_vehicle", "vehicle_id").alias("vehicle_id"),
                        dates.written_date(text, dates.writes_day_first(text)).alias("log_date"))
@@ -241,27 +229,34 @@ def extract_visits(docs: DataFrame, lexicon: Lexicon, as_of: dt.date) -> DataFra
     unmarked hour from 1 to 7 counts as afternoon); places are resolved and categorised; a missing driver
     becomes ``Unknown Driver`` and a missing date the run date (flagged by ``date_imputed``).
     """
-    # Documents without stops are dropped after the explode, never before it: a filter on ``method`` or on the
-    # size of ``stops`` (which Spark infers for a plain explode) is pushed under the projection computing
-    # them and would repeat the whole routing expression. ``posexplode_outer`` infers no such filter.
-    routed = route_stops(docs.select("image_id", "source_file", "text"), lexicon)
-    headed = visit_headers(routed, lexicon)
-    # Each stop carries its document's method, so a later filter on the method stays above the explode.
-    tagged = F.transform(F.col("stops"), lambda x: x.withField("method", F.col("method")))
-    stops = (headed.select("*", F.posexplode_outer(tagged).alias("pos", "s")).drop("stops", "method")
-             .filter(F.col("pos").isNotNull()))
+    routed = written_stops(docs.select("image_id", "source_file", "text"), lexicon)
+    places = F.transform("stops", lambda s: s["place"])
+    headed = visit_headers(routed, lexicon, placed=lookups.placed(places, F.when(F.col("method").isNull(), F.col("text")), lexicon))
+
+    def stop(place: Column, i: Column) -> Column:
+        written = F.get("stops", i)
+        # Each stop carries its document's method, so a later filter on the method stays above the explode.
+        return F.struct(place["location"].alias("location"), place["category"].alias("category"),
+                        F.coalesce(written["arrival"], F.get("times", 2 * i)).alias("arrival"),
+                        F.coalesce(written["departure"], F.get("times", 2 * i + 1)).alias("departure"),
+                        written["notes"].alias("notes"), F.coalesce("method", F.lit("fallback")).alias("method"))
+
+    # Documents without stops are dropped after the explode, never before it: a filter on the size of the array (which
+    # Spark infers for a plain explode) is pushed under the projection computing it and would repeat the whole routing
+    # expression. ``posexplode_outer`` infers no such filter.
+    stops = (headed.select("*", F.posexplode_outer(F.transform("placed", stop)).alias("pos", "s"))
+             .drop("stops", "times", "placed", "method").filter(F.col("pos").isNotNull()))
     method = F.col("s.method")
     note = (F.when(method == "form", F.col("s.notes"))
             .when(method == "free_text", F.concat(F.lit("Extracted from "), F.col("source_file")))
             .otherwise(F.concat(F.lit("Extracted from "), F.col("source_file"), F.lit(" (fallback method)"))))
     name = tx.title_case(F.col("driver_name"))
-    resolved = stops.withColumn("_place", lookups.placed(F.col("s.place"), lexicon))
-    return resolved.select(
+    return stops.select(
         F.col("source_file").alias("source_image"),
         F.coalesce(F.when(name != "", name), F.lit(UNKNOWN_DRIVER)).alias("driver_name"),
         "labor_name",
         F.coalesce(F.col("log_date"), F.lit(as_of).cast("date")).alias("log_date"),
-        "_place.location", F.col("_place.category").alias("location_category"),
+        "s.location", F.col("s.category").alias("location_category"),
         times.parse_time(F.col("s.arrival")).alias("arrival_time"),
         times.parse_time(F.col("s.departure")).alias("departure_time"),
         tx.normalize_vehicle_id(F.col("vehicle_id")).alias("vehicle_id"),

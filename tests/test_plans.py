@@ -143,3 +143,12 @@ def test_results_export_round_trip(spark, lexicon):
     assert all(r["stored_entries"] == r["entries"] for r in totals)
     for _, _, _, content in files:
         assert json.loads(content)["metadata"]["pipeline_version"] == run.RESULTS_VERSION
+
+
+def test_visits_are_looked_up_in_one_python_step(spark, lexicon):
+    docs = spark.createDataFrame([(1, "a.jpg", FORM), (2, "b.jpg", FREE), (3, "c.jpg", FALLBACK)],
+                                 "image_id bigint, source_file string, text string")
+    found = visits.extract_visits(docs, lexicon, AS_OF)
+    # Every further step holds a worker more per core.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r["image_id"], r["method"]) for r in found.collect()} == {(1, "form"), (2, "free_text"), (3, "fallback")}
